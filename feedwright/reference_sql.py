@@ -1,0 +1,7 @@
+"""Reference SQL for DuckDB, stating what several jobs return.
+
+Each statement runs over the source tables registered as views under their
+names and is compared with the Spark job by the tests.
+"""
+
+ALL: dict[str, str] = {}
