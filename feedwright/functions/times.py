@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import _col
+from feedwright.session import instant_lit
 
 # Row format of every written time.
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -48,7 +49,7 @@ def local_time_text(c, zone: str = STORE_ZONE) -> Column:
 def blank_sentinel_date(c, sentinel: datetime = UNKNOWN_BIRTH) -> Column:
     """'' for NULL and for the placeholder instant; otherwise the plain UTC text."""
     col = _col(c)
-    return F.when(col.isNull() | (col == F.lit(sentinel)), F.lit("")).otherwise(timestamp_string(col))
+    return F.when(col.isNull() | (col == instant_lit(sentinel)), F.lit("")).otherwise(timestamp_string(col))
 
 
 def run_stamp(run_ts) -> Column:

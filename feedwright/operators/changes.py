@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import _col
-from feedwright.session import utc_instant
+from feedwright.session import instant_lit, utc_instant
 
 # Business days kept before the end of a transaction window.
 LOOKBACK_DAYS = 90
@@ -26,12 +26,12 @@ def changed_between(df: DataFrame, ts: str, start, end) -> DataFrame:
 
 def changed_between_predicate(ts: str, start, end) -> Column:
     col = _col(ts)
-    return (col >= F.lit(utc_instant(start))) & (col < F.lit(utc_instant(end)))
+    return (col >= instant_lit(start)) & (col < instant_lit(end))
 
 
 def changed_at(df: DataFrame, ts: str, batch_ts) -> DataFrame:
     """Rows stamped exactly with the batch time, to the microsecond."""
-    return df.where(_col(ts) == F.lit(utc_instant(batch_ts)))
+    return df.where(_col(ts) == instant_lit(batch_ts))
 
 
 def changed_in_any(df: DataFrame, rules: list[tuple[str, str]], batch_ts) -> DataFrame:
@@ -40,7 +40,7 @@ def changed_in_any(df: DataFrame, rules: list[tuple[str, str]], batch_ts) -> Dat
     ``op`` is one of '=', '<=', '<', '>=', '>'. A NULL time fails only its own
     rule. Such an OR spans several tables, so it runs after the joins.
     """
-    bound = F.lit(utc_instant(batch_ts))
+    bound = instant_lit(batch_ts)
     ops = {
         "=": lambda c: c == bound,
         "<=": lambda c: c <= bound,

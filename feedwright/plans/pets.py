@@ -28,7 +28,7 @@ from feedwright.functions.times import blank_sentinel_date, run_stamp
 from feedwright.operators.changes import changed_in_any
 from feedwright.operators.dedupe import dedupe_entities
 from feedwright.operators.publish import publish_batch
-from feedwright.session import fresh_dir, join_path, stamp_digits
+from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits
 from feedwright.sources.sinks import KeyedTarget, read_export
 from feedwright.sources.tables import Sources
 
@@ -107,16 +107,14 @@ def pet_feed_rows(shoppers: DataFrame, pet_owners: DataFrame, pets: DataFrame, b
     before it. Customer versions only decide that test, so they are reduced
     to one row per customer first instead of multiplying the join.
     """
-    from feedwright.session import utc_instant
-
-    at_batch = F.coalesce(F.col("updated_at") == F.lit(utc_instant(batch_ts)), F.lit(False))
+    at_batch = F.coalesce(F.col("updated_at") == instant_lit(batch_ts), F.lit(False))
     customers = shoppers.groupBy("customer_id").agg(F.max(at_batch).alias("_customer_at_batch"))
     links = pet_owners.select(
         "customer_id", "pet_id", F.col("active").alias("_link_active"), F.col("updated_at").alias("_link_updated_at")
     )
     p = pets.withColumnRenamed("updated_at", "_pet_updated_at").withColumnRenamed("active", "_pet_active")
     joined = customers.join(links, "customer_id", "inner").join(p, "pet_id", "inner")
-    bound = F.lit(utc_instant(batch_ts))
+    bound = instant_lit(batch_ts)
     changed = joined.where(
         F.col("_customer_at_batch")
         | F.coalesce(F.col("_pet_updated_at") <= bound, F.lit(False))

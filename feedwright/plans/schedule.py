@@ -21,7 +21,7 @@ from feedwright.plans.loyalty import eligible_customers, latest_tiers
 from feedwright.plans.pets import pet_match_columns
 from feedwright.plans.service import changed_bookings
 from feedwright.plans.transactions import enrich_lines
-from feedwright.session import utc_instant
+from feedwright.session import instant_lit, utc_instant
 from feedwright.sources.tables import Sources
 
 _DAY_MICROS = 86_400_000_000
@@ -42,7 +42,7 @@ def nightly_transaction_rows(sources: Sources, first_day, nights: int) -> DataFr
     first = utc_instant(first_day)
     last = first + timedelta(days=nights)
     till = sources.till_lines.where(
-        (F.col("updated_at") >= F.lit(first)) & (F.col("updated_at") < F.lit(last)) & F.col("transaction_id").isNotNull()
+        (F.col("updated_at") >= instant_lit(first)) & (F.col("updated_at") < instant_lit(last)) & F.col("transaction_id").isNotNull()
     )
     idx = _night_index(F.col("updated_at"), _micros(first))
     start_date = F.lit(first.date())
@@ -66,7 +66,7 @@ def nightly_loyalty_rows(sources: Sources, first_batch, nights: int) -> DataFram
     """Loyalty feed rows per nightly batch time ``first_batch + i days``."""
     first = utc_instant(first_batch)
     stamps = [first + timedelta(days=i) for i in range(nights)]
-    changed = sources.shoppers.where(F.col("updated_at").isin(*[F.lit(s) for s in stamps]))
+    changed = sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
     customers = eligible_customers(changed)
     accounts = customers.select(F.col("loyalty_nbr").alias("account_id")).distinct()
     tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts).select("account_id")
@@ -97,7 +97,7 @@ def nightly_pet_rows(sources: Sources, first_batch, nights: int) -> tuple[DataFr
     starts = g.where(F.col("first_night") < nights).groupBy("first_night").agg(F.count(F.lit(1)).alias("n"))
     stamps = [first + timedelta(days=i) for i in range(nights)]
     stamped = (
-        sources.shoppers.where(F.col("updated_at").isin(*[F.lit(s) for s in stamps]))
+        sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
         .select("customer_id", _night_index(F.col("updated_at"), first_us).alias("night"))
         .distinct()
     )

@@ -66,6 +66,26 @@ def utc_instant(value) -> datetime:
     raise TypeError(f"not a time: {value!r}")
 
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def epoch_micros(value) -> int:
+    """Microseconds since 1970-01-01 UTC on the proleptic Gregorian calendar."""
+    delta = utc_instant(value) - _EPOCH
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def instant_lit(value):
+    """A timestamp literal for an instant, exact for any year.
+
+    Built from epoch microseconds, so no calendar conversion touches it, and
+    constant-folded before planning, so comparisons with it reach the scan.
+    """
+    from pyspark.sql import functions as F
+
+    return F.timestamp_micros(F.lit(epoch_micros(value)))
+
+
 def stamp_text(value) -> str:
     """Run stamp in the feeds' row format, 'yyyy-MM-dd HH:mm:ss' (UTC)."""
     return utc_instant(value).strftime("%Y-%m-%d %H:%M:%S")

@@ -49,48 +49,62 @@ def full_refresh(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+_LOG_SCHEMA = "version long, location string, committed_at string, batch_id long"
 
 
 class KeyedTarget:
-    """A feed's target table: numbered snapshots under one folder and a commit log."""
+    """A feed's target table: numbered snapshots under one folder and a commit log.
+
+    A commit may carry the id of the stream micro-batch it applies, so a
+    micro-batch replayed after a failure can be recognised and skipped.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = join_path(self.path, "_commits")
+        self._last: tuple[int, str, int | None] | None = None
 
     def _log(self) -> DataFrame | None:
-        return _exists(self.spark, self.log_path, "json")
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+        except AnalysisException:
+            return None
+
+    def _last_commit(self) -> tuple[int, str, int | None] | None:
+        if self._last is None:
+            log = self._log()
+            if log is None:
+                return None
+            # The commit log has one short record per run.
+            last = log.orderBy(F.col("version").desc()).limit(1).collect()
+            if last:
+                self._last = (int(last[0]["version"]), last[0]["location"], last[0]["batch_id"])
+        return self._last
 
     def current_version(self) -> tuple[int, str] | None:
-        log = self._log()
-        if log is None:
-            return None
-        # The commit log has one short record per run.
-        last = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(last[0]["version"]), last[0]["location"]) if last else None
+        last = self._last_commit()
+        return None if last is None else (last[0], last[1])
+
+    def last_batch_id(self) -> int | None:
+        last = self._last_commit()
+        return None if last is None else last[2]
 
     def read(self) -> DataFrame | None:
         """The last committed snapshot, or None when the target does not exist yet."""
         cur = self.current_version()
         return None if cur is None else self.spark.read.parquet(cur[1])
 
-    def commit(self, df: DataFrame) -> DataFrame:
+    def commit(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Writes ``df`` as the next snapshot, records it, and returns it read back."""
         cur = self.current_version()
         version = 1 if cur is None else cur[0] + 1
         location = join_path(self.path, f"v{version:08d}")
         df.write.mode("overwrite").parquet(location)
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        record = self.spark.createDataFrame(
-            [(version, location, stamp)], "version long, location string, committed_at string"
-        )
+        record = self.spark.createDataFrame([(version, location, stamp, batch_id)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
+        self._last = (version, location, batch_id)
         return self.spark.read.parquet(location)
 
 

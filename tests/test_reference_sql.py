@@ -1,0 +1,17 @@
+"""Every job with a reference SQL statement returns exactly its rows and columns."""
+
+import pytest
+
+from conftest import data_dir
+from feedwright.catalog import JOBS, reference_names, reference_sql
+from helpers import assert_same_rows, duckdb_rows, rows_of_spark
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference_sql(spark, name, folder):
+    source = data_dir(folder)
+    df = JOBS[name](spark, source)
+    names, expected = duckdb_rows(reference_sql(name), source)
+    assert df.columns == names
+    assert_same_rows(rows_of_spark(df), expected)
