@@ -69,6 +69,21 @@ def month_start(c) -> Column:
     return F.trunc(F.to_date(as_utc_wall(c)), "month")
 
 
+def day_index(c, first) -> Column:
+    """Index i of the day window [first + i days, first + i + 1 days) holding an instant."""
+    from feedwright.session import epoch_micros
+
+    return F.floor((F.unix_micros(_col(c)) - F.lit(epoch_micros(first))) / F.lit(86_400_000_000)).cast("int")
+
+
+def day_start_text(first, index) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (UTC) of ``first`` plus ``index`` days."""
+    from feedwright.session import epoch_micros
+
+    micros = F.lit(epoch_micros(first)) + _col(index).cast("long") * F.lit(86_400_000_000)
+    return timestamp_text(F.timestamp_micros(micros))
+
+
 def utc_date(c) -> Column:
     """The UTC calendar date of an instant."""
     return F.to_date(as_utc_wall(c))

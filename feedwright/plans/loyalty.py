@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import blank_if_null, default_if_null
-from feedwright.functions.times import run_stamp, timestamp_text
+from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
+from feedwright.operators.replay import replay_upserts
 from feedwright.operators.dedupe import latest_per_key
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
-from feedwright.session import fresh_dir, join_path, stamp_digits, utc_instant
-from feedwright.sources.sinks import KeyedTarget, export_file_report
+from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits, utc_instant
+from feedwright.sources.sinks import KeyedTarget, export_feed, export_file_report, stage_table
 from feedwright.sources.tables import Sources
 
 KEYS = ["EID"]
@@ -79,7 +80,16 @@ def latest_tiers(accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame
 
 def loyalty_feed_rows(sources: Sources, batch_ts) -> DataFrame:
     """The loyalty summary batch for one batch time (see the module docstring)."""
-    changed = changed_at(sources.shoppers, "updated_at", batch_ts)
+    return loyalty_rows(sources, [batch_ts]).drop("_batch_ts")
+
+
+def loyalty_rows(sources: Sources, stamps: list) -> DataFrame:
+    """Loyalty batches of several batch times at once; ``_batch_ts`` tells each row's batch.
+
+    A customer version belongs to the batch whose time it carries exactly,
+    so the batches of many nights are disjoint and computed in one pass.
+    """
+    changed = sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
     customers = eligible_customers(changed)
     accounts = customers.select(F.col("loyalty_nbr").alias("account_id")).distinct()
     tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts)
@@ -104,7 +114,8 @@ def loyalty_feed_rows(sources: Sources, batch_ts) -> DataFrame:
         tiers["tier_level"].alias("RankingSetLevel"),
         timestamp_text(tiers["level_joined_at"]).alias("RankingSetLevelJoinDate"),
         timestamp_text(tiers["expires_at"]).alias("RankingMemberDescriptorExpirationDate"),
-        run_stamp(batch_ts).alias("file_dt_tm"),
+        timestamp_text(customers["updated_at"]).alias("file_dt_tm"),
+        customers["updated_at"].alias("_batch_ts"),
     )
 
 
@@ -210,11 +221,27 @@ def nightly_runs(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fir
     return published, failed
 
 
+def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int = 2):
+    """``nightly_runs`` computed in one pass: same target and capped exports, one target write."""
+    first = utc_instant(first_day) + timedelta(hours=hour)
+    nights = (utc_instant(last_day) - utc_instant(first_day)).days + 1
+    stamps = [first + timedelta(days=i) for i in range(nights)]
+    rows = loyalty_rows(sources, stamps).withColumn("night", day_index("_batch_ts", first)).drop("_batch_ts")
+    rows = stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"))
+    result = replay_upserts(rows, KEYS)
+    if result.applied:
+        KeyedTarget(spark, paths.target).commit(result.target)
+    for n in result.applied:
+        night_rows = rows.where(F.col("night") == n).drop("night", "file_dt_tm")
+        export_feed(night_rows, paths.export(stamps[n]), single_file=False, max_records=MAX_RECORDS_PER_FILE)
+    return result
+
+
 def loyalty_summary_target_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Target after the thirty nightly batches of June 2020, applied in order from an empty target."""
     sources = Sources(spark, source_dir)
     paths = LoyaltyPaths(fresh_dir(spark, "loyalty_summary_month"))
-    nightly_runs(spark, sources, paths, "2020-06-01", "2020-06-30")
+    replay_nights(spark, sources, paths, "2020-06-01", "2020-06-30")
     target = KeyedTarget(spark, paths.target).read()
     if target is None:
         return spark.createDataFrame([], loyalty_feed_rows(sources, DEFAULT_BATCH).schema)

@@ -16,20 +16,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.operators.changes import LOOKBACK_DAYS
-from feedwright.plans.loyalty import eligible_customers, latest_tiers
+from feedwright.functions.times import day_index
+from feedwright.plans.loyalty import loyalty_rows
 from feedwright.plans.pets import pet_match_columns
 from feedwright.plans.service import changed_bookings
-from feedwright.plans.transactions import enrich_lines
-from feedwright.session import instant_lit, utc_instant
+from feedwright.plans.transactions import nightly_batches
+from feedwright.session import epoch_micros, instant_lit, utc_instant
 from feedwright.sources.tables import Sources
 
 _DAY_MICROS = 86_400_000_000
 
 
 def _micros(ts) -> int:
-    t = utc_instant(ts)
-    return int(t.timestamp()) * 1_000_000 + t.microsecond
+    return epoch_micros(ts)
 
 
 def _night_index(col, first_micros: int) -> F.Column:
@@ -39,17 +38,8 @@ def _night_index(col, first_micros: int) -> F.Column:
 
 def nightly_transaction_rows(sources: Sources, first_day, nights: int) -> DataFrame:
     """Transaction feed rows per daily window [d, d+1), for ``nights`` windows from ``first_day``."""
-    first = utc_instant(first_day)
-    last = first + timedelta(days=nights)
-    till = sources.till_lines.where(
-        (F.col("updated_at") >= instant_lit(first)) & (F.col("updated_at") < instant_lit(last)) & F.col("transaction_id").isNotNull()
-    )
-    idx = _night_index(F.col("updated_at"), _micros(first))
-    start_date = F.lit(first.date())
-    recent = till.withColumn("night", idx).where(
-        F.col("business_day") >= F.date_add(start_date, F.col("night") + 1 - LOOKBACK_DAYS)
-    )
-    return enrich_lines(recent, sources.products, sources.stores).groupBy("night").agg(F.count(F.lit(1)).alias("transaction_rows"))
+    batches = nightly_batches(sources, first_day, nights)
+    return batches.groupBy("night").agg(F.count(F.lit(1)).alias("transaction_rows"))
 
 
 def nightly_service_rows(sources: Sources, first_day, nights: int) -> DataFrame:
@@ -65,14 +55,8 @@ def nightly_service_rows(sources: Sources, first_day, nights: int) -> DataFrame:
 def nightly_loyalty_rows(sources: Sources, first_batch, nights: int) -> DataFrame:
     """Loyalty feed rows per nightly batch time ``first_batch + i days``."""
     first = utc_instant(first_batch)
-    stamps = [first + timedelta(days=i) for i in range(nights)]
-    changed = sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
-    customers = eligible_customers(changed)
-    accounts = customers.select(F.col("loyalty_nbr").alias("account_id")).distinct()
-    tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts).select("account_id")
-    joined = customers.join(tiers, customers["loyalty_nbr"] == tiers["account_id"], "inner")
-    idx = _night_index(F.col("updated_at"), _micros(first))
-    return joined.groupBy(idx.alias("night")).agg(F.count(F.lit(1)).alias("loyalty_rows"))
+    rows = loyalty_rows(sources, [first + timedelta(days=i) for i in range(nights)])
+    return rows.groupBy(day_index("_batch_ts", first).alias("night")).agg(F.count(F.lit(1)).alias("loyalty_rows"))
 
 
 def nightly_pet_rows(sources: Sources, first_batch, nights: int) -> tuple[DataFrame, DataFrame]:

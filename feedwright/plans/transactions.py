@@ -19,13 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.times import run_stamp
+from feedwright.functions.times import day_index, day_start_text, run_stamp
 from feedwright.operators.changes import LOOKBACK_DAYS, changed_between, lookback_start, within_lookback
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, PublishResult, publish_batch
 from feedwright.operators.relational import bounded_broadcast
+from feedwright.operators.replay import replay_upserts
 from feedwright.session import fresh_dir, join_path, stamp_digits
-from feedwright.sources.sinks import KeyedTarget, read_export, stage_table
+from feedwright.sources.sinks import KeyedTarget, export_feed, read_export, stage_table
 from feedwright.sources.tables import Sources
 
 # Upsert key of the transaction details target.
@@ -107,6 +108,28 @@ def feed_rows(enriched: DataFrame, run_ts) -> DataFrame:
     return enriched.select(*cols, run_stamp(run_ts).alias("file_dt_tm"))
 
 
+def nightly_batches(sources: Sources, first_day, nights: int) -> DataFrame:
+    """Feed rows of the daily windows [d, d + 1 day) for ``nights`` days from ``first_day``, in one pass.
+
+    Each row carries ``night`` (its window's index) and the run stamp of its
+    window's end; the lookback is taken from each window's own end.
+    """
+    from datetime import timedelta
+
+    from feedwright.session import utc_instant
+
+    first = utc_instant(first_day)
+    lines = changed_lines(sources.till_lines, first, first + timedelta(days=nights))
+    lines = lines.where(F.col("transaction_id").isNotNull()).withColumn("night", day_index("updated_at", first))
+    recent = lines.where(
+        F.col("business_day") >= F.date_add(F.lit(first.date()), F.col("night") + 1 - LOOKBACK_DAYS)
+    )
+    enriched = enrich_lines(recent, sources.products, sources.stores)
+    cols = [F.col(src).alias(name) for name, src in FEED_MAPPING]
+    stamp = day_start_text(first, F.col("night") + 1)
+    return enriched.select(*cols, stamp.alias("file_dt_tm"), "night")
+
+
 def transaction_details_batch(sources: Sources, start, end, run_ts, staging_path: str | None = None) -> DataFrame:
     """The feed batch for one window. With ``staging_path`` the extract is staged there first."""
     extract = transaction_extract(sources.till_lines, start, end)
@@ -244,10 +267,39 @@ def daily_backfill(
     return exports, failed
 
 
+def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, first_day, last_day):
+    """Daily windows from ``first_day`` to ``last_day`` applied in order, computed in one pass.
+
+    Gives the target and exports of ``daily_backfill`` (one export folder per
+    non-empty day before the first failing day), with one staged extract of
+    all windows and one target write instead of one per day. Returns the
+    replay result; ``first_failed`` is the index of the first failing day.
+    """
+    import logging
+    from datetime import timedelta
+
+    from feedwright.session import utc_instant
+
+    first, last = utc_instant(first_day), utc_instant(last_day)
+    nights = (last - first).days + 1
+    rows = stage_table(nightly_batches(sources, first, nights), paths.staging)
+    result = replay_upserts(rows, KEYS)
+    if result.applied:
+        KeyedTarget(spark, paths.target).commit(result.target)
+    for n in result.applied:
+        day_rows = rows.where(F.col("night") == n).drop("night", "file_dt_tm")
+        export_feed(day_rows, paths.export(first + timedelta(days=n + 1)))
+    if result.first_failed is not None:
+        failed = (first + timedelta(days=result.first_failed)).strftime("%Y-%m-%d")
+        logging.getLogger(__name__).warning("backfill stopped: the window of %s would match a target row twice", failed)
+    return result
+
+
 def transaction_details_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The target after daily windows from 2020-10-01 to 2020-12-31, run in order from an empty target."""
     paths = _paths(spark, "transaction_details_backfill")
-    daily_backfill(spark, Sources(spark, source_dir), paths, "2020-10-01", "2020-12-31")
+    sources = Sources(spark, source_dir)
+    backfill(spark, sources, paths, "2020-10-01", "2020-12-31")
     target = KeyedTarget(spark, paths.target).read()
     if target is None:
         return spark.createDataFrame([], feed_schema(spark, source_dir))
