@@ -130,6 +130,7 @@ class LoyaltyPaths:
 
 def run_loyalty_summary(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, batch_ts, max_records: int = MAX_RECORDS_PER_FILE):
     """One nightly run: build, refuse if empty, upsert on EID, export capped files."""
+    sources.verified("shoppers", "loyalty_accounts", "member_tiers", "pet_owners", "pets")
     return publish_batch(
         loyalty_feed_rows(sources, batch_ts),
         KeyedTarget(spark, paths.target),

@@ -166,6 +166,7 @@ class PetPaths:
 
 def run_pet_profile(spark: SparkSession, sources: Sources, paths: PetPaths, batch_ts):
     """One nightly run: build, refuse if empty, upsert on (EID, PetEID), export one file."""
+    sources.verified("shoppers", "pet_owners", "pets")
     batch = pet_feed_rows(sources.shoppers, sources.pet_owners, sources.pets, batch_ts)
     return publish_batch(
         batch, KeyedTarget(spark, paths.target), KEYS, paths.export(batch_ts), label=f"pet profile batch {batch_ts}"

@@ -132,6 +132,7 @@ class ServicePaths:
 
 def run_service_booking(spark: SparkSession, sources: Sources, paths: ServicePaths, start, end):
     """One scheduled run: build, refuse if empty, upsert on the four-part key, export one file."""
+    sources.verified("shoppers", "appointments", "work_orders", "service_orders", "order_lines", "products")
     return publish_batch(
         service_feed_rows(sources, start, end),
         KeyedTarget(spark, paths.target),

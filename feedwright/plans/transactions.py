@@ -160,6 +160,7 @@ def run_transaction_details(
     spark: SparkSession, sources: Sources, paths: TransactionPaths, start, end, run_ts, export: bool = True
 ) -> PublishResult:
     """One scheduled run: stage, build, refuse if empty, upsert, export."""
+    sources.verified("till_lines", "products", "stores")
     batch = transaction_details_batch(sources, start, end, run_ts, staging_path=paths.staging)
     return publish_batch(
         batch,

@@ -86,6 +86,7 @@ class Sources:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._open: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
 
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
@@ -95,6 +96,14 @@ class Sources:
             self._open[name] = self.spark.read.parquet(self.path(name))
         return self._open[name]
 
+    def verified(self, *names: str) -> "Sources":
+        """Checks the named tables against their declared schemas once; raises ``SchemaMismatch``."""
+        todo = [n for n in names if n not in self._verified]
+        if todo:
+            require_declared_schemas(self.spark, self, todo)
+            self._verified.update(todo)
+        return self
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
@@ -121,7 +130,7 @@ def schema_report(spark: SparkSession, sources: Sources, names: list[str] | None
     rows = []
     for name in names or list(SOURCE_SCHEMAS):
         declared = {f.name: _type_name(f.dataType) for f in declared_schema(name).fields}
-        found_schema = spark.read.parquet(sources.path(name)).schema
+        found_schema = sources.table(name).schema
         found = {f.name: _type_name(f.dataType) for f in found_schema.fields}
         for col in list(declared) + [c for c in found if c not in declared]:
             d, f = declared.get(col), found.get(col)

@@ -322,7 +322,7 @@ def continuous_transaction_details(
                 rest = current.join(keys, _FEED_KEYS, "left_anti")
                 renewed = newest(touched.unionByName(rows.select(*columns))).select(*columns)
                 merged = rest.unionByName(renewed).unionByName(unkeyed)
-            target.commit(merged, batch_id)
+            target.commit(merged.select(*columns), batch_id)
             export_feed(rows.drop("file_dt_tm"), join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}"))
         finally:
             rows.unpersist()
