@@ -120,23 +120,29 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def schema_report(spark: SparkSession, sources: Sources, names: list[str] | None = None) -> DataFrame:
-    """One row per (table_name, column_name) declared or found in a source file.
+def schema_rows(sources: Sources, names: list[str] | None = None) -> list[tuple]:
+    """(table_name, column_name, declared_type, found_type, ok) for every declared or found column.
 
-    declared_type is NULL for an undeclared column, found_type NULL for a
-    missing one; ok is true exactly when both are equal and non-NULL. Only the
-    file footers are read, never the rows.
+    Only file metadata is read (the schema Spark resolved when opening the table).
     """
     rows = []
     for name in names or list(SOURCE_SCHEMAS):
         declared = {f.name: _type_name(f.dataType) for f in declared_schema(name).fields}
-        found_schema = sources.table(name).schema
-        found = {f.name: _type_name(f.dataType) for f in found_schema.fields}
+        found = {f.name: _type_name(f.dataType) for f in sources.table(name).schema.fields}
         for col in list(declared) + [c for c in found if c not in declared]:
             d, f = declared.get(col), found.get(col)
             rows.append((name, col, d, f, d is not None and d == f))
+    return rows
+
+
+def schema_report(spark: SparkSession, sources: Sources, names: list[str] | None = None) -> DataFrame:
+    """One row per (table_name, column_name) declared or found in a source file.
+
+    declared_type is NULL for an undeclared column, found_type NULL for a
+    missing one; ok is true exactly when both are equal and non-NULL.
+    """
     schema = "table_name string, column_name string, declared_type string, found_type string, ok boolean"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(schema_rows(sources, names), schema)
 
 
 class SchemaMismatch(RuntimeError):
@@ -145,7 +151,7 @@ class SchemaMismatch(RuntimeError):
 
 def require_declared_schemas(spark: SparkSession, sources: Sources, names: list[str]) -> None:
     """Stops a feed whose sources do not match their declared schema."""
-    bad = [r for r in schema_report(spark, sources, names).where(~F.col("ok")).collect()]
+    bad = [r for r in schema_rows(sources, names) if not r[4]]
     if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column_name}" for r in bad)
+        detail = ", ".join(f"{r[0]}.{r[1]} ({r[2]} declared, {r[3]} found)" for r in bad)
         raise SchemaMismatch(f"source columns differ from their declared types: {detail}")

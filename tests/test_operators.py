@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from feedwright.operators.changes import changed_between, changed_in_any, filter_eligible, within_lookback
 from feedwright.operators.dedupe import dedupe_entities, latest_per_key, unique_latest_per_key
 from feedwright.operators.merge import UpsertConflict, conflicting_keys, upsert
@@ -184,7 +185,8 @@ def test_feed_stops_on_schema_mismatch(spark):
 
     folder = fresh_dir(spark, "test_schema_src")
     for name in ("till_lines", "products"):
-        spark.read.parquet(join_path("/".join([__import__("os").environ["TEST_DATA_DIR"], "sf0.001"]), f"{name}.parquet")).write.parquet(join_path(folder, f"{name}.parquet"))
+        spark.read.parquet(join_path(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(join_path(folder, f"{name}.parquet"))
+    # A made-up store master whose site number arrives as text instead of int.
     stores = spark.createDataFrame([(1, "12", "A", "AZ")], "location_id long, site_nbr string, site_name string, state string")
     stores.write.parquet(join_path(folder, "stores.parquet"))
     paths = transactions.TransactionPaths(fresh_dir(spark, "test_schema_run"))
