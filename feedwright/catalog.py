@@ -1,9 +1,9 @@
 """Catalogue of the jobs this package runs, by name.
 
 Every job is a function ``(spark, source_dir) -> DataFrame``. Where plain SQL
-can state a job's result, ``reference_sql(name)`` returns that statement
-(DuckDB dialect, source tables registered as views under their names); it is
-used to check the Spark jobs.
+can state a job's result, ``result_sql(name)`` returns that statement
+(DuckDB dialect, source tables registered as views under their names); the
+tests check each Spark job against it.
 """
 
 from __future__ import annotations
@@ -95,12 +95,12 @@ JOBS: dict[str, Job] = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The DuckDB statement stating job ``name``'s result, or None when SQL cannot state it."""
     f = resources.files("feedwright.plans").joinpath("sql", f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def reference_names() -> list[str]:
+def result_sql_names() -> list[str]:
     folder = resources.files("feedwright.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

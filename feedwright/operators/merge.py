@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.operators.relational import BROADCAST_ROW_LIMIT
+from feedwright.operators.relational import BROADCAST_BYTE_LIMIT, fits_broadcast
 
 _IN_BATCH = "_in_batch"
 _B = "_batch_"
@@ -83,13 +83,14 @@ def upsert(
     keys: list[str],
     null_safe: bool = False,
     batch_rows: int | None = None,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    broadcast_limit: int = BROADCAST_BYTE_LIMIT,
     check: bool = True,
 ) -> DataFrame:
     """The target after merging ``batch`` on ``keys`` (see the module docstring).
 
     ``batch_rows`` is the batch's row count when the caller already knows it;
-    at or below ``broadcast_limit`` the batch is broadcast.
+    when that many rows are estimated to fit ``broadcast_limit`` bytes the
+    batch is broadcast.
     """
     if check:
         require_no_conflicts(target, batch, keys, null_safe)
@@ -106,7 +107,7 @@ def upsert(
             return b_side[renamed[c]].alias(c)
         return t_side[c].alias(c)
 
-    small = batch_rows is not None and batch_rows <= broadcast_limit
+    small = batch_rows is not None and fits_broadcast(batch, batch_rows, broadcast_limit)
     if small:
         bb = F.broadcast(b)
         kept_or_updated = target.join(bb, _key_cond(target, bb, keys, renamed, null_safe), "left").select(

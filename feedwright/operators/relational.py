@@ -13,11 +13,40 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest master table, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def project_contract(df: DataFrame, mapping: list[tuple[str, Column | str]]) -> DataFrame:
+from pyspark.sql import types as T
+
+# Largest table, by estimated size, that is shipped whole to every executor.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Assumed width of a string value when estimating a table's size.
+STRING_BYTES = 32
+
+
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A row's estimated in-memory width, from its column types."""
+    total = 0
+    for f in schema.fields:
+        dt = f.dataType
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            total += STRING_BYTES
+        elif isinstance(dt, T.DecimalType):
+            total += 8 if dt.precision <= 18 else 16
+        elif isinstance(dt, (T.BooleanType, T.ByteType)):
+            total += 1
+        elif isinstance(dt, (T.IntegerType, T.DateType, T.FloatType, T.ShortType)):
+            total += 4
+        elif isinstance(dt, T.StructType):
+            total += estimated_row_bytes(dt)
+        else:
+            total += 8
+    return total + 8
+
+
+def fits_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``rows`` rows of ``df``'s schema are estimated to stay within ``limit`` bytes."""
+    return rows * estimated_row_bytes(df.schema) <= limit
+
+
+def project_columns(df: DataFrame, mapping: list[tuple[str, Column | str]]) -> DataFrame:
     """Selects, renames and orders the output columns; constants come as ``F.lit``."""
     cols = [(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping]
     return df.select(*cols)
@@ -42,17 +71,17 @@ def join_optional(df: DataFrame, lookups: Iterable[tuple[DataFrame, list[str] |
     return df
 
 
-def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``small`` for broadcast when its row count is at most ``limit``.
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Marks ``small`` for broadcast when its counted rows fit ``limit`` bytes (estimated).
 
     The count is an action over a small master table (Parquet footers
     answer it). Above the limit the frame is returned unmarked and the
     optimizer plans a shuffled join instead.
     """
-    return F.broadcast(small) if small.count() <= limit else small
+    return F.broadcast(small) if fits_broadcast(small, small.count(), limit) else small
 
 
-def join_broadcast_dims(fact: DataFrame, dims: Iterable[tuple[DataFrame, list[str]]], limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_broadcast_dims(fact: DataFrame, dims: Iterable[tuple[DataFrame, list[str]]], limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Inner star join of a fact table with small masters, each broadcast behind a size check."""
     for dim, on in dims:
         fact = fact.join(bounded_broadcast(dim, limit), on, "inner")

@@ -27,7 +27,7 @@ from feedwright.functions.text import (
 from feedwright.functions.times import blank_sentinel_date, run_stamp
 from feedwright.operators.changes import changed_in_any
 from feedwright.operators.dedupe import dedupe_entities
-from feedwright.operators.publish import publish_batch
+from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits
 from feedwright.sources.sinks import KeyedTarget, read_export
 from feedwright.sources.tables import Sources
@@ -304,9 +304,15 @@ def pet_profile_target_upsert(spark: SparkSession, source_dir: str) -> DataFrame
     """Target after the 2020-01-10 batch and the 2020-06-10 batch: nothing is ever removed."""
     sources = Sources(spark, source_dir)
     paths = PetPaths(fresh_dir(spark, "pet_profile_upsert"))
-    run_pet_profile(spark, sources, paths, "2020-01-10 02:00:00")
-    run_pet_profile(spark, sources, paths, "2020-06-10 02:00:00")
-    return KeyedTarget(spark, paths.target).read()
+    for batch_ts in ("2020-01-10 02:00:00", "2020-06-10 02:00:00"):
+        try:
+            run_pet_profile(spark, sources, paths, batch_ts)
+        except EmptyBatchError:
+            pass  # an empty night publishes nothing
+    target = KeyedTarget(spark, paths.target).read()
+    if target is None:
+        return spark.createDataFrame([], pet_feed_rows(sources.shoppers, sources.pet_owners, sources.pets, DEFAULT_BATCH).schema)
+    return target
 
 
 def pet_profile_export_file(spark: SparkSession, source_dir: str, batch_ts=DEFAULT_BATCH) -> DataFrame:

@@ -31,7 +31,7 @@ from feedwright.functions.times import local_time_text, run_stamp
 from feedwright.operators.changes import changed_between
 from feedwright.operators.dedupe import unique_latest_per_key
 from feedwright.operators.merge import UpsertConflict
-from feedwright.operators.publish import publish_batch
+from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, join_path, stamp_digits
 from feedwright.sources.sinks import KeyedTarget, export_feed
 from feedwright.sources.tables import Sources
@@ -171,12 +171,13 @@ def service_booking_target_upsert(spark: SparkSession, source_dir: str) -> DataF
     """Target built from March 2020 after merging April 2020 on the four-part key."""
     sources = Sources(spark, source_dir)
     paths = ServicePaths(fresh_dir(spark, "service_booking_upsert"))
-    run_service_booking(spark, sources, paths, "2020-03-01", "2020-04-01")
-    try:
-        run_service_booking(spark, sources, paths, "2020-04-01", "2020-05-01")
-    except UpsertConflict:
-        pass  # the target stays as the first window left it
-    return KeyedTarget(spark, paths.target).read()
+    for start, end in (("2020-03-01", "2020-04-01"), ("2020-04-01", "2020-05-01")):
+        try:
+            run_service_booking(spark, sources, paths, start, end)
+        except (EmptyBatchError, UpsertConflict):
+            pass  # a refused window leaves the target as it was
+    target = KeyedTarget(spark, paths.target).read()
+    return target if target is not None else spark.createDataFrame([], service_feed_rows(sources, DEFAULT_START, DEFAULT_END).schema)
 
 
 def changed_appointments(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

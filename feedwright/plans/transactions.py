@@ -47,7 +47,7 @@ EXTRACT_COLUMNS = [
     "net_sales_amt", "net_margin_amt", "exchange_rate", "loaded_at", "updated_at",
 ]
 
-# Feed column <- source column, in output order (the header spellings are the contract's).
+# Feed column <- source column, in output order (header spellings, misspelled ones included, are what receivers expect).
 FEED_MAPPING = [
     ("TransactionHeaderId", "transaction_id"),
     ("TransactionDttm", "business_day"),
@@ -229,16 +229,26 @@ def transaction_details_export_file(spark: SparkSession, source_dir: str) -> Dat
     return read_export(spark, paths.export(DEFAULT_RUN), EXPORT_COLUMNS)
 
 
+def _target_or_empty(spark: SparkSession, paths: TransactionPaths, source_dir: str) -> DataFrame:
+    target = KeyedTarget(spark, paths.target).read()
+    return target if target is not None else spark.createDataFrame([], feed_schema(spark, source_dir))
+
+
+def _run_refusing(spark, sources, paths, start, end, run_ts, export: bool = True) -> None:
+    """One run; a refused batch (empty, or matching a target row twice) leaves the target as it was."""
+    try:
+        run_transaction_details(spark, sources, paths, start, end, run_ts, export=export)
+    except (EmptyBatchError, UpsertConflict):
+        pass
+
+
 def transaction_details_target_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Target built from June 2020, after merging July 2020 (whose corrections update June's lines)."""
     sources = Sources(spark, source_dir)
     paths = _paths(spark, "transaction_details_upsert")
-    run_transaction_details(spark, sources, paths, "2020-06-01", "2020-07-01", "2020-07-01 00:00:00")
-    try:
-        run_transaction_details(spark, sources, paths, "2020-07-01", "2020-08-01", "2020-08-01 00:00:00")
-    except UpsertConflict:
-        pass  # the target stays as the first run left it
-    return KeyedTarget(spark, paths.target).read()
+    _run_refusing(spark, sources, paths, "2020-06-01", "2020-07-01", "2020-07-01 00:00:00")
+    _run_refusing(spark, sources, paths, "2020-07-01", "2020-08-01", "2020-08-01 00:00:00")
+    return _target_or_empty(spark, paths, source_dir)
 
 
 def daily_backfill(
@@ -312,12 +322,9 @@ def transaction_details_rerun_after_stop(spark: SparkSession, source_dir: str) -
     sources = Sources(spark, source_dir)
     paths = _paths(spark, "transaction_details_rerun")
     start, end, run_ts = "2020-11-01", "2020-11-02", "2020-11-02 00:00:00"
-    run_transaction_details(spark, sources, paths, start, end, run_ts, export=False)
-    try:
-        run_transaction_details(spark, sources, paths, start, end, run_ts)
-    except UpsertConflict:
-        pass  # the rerun is refused; the target is as the first attempt left it
-    return KeyedTarget(spark, paths.target).read()
+    _run_refusing(spark, sources, paths, start, end, run_ts, export=False)
+    _run_refusing(spark, sources, paths, start, end, run_ts)
+    return _target_or_empty(spark, paths, source_dir)
 
 
 def empty_batch_refusal(spark: SparkSession, source_dir: str) -> DataFrame:
