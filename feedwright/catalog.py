@@ -59,6 +59,7 @@ JOBS: dict[str, Job] = {
     "loyalty_date_texts": loyalty.loyalty_date_texts,
     "loyalty_unmatched_shoppers": loyalty.loyalty_unmatched_shoppers,
     "loyalty_tier_distribution": loyalty.loyalty_tier_distribution,
+    "upsert_with_new_columns": loyalty.upsert_with_new_columns,
     "service_booking_feed": service.service_booking_feed,
     "service_booking_history_load": service.service_booking_history_load,
     "service_booking_target_upsert": service.service_booking_target_upsert,

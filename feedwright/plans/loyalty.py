@@ -24,7 +24,7 @@ from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
 from feedwright.operators.replay import replay_upserts
 from feedwright.operators.dedupe import latest_per_key
-from feedwright.operators.merge import UpsertConflict
+from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
 from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits, utc_instant
@@ -254,3 +254,27 @@ def loyalty_capped_export(spark: SparkSession, source_dir: str, batch_ts=DEFAULT
     paths = LoyaltyPaths(fresh_dir(spark, "loyalty_capped_export"))
     run_loyalty_summary(spark, Sources(spark, source_dir), paths, batch_ts, max_records=max_records)
     return export_file_report(spark, paths.export(batch_ts)).select("header", "data_rows")
+
+
+def upsert_with_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A keyed upsert whose batch brings a column the target lacks, into a target with a column the batch lacks.
+
+    Target: the channel of each customer before 2020, flagged as legacy.
+    Batch: channel and descriptor of customers changed in 2020 (customers
+    with one distinct version only). Updated rows keep their legacy flag and
+    take the descriptor; untouched rows get a NULL descriptor; inserted rows
+    a NULL legacy flag.
+    """
+    shoppers = Sources(spark, source_dir).shoppers
+    before = shoppers.where(F.col("updated_at") < instant_lit("2020-01-01"))
+    target = before.select("customer_id", "registration_channel").distinct().withColumn("legacy_flag", F.lit("L"))
+    during = shoppers.where(
+        (F.col("updated_at") >= instant_lit("2020-01-01")) & (F.col("updated_at") < instant_lit("2021-01-01"))
+    )
+    versions = during.select("customer_id", "registration_channel", "member_descriptor").distinct()
+    single = versions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("customer_id")
+    batch = versions.join(single, "customer_id", "left_semi")
+    store = KeyedTarget(spark, join_path(fresh_dir(spark, "customer_channels"), "target"))
+    current = store.commit(target)
+    rows = batch.count()
+    return store.commit(upsert(current, batch, ["customer_id"], batch_rows=rows))
