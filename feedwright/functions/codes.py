@@ -28,14 +28,19 @@ NO_SHOW_REASON = "NO-SHOW"
 WALK_IN_SECONDS = 300
 
 
-def channel_group(c, groups: dict[str, tuple[str, ...]] = CHANNEL_GROUPS, other: str = CHANNEL_OTHER) -> Column:
-    """Case-insensitive recode of a channel; unknown values and NULL give ``other``."""
+def map_category(c, mapping: dict[str, tuple[str, ...]], default: str) -> Column:
+    """Case-insensitive recode: the label whose upper-cased values contain upper(c); else ``default`` (NULL too)."""
     up = F.upper(_col(c))
     out = None
-    for label, values in groups.items():
+    for label, values in mapping.items():
         cond = up.isin(*values)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out.otherwise(F.lit(other))
+    return out.otherwise(F.lit(default))
+
+
+def channel_group(c, groups: dict[str, tuple[str, ...]] = CHANNEL_GROUPS, other: str = CHANNEL_OTHER) -> Column:
+    """Booking channel group: IN-STORE, DIGITAL, SRC or OTHER, ignoring letter case."""
+    return map_category(c, groups, other)
 
 
 def code_flag(c, yes=PRIMARY_CLASSES, no=ADD_ON_CLASSES) -> Column:
@@ -55,12 +60,22 @@ def no_show_flag(status, reason) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def status_flags(status, reason) -> Column:
+    """Both appointment flags as a struct (cancelled_flag, no_show_flag)."""
+    return F.struct(cancelled_flag(status).alias("cancelled_flag"), no_show_flag(status, reason).alias("no_show_flag"))
+
+
 def walk_in_flag(start, created, seconds: int = WALK_IN_SECONDS) -> Column:
     """1 when the booking came less than ``seconds`` before the start (or after it); NULL gives 0."""
     gap = epoch_seconds(start) - epoch_seconds(created)
     return F.when(gap < seconds, F.lit(1)).otherwise(F.lit(0))
 
 
+def lead_time_flag(start, created, minutes: int = WALK_IN_SECONDS // 60) -> Column:
+    """``walk_in_flag`` with the threshold given in minutes."""
+    return walk_in_flag(start, created, minutes * 60)
+
+
 def line_amount(total, quantity, unit_price) -> Column:
     """The line total, or quantity times unit price when the total is missing."""
     return F.coalesce(_col(total), _col(quantity) * _col(unit_price))

@@ -33,7 +33,12 @@ _B = "_batch_"
 
 
 class UpsertConflict(RuntimeError):
-    """A target row is matched by two or more batch rows; nothing was written."""
+    """A target row is matched by two or more batch rows; nothing was written.
+
+    ``batch_rows`` holds the refused batch's row count when the guard had counted it.
+    """
+
+    batch_rows: int | None = None
 
 
 def _key_cond(left: DataFrame, right: DataFrame, keys: list[str], right_names: dict[str, str], null_safe: bool) -> Column:

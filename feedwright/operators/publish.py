@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from feedwright.operators.merge import require_no_conflicts, upsert
+from feedwright.operators.merge import UpsertConflict, require_no_conflicts, upsert
 from feedwright.sources.sinks import KeyedTarget, export_feed
 
 # Run stamp column: stored in targets, left out of export files.
@@ -62,7 +62,11 @@ def publish_batch(
         if current is None:
             merged = batch
         else:
-            require_no_conflicts(current, batch, keys)
+            try:
+                require_no_conflicts(current, batch, keys)
+            except UpsertConflict as conflict:
+                conflict.batch_rows = n
+                raise
             merged = upsert(current, batch, keys, batch_rows=n, check=False)
         target.commit(merged)
         version = target.current_version()[0]

@@ -100,6 +100,13 @@ def join_changed(df: DataFrame, other: DataFrame, on, ts: str, start, end) -> Da
     return df.join(changed_between(other, ts, start, end), on, "inner")
 
 
+def join_latest(df: DataFrame, history: DataFrame, on: list[str], ts: str, tie_break: list[str] = ()) -> DataFrame:
+    """Inner join to the newest row per key of ``history`` (NULL time last, then ``tie_break``)."""
+    from feedwright.operators.dedupe import latest_per_key
+
+    return df.join(latest_per_key(history, on, ts, tie_break), on, "inner")
+
+
 def distinct_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows distinct on the chosen columns (NULLs equal); aggregated partially before the shuffle."""
     return df.select(*columns).distinct()

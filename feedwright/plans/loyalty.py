@@ -24,6 +24,7 @@ from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
 from feedwright.operators.replay import replay_upserts
 from feedwright.operators.dedupe import latest_per_key
+from feedwright.operators.relational import join_optional
 from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
@@ -74,7 +75,8 @@ def latest_tiers(accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame
     if only_accounts is not None:
         acc = acc.join(only_accounts, "account_id", "left_semi")
     acc = acc.select("account_id", "member_id", "enrolled_at", "enrollment_location", "updated_at")
-    ranked = acc.join(tiers.select("member_id", "ranking_set", "tier_level", "level_joined_at", "expires_at"), "member_id", "left")
+    rankings = tiers.select("member_id", "ranking_set", "tier_level", "level_joined_at", "expires_at")
+    ranked = join_optional(acc, [(rankings, ["member_id"])])
     return latest_per_key(ranked, ["account_id"], "updated_at", TIER_TIE_BREAK).select(*TIER_COLUMNS)
 
 

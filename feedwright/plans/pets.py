@@ -27,6 +27,7 @@ from feedwright.functions.text import (
 from feedwright.functions.times import blank_sentinel_date, run_stamp
 from feedwright.operators.changes import changed_in_any
 from feedwright.operators.dedupe import dedupe_entities
+from feedwright.operators.relational import distinct_rows
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits
 from feedwright.sources.sinks import KeyedTarget, read_export
@@ -74,8 +75,7 @@ def pet_match_columns(pets: DataFrame) -> DataFrame:
 
 def linked_pets(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
     """Distinct (customer, pet) links to existing pets with the pet's match columns."""
-    links = pet_owners.select("customer_id", "pet_id").distinct()
-    return links.join(pet_match_columns(pets), "pet_id", "inner")
+    return distinct_rows(pet_owners, ["customer_id", "pet_id"]).join(pet_match_columns(pets), "pet_id", "inner")
 
 
 def _survivor_order() -> Column:

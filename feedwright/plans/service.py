@@ -30,6 +30,7 @@ from feedwright.functions.text import blank_if_null, full_name, prefixed
 from feedwright.functions.times import local_time_text, run_stamp
 from feedwright.operators.changes import changed_between
 from feedwright.operators.dedupe import unique_latest_per_key
+from feedwright.operators.relational import join_required, semi_join
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, join_path, stamp_digits
@@ -68,14 +69,11 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
 def changed_bookings(sources: Sources, start, end) -> DataFrame:
     """Appointments updated in the window with work order, service order, current lines and products."""
     appts = changed_between(sources.appointments, "updated_at", start, end).withColumnRenamed("updated_at", "appt_updated_at")
-    wo = sources.work_orders
-    so = sources.service_orders
-    with_wo = appts.join(wo, "work_order_id", "inner").where(F.col("pet_id").isNotNull())
-    with_so = with_wo.join(so, "order_id", "inner")
-    lines = sources.order_lines.join(with_so.select("work_order_id").distinct(), "work_order_id", "left_semi")
+    with_pet = sources.work_orders.where(F.col("pet_id").isNotNull())
+    orders = join_required(appts, [(with_pet, ["work_order_id"]), (sources.service_orders, ["order_id"])])
+    lines = semi_join(sources.order_lines, orders.select("work_order_id").distinct(), "work_order_id")
     kept = current_lines(lines).withColumnRenamed("created_at", "line_created_at")
-    with_lines = with_so.join(kept, "work_order_id", "inner")
-    return with_lines.join(sources.products, "product_id", "inner")
+    return join_required(orders, [(kept, ["work_order_id"]), (sources.products, ["product_id"])])
 
 
 def service_feed_rows(sources: Sources, start, end) -> DataFrame:

@@ -23,7 +23,7 @@ from feedwright.functions.times import day_index, day_start_text, run_stamp
 from feedwright.operators.changes import LOOKBACK_DAYS, changed_between, lookback_start, within_lookback
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, PublishResult, publish_batch
-from feedwright.operators.relational import bounded_broadcast
+from feedwright.operators.relational import join_broadcast_dims
 from feedwright.operators.replay import replay_upserts
 from feedwright.session import fresh_dir, join_path, stamp_digits
 from feedwright.sources.sinks import KeyedTarget, export_feed, read_export, stage_table
@@ -97,9 +97,8 @@ def transaction_extract(till_lines: DataFrame, start, end, days: int = LOOKBACK_
 
 def enrich_lines(lines: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Till lines with ``sku`` and ``site_nbr``; a line missing either master drops out."""
-    prod = bounded_broadcast(products.select("product_id", "sku"))
-    site = bounded_broadcast(stores.select("location_id", "site_nbr"))
-    return lines.join(prod, "product_id", "inner").join(site, "location_id", "inner")
+    dims = [(products.select("product_id", "sku"), ["product_id"]), (stores.select("location_id", "site_nbr"), ["location_id"])]
+    return join_broadcast_dims(lines, dims)
 
 
 def feed_rows(enriched: DataFrame, run_ts) -> DataFrame:
@@ -340,8 +339,11 @@ def empty_batch_refusal(spark: SparkSession, source_dir: str) -> DataFrame:
     except EmptyBatchError:
         if target.current_version() != before:
             raise AssertionError("an empty batch changed the target")
-    result = run_transaction_details(spark, sources, paths, DEFAULT_START, DEFAULT_END, DEFAULT_RUN)
-    return spark.createDataFrame([(result.rows,)], "batch_rows bigint")
+    try:
+        rows = run_transaction_details(spark, sources, paths, DEFAULT_START, DEFAULT_END, DEFAULT_RUN).rows
+    except UpsertConflict as conflict:
+        rows = conflict.batch_rows  # counted by the guard; the merge itself was refused
+    return spark.createDataFrame([(rows,)], "batch_rows bigint")
 
 
 def feed_schema(spark: SparkSession, source_dir: str):

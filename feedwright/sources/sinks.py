@@ -134,6 +134,11 @@ def export_feed(
     writer.csv(path)
 
 
+def export_feed_capped(df: DataFrame, path: str, max_records: int, rows: int | None = None) -> None:
+    """Replaces ``path`` with files of at most ``max_records`` rows, each with its own header."""
+    export_feed(df, path, single_file=False, max_records=max_records, rows=rows)
+
+
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """An export read back: one row per data line, every column a string, '' for an empty field."""
     schema = ", ".join(f"`{c}` string" for c in columns)

@@ -8,7 +8,6 @@ schema check compares it with what the files hold before any feed runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedwright.session import join_path

@@ -192,3 +192,47 @@ def test_feed_stops_on_schema_mismatch(spark):
     paths = transactions.TransactionPaths(fresh_dir(spark, "test_schema_run"))
     with pytest.raises(SchemaMismatch):
         transactions.run_transaction_details(spark, Sources(spark, folder), paths, "2020-03-01", "2020-04-01", "2020-04-01")
+
+
+def test_join_operators(spark):
+    from feedwright.operators.relational import (
+        count_per_key,
+        distinct_rows,
+        join_bridge,
+        join_changed,
+        join_latest,
+        join_optional,
+        join_required,
+        sort_rows,
+    )
+
+    people = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "cid long, name string")
+    links = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (2, 10), (4, 12)], "cid long, pid long")
+    pets = spark.createDataFrame([(10, "x"), (11, "y")], "pid long, pet string")
+    bridged = join_bridge(people, links, pets, "cid", "pid")
+    assert sorted((r.cid, r.pid) for r in bridged.collect()) == [(1, 10), (1, 11), (2, 10), (2, 10)]
+    assert sorted((r.cid, r.pid) for r in distinct_rows(bridged, ["cid", "pid"]).collect()) == [(1, 10), (1, 11), (2, 10)]
+    assert join_required(people, [(links, ["cid"])]).count() == 4
+    optional = join_optional(people, [(links, ["cid"])])
+    assert optional.count() == 5 and optional.where("cid = 3 AND pid IS NULL").count() == 1
+    counts = {r.cid: r.n for r in count_per_key(join_optional(people, [(links, ["cid"])]), ["cid"], "pid").collect()}
+    assert counts == {1: 2, 2: 2, 3: 0}
+    history = spark.createDataFrame(
+        [(1, utc(2020, 1, 1), "old"), (1, utc(2020, 2, 1), "new"), (1, None, "unknown"), (2, None, "only")],
+        "cid long, ts timestamp, v string",
+    )
+    latest = {r.cid: r.v for r in join_latest(people, history, ["cid"], "ts").collect()}
+    assert latest == {1: "new", 2: "only"}
+    changes = spark.createDataFrame([(1, utc(2020, 3, 1)), (2, utc(2020, 4, 1))], "cid long, ts timestamp")
+    assert [r.cid for r in join_changed(people, changes, ["cid"], "ts", "2020-03-01", "2020-04-01").collect()] == [1]
+    assert [r.name for r in sort_rows(people, F.col("name").desc()).collect()] == ["c", "b", "a"]
+
+
+def test_category_and_status_struct(spark):
+    from feedwright.functions.codes import map_category, status_flags
+
+    df = spark.createDataFrame([("a", "Canceled", None), ("B", "Done", "NO-SHOW"), (None, None, None)], "c string, s string, r string")
+    out = df.select(
+        map_category("c", {"FIRST": ("A",), "SECOND": ("B", "BB")}, "NONE").alias("g"), status_flags("s", "r").alias("f")
+    ).collect()
+    assert [(r.g, r.f.cancelled_flag, r.f.no_show_flag) for r in out] == [("FIRST", 1, 1), ("SECOND", 0, 1), ("NONE", 0, 0)]
