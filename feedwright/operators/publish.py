@@ -51,14 +51,17 @@ def publish_batch(
 ) -> PublishResult:
     """Counts, upserts and exports one batch (see the module docstring).
 
-    The target is created from the batch when it does not exist yet. With
+    The target is created from the batch when it does not exist yet. A
+    partitioned target reads and rewrites only the partitions the batch
+    touches. With
     ``max_records`` the export is split into files of at most that many rows,
     each with its own header; otherwise it is one file.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = require_nonempty(batch, label)
-        current = target.read()
+        touched = None if target.partition is None or target.current_version() is None else target.partitions_of(batch)
+        current = target.read(touched)
         if current is None:
             merged = batch
         else:
@@ -68,7 +71,7 @@ def publish_batch(
                 conflict.batch_rows = n
                 raise
             merged = upsert(current, batch, keys, batch_rows=n, check=False)
-        target.commit(merged)
+        target.commit(merged, replace_all=touched is None)
         version = target.current_version()[0]
         if export and export_path is not None:
             export_feed(

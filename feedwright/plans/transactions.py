@@ -31,6 +31,19 @@ from feedwright.sources.tables import Sources
 
 # Upsert key of the transaction details target.
 KEYS = ["SKU", "TransactionHeaderId"]
+# Transaction ids per target partition. Ids grow with time, so a nightly batch
+# (new sales and corrections within the lookback) touches only recent ranges.
+TRANSACTION_ID_RANGE = 1_000_000
+
+
+def target_partition() -> "F.Column":
+    """Target partition of a row: its transaction id range (-1 for a NULL id)."""
+    return F.coalesce(F.floor(F.col("TransactionHeaderId") / F.lit(TRANSACTION_ID_RANGE)), F.lit(-1)).cast("long")
+
+
+def transaction_target(spark: SparkSession, path: str) -> KeyedTarget:
+    """The transaction details target, partitioned by transaction id range."""
+    return KeyedTarget(spark, path, partition=target_partition())
 EXPORT_PREFIX = "Transaction_Details_"
 
 # Default window of a one-off run: March 2020, stamped the morning after.
@@ -163,7 +176,7 @@ def run_transaction_details(
     batch = transaction_details_batch(sources, start, end, run_ts, staging_path=paths.staging)
     return publish_batch(
         batch,
-        KeyedTarget(spark, paths.target),
+        transaction_target(spark, paths.target),
         KEYS,
         paths.export(run_ts),
         export=export,
@@ -211,14 +224,14 @@ def transaction_details_feed(
     """Runs the feed for one window into a new target and returns the published batch."""
     paths = _paths(spark, "transaction_details")
     run_transaction_details(spark, Sources(spark, source_dir), paths, start, end, run_ts)
-    return KeyedTarget(spark, paths.target).read()
+    return transaction_target(spark, paths.target).read()
 
 
 def transaction_details_first_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """First run with no target: the target is created from the batch itself."""
     paths = _paths(spark, "transaction_details_first_run")
     run_transaction_details(spark, Sources(spark, source_dir), paths, DEFAULT_START, DEFAULT_END, DEFAULT_RUN)
-    return KeyedTarget(spark, paths.target).read()
+    return transaction_target(spark, paths.target).read()
 
 
 def transaction_details_export_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,7 +242,7 @@ def transaction_details_export_file(spark: SparkSession, source_dir: str) -> Dat
 
 
 def _target_or_empty(spark: SparkSession, paths: TransactionPaths, source_dir: str) -> DataFrame:
-    target = KeyedTarget(spark, paths.target).read()
+    target = transaction_target(spark, paths.target).read()
     return target if target is not None else spark.createDataFrame([], feed_schema(spark, source_dir))
 
 
@@ -295,7 +308,7 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     rows = stage_table(nightly_batches(sources, first, nights), paths.staging)
     result = replay_upserts(rows, KEYS)
     if result.applied:
-        KeyedTarget(spark, paths.target).commit(result.target)
+        transaction_target(spark, paths.target).commit(result.target)
     for n in result.applied:
         day_rows = rows.where(F.col("night") == n).drop("night", "file_dt_tm")
         export_feed(day_rows, paths.export(first + timedelta(days=n + 1)))
@@ -310,7 +323,7 @@ def transaction_details_backfill(spark: SparkSession, source_dir: str) -> DataFr
     paths = _paths(spark, "transaction_details_backfill")
     sources = Sources(spark, source_dir)
     backfill(spark, sources, paths, "2020-10-01", "2020-12-31")
-    target = KeyedTarget(spark, paths.target).read()
+    target = transaction_target(spark, paths.target).read()
     if target is None:
         return spark.createDataFrame([], feed_schema(spark, source_dir))
     return target
@@ -331,7 +344,7 @@ def empty_batch_refusal(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     paths = _paths(spark, "transaction_details_guard")
     run_transaction_details(spark, sources, paths, "2020-02-01", "2020-03-01", "2020-03-01 06:00:00")
-    target = KeyedTarget(spark, paths.target)
+    target = transaction_target(spark, paths.target)
     before = target.current_version()
     try:
         run_transaction_details(spark, sources, paths, "2018-06-01", "2018-06-02", "2018-06-02 00:00:00")

@@ -11,11 +11,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.session import join_path
@@ -49,7 +50,9 @@ def full_refresh(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-_LOG_SCHEMA = "version long, location string, committed_at string, batch_id long"
+_LOG_SCHEMA = "version long, location string, committed_at string, batch_id long, parts string"
+# Partition column of partitioned targets: an integer derived from the key.
+PART_COLUMN = "_part"
 
 
 class KeyedTarget:
@@ -57,13 +60,22 @@ class KeyedTarget:
 
     A commit may carry the id of the stream micro-batch it applies, so a
     micro-batch replayed after a failure can be recognised and skipped.
+
+    With ``partition`` (an integer expression over the key columns, such as a
+    range of transaction ids) every snapshot is written partitioned by it and
+    the commit log maps each partition to the snapshot that holds its current
+    rows. An upsert then reads and rewrites only the partitions its batch
+    touches; the others are carried over by reference. Because the partition
+    is a function of the key, every row a batch row can match lies in a
+    touched partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = join_path(self.path, "_commits")
-        self._last: tuple[int, str, int | None] | None = None
+        self.partition = partition
+        self._last: dict | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -71,7 +83,7 @@ class KeyedTarget:
         except AnalysisException:
             return None
 
-    def _last_commit(self) -> tuple[int, str, int | None] | None:
+    def _last_commit(self) -> dict | None:
         if self._last is None:
             log = self._log()
             if log is None:
@@ -79,33 +91,78 @@ class KeyedTarget:
             # The commit log has one short record per run.
             last = log.orderBy(F.col("version").desc()).limit(1).collect()
             if last:
-                self._last = (int(last[0]["version"]), last[0]["location"], last[0]["batch_id"])
+                row = last[0]
+                parts = None if row["parts"] is None else {int(k): v for k, v in json.loads(row["parts"]).items()}
+                self._last = {"version": int(row["version"]), "location": row["location"],
+                              "batch_id": row["batch_id"], "parts": parts}
         return self._last
 
     def current_version(self) -> tuple[int, str] | None:
         last = self._last_commit()
-        return None if last is None else (last[0], last[1])
+        return None if last is None else (last["version"], last["location"])
 
     def last_batch_id(self) -> int | None:
         last = self._last_commit()
-        return None if last is None else last[2]
+        return None if last is None else last["batch_id"]
 
-    def read(self) -> DataFrame | None:
-        """The last committed snapshot, or None when the target does not exist yet."""
-        cur = self.current_version()
-        return None if cur is None else self.spark.read.parquet(cur[1])
+    def partitions_of(self, df: DataFrame) -> list[int]:
+        """The partitions the rows of ``df`` fall in (one short list per batch)."""
+        return sorted(r[0] for r in df.select(self.partition.alias(PART_COLUMN)).distinct().collect())
 
-    def commit(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Writes ``df`` as the next snapshot, records it, and returns it read back."""
-        cur = self.current_version()
-        version = 1 if cur is None else cur[0] + 1
+    def read(self, parts: list[int] | None = None) -> DataFrame | None:
+        """The last committed rows (only ``parts``, if given), or None when the target does not exist yet."""
+        last = self._last_commit()
+        if last is None:
+            return None
+        if last["parts"] is None:
+            return self.spark.read.parquet(last["location"])
+        mapping = last["parts"] if parts is None else {p: last["parts"][p] for p in parts if p in last["parts"]}
+        if not mapping:
+            latest = self.spark.read.parquet(last["location"])
+            return latest.where(F.lit(False)).drop(PART_COLUMN)
+        by_dir: dict[str, list[int]] = {}
+        for p, loc in mapping.items():
+            by_dir.setdefault(loc, []).append(p)
+        frames = [
+            self.spark.read.option("basePath", loc).parquet(*[join_path(loc, f"{PART_COLUMN}={p}") for p in sorted(ps)])
+            for loc, ps in sorted(by_dir.items())
+        ]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.drop(PART_COLUMN)
+
+    def commit(self, df: DataFrame, batch_id: int | None = None, replace_all: bool = True) -> DataFrame:
+        """Writes ``df`` as the next snapshot, records it, and returns the whole target read back.
+
+        For a partitioned target with ``replace_all=False``, ``df`` holds the
+        complete new contents of the partitions it covers and every other
+        partition keeps its current rows.
+        """
+        last = self._last_commit()
+        version = 1 if last is None else last["version"] + 1
         location = join_path(self.path, f"v{version:08d}")
-        df.write.mode("overwrite").parquet(location)
+        parts_json = None
+        if self.partition is None:
+            df.write.mode("overwrite").parquet(location)
+            parts = None
+        else:
+            df.withColumn(PART_COLUMN, self.partition).write.mode("overwrite").partitionBy(PART_COLUMN).parquet(location)
+            written = {_part_of(f) for f in self.spark.read.parquet(location).inputFiles()}
+            keep = {} if (replace_all or last is None or last["parts"] is None) else dict(last["parts"])
+            keep.update({p: location for p in written})
+            parts = keep
+            parts_json = json.dumps({str(k): v for k, v in sorted(parts.items())})
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-        record = self.spark.createDataFrame([(version, location, stamp, batch_id)], _LOG_SCHEMA)
+        record = self.spark.createDataFrame([(version, location, stamp, batch_id, parts_json)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
-        self._last = (version, location, batch_id)
-        return self.spark.read.parquet(location)
+        self._last = {"version": version, "location": location, "batch_id": batch_id, "parts": parts}
+        return self.read()
+
+
+def _part_of(file_path: str) -> int:
+    marker = f"/{PART_COLUMN}="
+    return int(file_path[file_path.rindex(marker) + len(marker):].split("/", 1)[0])
 
 
 def export_feed(

@@ -236,3 +236,19 @@ def test_category_and_status_struct(spark):
         map_category("c", {"FIRST": ("A",), "SECOND": ("B", "BB")}, "NONE").alias("g"), status_flags("s", "r").alias("f")
     ).collect()
     assert [(r.g, r.f.cancelled_flag, r.f.no_show_flag) for r in out] == [("FIRST", 1, 1), ("SECOND", 0, 1), ("NONE", 0, 0)]
+
+
+def test_partitioned_target_rewrites_only_touched_partitions(spark):
+    part = F.floor(F.col("k") / F.lit(10)).cast("long")
+    root = fresh_dir(spark, "test_parts")
+    plain = KeyedTarget(spark, join_path(root, "plain"))
+    parted = KeyedTarget(spark, join_path(root, "parted"), partition=part)
+    first = spark.createDataFrame([(i, f"a{i}", "s1") for i in range(0, 40, 3)], "k long, v string, file_dt_tm string")
+    second = spark.createDataFrame([(3, "b3", "s2"), (5, "b5", "s2"), (12, "b12", "s2")], "k long, v string, file_dt_tm string")
+    for target, name in ((plain, "plain"), (parted, "parted")):
+        publish_batch(first, target, ["k"], join_path(root, f"{name}_e1"))
+        publish_batch(second, target, ["k"], join_path(root, f"{name}_e2"))
+    assert_same_rows(rows_of_spark(parted.read()), rows_of_spark(plain.read()))
+    parts = KeyedTarget(spark, join_path(root, "parted"), partition=part)._last_commit()["parts"]
+    assert parts[0].endswith("v00000002") and parts[1].endswith("v00000002")
+    assert parts[2].endswith("v00000001") and parts[3].endswith("v00000001")
