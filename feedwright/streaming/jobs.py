@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.times import TEXT_FORMAT, utc_date
 from feedwright.operators.changes import LOOKBACK_DAYS
 from feedwright.operators.merge import upsert
-from feedwright.plans.reports import LINE_KEY, daily_site_totals
+from feedwright.plans.reports import LINE_KEY
 from feedwright.plans.transactions import FEED_MAPPING, enrich_lines
 from feedwright.session import fresh_dir, join_path
 from feedwright.sources.sinks import KeyedTarget, export_feed
@@ -101,18 +101,20 @@ def latest_versions(
     paths: StreamPaths,
     required: list[str] = (),
     max_files_per_trigger: int | None = None,
+    partition: Column | None = None,
 ) -> KeyedTarget:
     """Maintains the newest row per key of a streamed table in a keyed target.
 
     ``order`` lists the non-key columns that rank versions, most significant
     first, each greatest first with NULL last. Rows with a NULL in
-    ``required`` are ignored.
+    ``required`` are ignored. With ``partition`` (an integer expression of
+    the key) each micro-batch rewrites only the target partitions it touches.
     """
     stream = table_stream(spark, source_path, table, max_files_per_trigger)
     for c in required:
         stream = stream.where(F.col(c).isNotNull())
     top = stream.groupBy(*keys).agg(F.max(_ordering(order)).alias("_top"))
-    target = KeyedTarget(spark, paths.table(table + "_latest"))
+    target = KeyedTarget(spark, paths.table(table + "_latest"), partition=partition)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(target, batch_id):
@@ -121,11 +123,15 @@ def latest_versions(
         batch = batch.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in order]).persist()
         try:
             n = batch.count()
-            current = target.read()
-            if current is None:
+            if n == 0:
+                return
+            if target.current_version() is None:
                 target.commit(batch, batch_id)
-            elif n > 0:
-                target.commit(upsert(current, batch, keys, batch_rows=n, check=False), batch_id)
+                return
+            touched = None if partition is None else target.partitions_of(batch)
+            current = target.read(touched)
+            merged = upsert(current, batch, keys, batch_rows=n, check=False)
+            target.commit(merged, batch_id, replace_all=touched is None)
         finally:
             batch.unpersist()
 
@@ -133,6 +139,15 @@ def latest_versions(
     return target
 
 
+# Ids per target partition of the continuous newest-version tables.
+ID_RANGE = 1_000_000
+
+
+def id_range(col: str) -> Column:
+    """Partition of a row by a range of an id column (-1 for NULL)."""
+    return F.coalesce(F.floor(F.col(col) / F.lit(ID_RANGE)), F.lit(-1)).cast("long")
+
+
 TILL_ORDER = [
     "updated_at", "business_day", "customer_id", "location_id", "redemption_id", "sales_amt", "sales_qty",
     "return_amt", "return_qty", "discount_amt", "discount_qty", "discount_return_amt", "discount_return_qty",
@@ -149,8 +164,11 @@ def run_till_lines_latest(spark: SparkSession, source_path: str, paths: StreamPa
     target = latest_versions(
         spark, source_path, "till_lines", ["transaction_id", "product_id"], TILL_ORDER, paths,
         required=["transaction_id", "product_id", "updated_at"], max_files_per_trigger=max_files_per_trigger,
+        partition=id_range("transaction_id"),
     )
     out = target.read()
+    if out is None:
+        out = spark.createDataFrame([], declared_schema("till_lines"))
     return out.select(
         "transaction_id", "product_id", "business_day", "customer_id", "location_id", "net_sales_amt", "updated_at"
     )
@@ -160,10 +178,12 @@ def run_shopper_changes(spark: SparkSession, source_path: str, paths: StreamPath
     target = latest_versions(
         spark, source_path, "shoppers", ["customer_id"], SHOPPER_ORDER, paths,
         required=["customer_id"], max_files_per_trigger=max_files_per_trigger,
+        partition=id_range("customer_id"),
     )
     cols = ["customer_id", "person_id", "loyalty_nbr", "enrollment_country", "profile_complete",
             "registration_channel", "member_descriptor", "updated_at"]
-    return target.read().select(*cols)
+    out = target.read()
+    return (out if out is not None else spark.createDataFrame([], declared_schema("shoppers"))).select(*cols)
 
 
 def till_lines_latest_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,60 +223,106 @@ def _current_rows(rows: DataFrame) -> DataFrame:
     return joined.where(F.col("_newest").isNull() | (F.col("updated_at") == F.col("_newest"))).select(*rows.columns)
 
 
+_GROUPS = ["location_id", "business_day"]
+# Width, in microseconds, of the load-time ranges that partition the current rows.
+_LOAD_RANGE_MICROS = 30 * 86_400_000_000
+
+
+def _line_partition() -> Column:
+    """Partition of a current row: a 30-day range of its load time (part of the line's key)."""
+    return F.coalesce(F.floor(F.unix_micros("loaded_at") / F.lit(_LOAD_RANGE_MICROS)), F.lit(-1)).cast("long")
+
+
+def _day_partition() -> Column:
+    """Partition of a daily total: the month of its business day."""
+    return F.coalesce(F.year("business_day") * 12 + F.month("business_day"), F.lit(-1)).cast("long")
+
+
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    units = F.coalesce(F.sum("sales_qty"), F.lit(0)) - F.coalesce(F.sum("return_qty"), F.lit(0))
+    return rows.groupBy(*_GROUPS).agg(
+        (F.count(F.lit(1)) * sign).cast("long").alias("lines"),
+        (F.coalesce(F.sum("net_sales_amt"), F.lit(0)) * sign).cast("decimal(28,2)").alias("net_sales"),
+        (F.count("net_sales_amt") * sign).cast("long").alias("net_count"),
+        (units * sign).cast("long").alias("units"),
+    )
+
+
+def _add_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Totals plus signed deltas per (site, day); groups left without lines disappear."""
+    both = current.select(*_GROUPS, "lines", "net_sales", "net_count", "units").unionByName(delta)
+    summed = both.groupBy(*_GROUPS).agg(
+        F.sum("lines").cast("long").alias("lines"),
+        F.sum("net_sales").cast("decimal(28,2)").alias("net_sales"),
+        F.sum("net_count").cast("long").alias("net_count"),
+        F.sum("units").cast("long").alias("units"),
+    )
+    return summed.where(F.col("lines") > 0)
+
+
 def daily_site_sales(spark: SparkSession, source_path: str, paths: StreamPaths, max_files_per_trigger=None) -> KeyedTarget:
     """Maintains current till rows and daily totals per site from a stream of till lines.
 
     Each micro-batch replaces the current rows of the lines it touches (a
-    later version supersedes, equal newest versions all count), then
-    recomputes the totals of every (site, day) that gained or lost a row.
+    later version supersedes, equal newest versions all count) and applies
+    the difference to the totals: the superseded rows' contributions are
+    subtracted and the new current rows' added. Both tables are partitioned
+    (current rows by load-time range, a key part; totals by month), so a
+    micro-batch reads and rewrites only the partitions it touches. Totals
+    commit before current rows, each with the micro-batch id, so a replayed
+    micro-batch is applied exactly once.
     """
     stream = table_stream(spark, source_path, "till_lines", max_files_per_trigger).select(*_SALES_COLUMNS)
-    lines_t = KeyedTarget(spark, paths.table("current_till_rows"))
-    totals_t = KeyedTarget(spark, paths.table("store_daily_sales"))
+    lines_t = KeyedTarget(spark, paths.table("current_till_rows"), partition=_line_partition())
+    totals_t = KeyedTarget(spark, paths.table("store_daily_sales"), partition=_day_partition())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        cached = [batch]
         try:
-            apply(batch, batch_id)
+            apply(batch, batch_id, cached)
         finally:
-            batch.unpersist()
+            for df in cached:
+                df.unpersist()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        affected = None
-        if not _already_applied(lines_t, batch_id):
-            old = lines_t.read()
-            if old is None:
-                new_lines = _current_rows(batch)
-                affected = new_lines.select("location_id", "business_day").distinct()
-            else:
-                keys = batch.select(*LINE_KEY).distinct()
-                touched = old.join(keys, _null_safe_on(old, keys, LINE_KEY), "left_semi")
-                rest = old.join(keys, _null_safe_on(old, keys, LINE_KEY), "left_anti")
-                renewed = _current_rows(touched.unionByName(batch))
-                new_lines = rest.unionByName(renewed)
-                affected = touched.unionByName(renewed).select("location_id", "business_day").distinct()
-            lines_t.commit(new_lines, batch_id)
-        if _already_applied(totals_t, batch_id):
-            return
-        lines = lines_t.read()
-        old_totals = totals_t.read()
-        if old_totals is None or affected is None:
-            totals_t.commit(daily_site_totals(lines), batch_id)
+    def apply(batch: DataFrame, batch_id: int, cached: list) -> None:
+        if _already_applied(lines_t, batch_id) or batch.isEmpty():
             return
-        groups = ["location_id", "business_day"]
-        recomputed = daily_site_totals(lines.join(affected, _null_safe_on(lines, affected, groups), "left_semi"))
-        kept = old_totals.join(affected, _null_safe_on(old_totals, affected, groups), "left_anti")
-        totals_t.commit(kept.unionByName(recomputed), batch_id)
+        first = lines_t.current_version() is None
+        touched_parts = None if first else lines_t.partitions_of(batch)
+        old_part = batch.where(F.lit(False)) if first else lines_t.read(touched_parts).select(*_SALES_COLUMNS)
+        keys = batch.select(*LINE_KEY).distinct()
+        superseded = old_part.join(keys, _null_safe_on(old_part, keys, LINE_KEY), "left_semi").persist()
+        rest = old_part.join(keys, _null_safe_on(old_part, keys, LINE_KEY), "left_anti")
+        renewed = _current_rows(superseded.unionByName(batch)).persist()
+        cached += [superseded, renewed]
+        if not _already_applied(totals_t, batch_id):
+            delta = _contributions(renewed, 1).unionByName(_contributions(superseded, -1))
+            if totals_t.current_version() is None:
+                totals_t.commit(_add_totals(delta.where(F.lit(False)), delta), batch_id)
+            else:
+                day_parts = totals_t.partitions_of(delta)
+                totals_t.commit(_add_totals(totals_t.read(day_parts), delta), batch_id, replace_all=False)
+        lines_t.commit(rest.unionByName(renewed), batch_id, replace_all=first)
 
     _run_until_drained(stream, sink, paths.checkpoint)
     return totals_t
 
 
+def daily_totals_view(totals: DataFrame) -> DataFrame:
+    """The maintained totals in report form: net sales NULL when no line had one."""
+    net = F.when(F.col("net_count") > 0, F.col("net_sales")).cast("decimal(28,2)")
+    return totals.select("location_id", "business_day", "lines", net.alias("net_sales"), "units")
+
+
 def store_daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales per site maintained from till lines consumed as a stream; late lines still count."""
     paths = StreamPaths(fresh_dir(spark, "store_daily_sales_stream"))
-    totals = daily_site_sales(spark, Sources(spark, source_dir).path("till_lines"), paths)
-    return totals.read().select("location_id", "business_day", "lines", "net_sales", "units")
+    totals = daily_site_sales(spark, Sources(spark, source_dir).path("till_lines"), paths).read()
+    if totals is None:
+        empty = "location_id bigint, business_day date, lines bigint, net_sales decimal(28,2), net_count bigint, units bigint"
+        totals = spark.createDataFrame([], empty)
+    return daily_totals_view(totals)
 
 
 # ------------------------------------------------------------- continuous transaction feed

@@ -61,7 +61,7 @@ def test_daily_sales_stream_equals_batch(spark, parts):
     till = Sources(spark, data_dir("odd")).till_lines
     folder = split_copy(spark, till, parts, seed=11)
     paths = jobs.StreamPaths(fresh_dir(spark, "test_sales_stream"))
-    totals = jobs.daily_site_sales(spark, folder, paths, max_files_per_trigger=1).read()
+    totals = jobs.daily_totals_view(jobs.daily_site_sales(spark, folder, paths, max_files_per_trigger=1).read())
     cols = ["location_id", "business_day", "net_sales_amt", "sales_qty", "return_qty"]
     expected = daily_site_totals(current_till_rows(till, cols))
     assert_same_rows(rows_of_spark(totals.select(*expected.columns)), rows_of_spark(expected))
@@ -75,7 +75,7 @@ def test_daily_sales_stream_resumes_without_double_counting(spark):
     paths = jobs.StreamPaths(fresh_dir(spark, "test_sales_resume"))
     jobs.daily_site_sales(spark, folder, paths, max_files_per_trigger=1)
     second.repartition(2).write.mode("append").parquet(folder)
-    totals = jobs.daily_site_sales(spark, folder, paths, max_files_per_trigger=1).read()
+    totals = jobs.daily_totals_view(jobs.daily_site_sales(spark, folder, paths, max_files_per_trigger=1).read())
     cols = ["location_id", "business_day", "net_sales_amt", "sales_qty", "return_qty"]
     expected = daily_site_totals(current_till_rows(till, cols))
     assert_same_rows(rows_of_spark(totals.select(*expected.columns)), rows_of_spark(expected))
