@@ -60,8 +60,8 @@ def publish_batch(
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = require_nonempty(batch, label)
-        touched = None if target.partition is None or target.current_version() is None else target.partitions_of(batch)
-        current = target.read(touched)
+        touched = None if target.partition is None else target.partitions_of(batch)
+        current = None if target.current_version() is None else target.read(touched)
         if current is None:
             merged = batch
         else:
@@ -71,7 +71,7 @@ def publish_batch(
                 conflict.batch_rows = n
                 raise
             merged = upsert(current, batch, keys, batch_rows=n, check=False)
-        target.commit(merged, replace_all=touched is None)
+        target.commit(merged, replace_all=current is None, parts=touched)
         version = target.current_version()[0]
         if export and export_path is not None:
             export_feed(

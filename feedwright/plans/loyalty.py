@@ -277,6 +277,7 @@ def upsert_with_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     single = versions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select("customer_id")
     batch = versions.join(single, "customer_id", "left_semi")
     store = KeyedTarget(spark, join_path(fresh_dir(spark, "customer_channels"), "target"))
-    current = store.commit(target)
+    store.commit(target)
     rows = batch.count()
-    return store.commit(upsert(current, batch, ["customer_id"], batch_rows=rows))
+    store.commit(upsert(store.read(), batch, ["customer_id"], batch_rows=rows))
+    return store.read()

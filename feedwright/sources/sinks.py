@@ -132,12 +132,16 @@ class KeyedTarget:
             out = out.unionByName(f)
         return out.drop(PART_COLUMN)
 
-    def commit(self, df: DataFrame, batch_id: int | None = None, replace_all: bool = True) -> DataFrame:
-        """Writes ``df`` as the next snapshot, records it, and returns the whole target read back.
+    def commit(
+        self, df: DataFrame, batch_id: int | None = None, replace_all: bool = True, parts: list[int] | None = None
+    ) -> None:
+        """Writes ``df`` as the next snapshot and records it.
 
         For a partitioned target with ``replace_all=False``, ``df`` holds the
         complete new contents of the partitions it covers and every other
-        partition keeps its current rows.
+        partition keeps its current rows. ``parts`` names the partitions
+        ``df`` covers when the caller knows them; otherwise they are read
+        from the written file names.
         """
         last = self._last_commit()
         version = 1 if last is None else last["version"] + 1
@@ -148,7 +152,10 @@ class KeyedTarget:
             parts = None
         else:
             df.withColumn(PART_COLUMN, self.partition).write.mode("overwrite").partitionBy(PART_COLUMN).parquet(location)
-            written = {_part_of(f) for f in self.spark.read.parquet(location).inputFiles()}
+            if parts is not None:
+                written = set(parts)
+            else:
+                written = {_part_of(f) for f in self.spark.read.parquet(location).inputFiles()}
             keep = {} if (replace_all or last is None or last["parts"] is None) else dict(last["parts"])
             keep.update({p: location for p in written})
             parts = keep
@@ -157,7 +164,6 @@ class KeyedTarget:
         record = self.spark.createDataFrame([(version, location, stamp, batch_id, parts_json)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
         self._last = {"version": version, "location": location, "batch_id": batch_id, "parts": parts}
-        return self.read()
 
 
 def _part_of(file_path: str) -> int:

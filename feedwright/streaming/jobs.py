@@ -131,7 +131,7 @@ def latest_versions(
             touched = None if partition is None else target.partitions_of(batch)
             current = target.read(touched)
             merged = upsert(current, batch, keys, batch_rows=n, check=False)
-            target.commit(merged, batch_id, replace_all=touched is None)
+            target.commit(merged, batch_id, replace_all=touched is None, parts=touched)
         finally:
             batch.unpersist()
 
@@ -249,7 +249,11 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _add_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Totals plus signed deltas per (site, day); groups left without lines disappear."""
+    """Totals plus signed deltas per (site, day).
+
+    A group left without lines stays, with zero lines, so that every touched
+    partition is rewritten; the report form leaves such groups out.
+    """
     both = current.select(*_GROUPS, "lines", "net_sales", "net_count", "units").unionByName(delta)
     summed = both.groupBy(*_GROUPS).agg(
         F.sum("lines").cast("long").alias("lines"),
@@ -257,7 +261,7 @@ def _add_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
         F.sum("net_count").cast("long").alias("net_count"),
         F.sum("units").cast("long").alias("units"),
     )
-    return summed.where(F.col("lines") > 0)
+    return summed
 
 
 def daily_site_sales(spark: SparkSession, source_path: str, paths: StreamPaths, max_files_per_trigger=None) -> KeyedTarget:
@@ -302,8 +306,9 @@ def daily_site_sales(spark: SparkSession, source_path: str, paths: StreamPaths,
                 totals_t.commit(_add_totals(delta.where(F.lit(False)), delta), batch_id)
             else:
                 day_parts = totals_t.partitions_of(delta)
-                totals_t.commit(_add_totals(totals_t.read(day_parts), delta), batch_id, replace_all=False)
-        lines_t.commit(rest.unionByName(renewed), batch_id, replace_all=first)
+                merged = _add_totals(totals_t.read(day_parts), delta)
+                totals_t.commit(merged, batch_id, replace_all=False, parts=day_parts)
+        lines_t.commit(rest.unionByName(renewed), batch_id, replace_all=first, parts=touched_parts)
 
     _run_until_drained(stream, sink, paths.checkpoint)
     return totals_t
@@ -312,7 +317,8 @@ def daily_site_sales(spark: SparkSession, source_path: str, paths: StreamPaths,
 def daily_totals_view(totals: DataFrame) -> DataFrame:
     """The maintained totals in report form: net sales NULL when no line had one."""
     net = F.when(F.col("net_count") > 0, F.col("net_sales")).cast("decimal(28,2)")
-    return totals.select("location_id", "business_day", "lines", net.alias("net_sales"), "units")
+    kept = totals.where(F.col("lines") > 0)
+    return kept.select("location_id", "business_day", "lines", net.alias("net_sales"), "units")
 
 
 def store_daily_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
