@@ -29,7 +29,7 @@ from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
 from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits, utc_instant
-from feedwright.sources.sinks import KeyedTarget, export_feed, export_file_report, stage_table
+from feedwright.sources.sinks import KeyedTarget, export_file_report, export_many, stage_table
 from feedwright.sources.tables import Sources
 
 KEYS = ["EID"]
@@ -234,9 +234,11 @@ def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fi
     result = replay_upserts(rows, KEYS)
     if result.applied:
         KeyedTarget(spark, paths.target).commit(result.target)
-    for n in result.applied:
-        night_rows = rows.where(F.col("night") == n).drop("night", "file_dt_tm")
-        export_feed(night_rows, paths.export(stamps[n]), single_file=False, max_records=MAX_RECORDS_PER_FILE)
+    export_many(
+        [(rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(stamps[n])) for n in result.applied],
+        single_file=False,
+        max_records=MAX_RECORDS_PER_FILE,
+    )
     return result
 
 

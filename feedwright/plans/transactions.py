@@ -26,7 +26,7 @@ from feedwright.operators.publish import EmptyBatchError, PublishResult, publish
 from feedwright.operators.relational import join_broadcast_dims
 from feedwright.operators.replay import replay_upserts
 from feedwright.session import fresh_dir, join_path, stamp_digits
-from feedwright.sources.sinks import KeyedTarget, export_feed, read_export, stage_table
+from feedwright.sources.sinks import KeyedTarget, export_many, read_export, stage_table
 from feedwright.sources.tables import Sources
 
 # Upsert key of the transaction details target.
@@ -309,9 +309,12 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     result = replay_upserts(rows, KEYS)
     if result.applied:
         transaction_target(spark, paths.target).commit(result.target)
-    for n in result.applied:
-        day_rows = rows.where(F.col("night") == n).drop("night", "file_dt_tm")
-        export_feed(day_rows, paths.export(first + timedelta(days=n + 1)))
+    export_many(
+        [
+            (rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(first + timedelta(days=n + 1)))
+            for n in result.applied
+        ]
+    )
     if result.first_failed is not None:
         failed = (first + timedelta(days=result.first_failed)).strftime("%Y-%m-%d")
         logging.getLogger(__name__).warning("backfill stopped: the window of %s would match a target row twice", failed)

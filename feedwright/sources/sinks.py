@@ -197,6 +197,24 @@ def export_feed(
     writer.csv(path)
 
 
+def export_many(exports: list[tuple[DataFrame, str]], parallel: int = 8, **options) -> None:
+    """Writes several independent exports, submitting up to ``parallel`` Spark jobs at a time.
+
+    Each export is a small job (often one writer task); submitting them
+    together lets the scheduler run them side by side instead of paying each
+    job's start-up in turn. The first failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not exports:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(exports)))) as pool:
+        futures = [pool.submit(export_feed, df, path, **options) for df, path in exports]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def export_feed_capped(df: DataFrame, path: str, max_records: int, rows: int | None = None) -> None:
     """Replaces ``path`` with files of at most ``max_records`` rows, each with its own header."""
     export_feed(df, path, single_file=False, max_records=max_records, rows=rows)
