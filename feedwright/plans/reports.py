@@ -5,7 +5,9 @@ same transaction_id, product_id and loaded_at (NULLs equal) and a later
 updated_at (NULL counts as oldest); every other row is current, repeated
 rows included. The newest time per line is found with a partial aggregate
 and joined back, so a line with very many versions is reduced before the
-shuffle and the join can be split by adaptive skew handling.
+shuffle and the join can be split by adaptive skew handling. Grouping and
+join use the same normalised key columns, so the grouped side is shuffled
+once and the join reuses its partitioning.
 """
 
 from __future__ import annotations
@@ -30,18 +32,33 @@ LINE_KEY = ["transaction_id", "product_id", "loaded_at"]
 HOUSE_ACCOUNT = "House Account"
 
 
+def null_safe_key(columns: list[str], types: dict) -> tuple[list, list[str]]:
+    """Plain columns equal exactly when the given columns are equal or both NULL.
+
+    Each column becomes (value or a zero of its type, is-NULL flag). Grouping
+    and joining on these instead of a null-safe comparison lets the join reuse
+    the grouping's partitioning, so the grouped side is not shuffled twice.
+    """
+    from pyspark.sql import types as T
+
+    out, names = [], []
+    for i, c in enumerate(columns):
+        dt = types[c]
+        zero = F.timestamp_micros(F.lit(0)) if isinstance(dt, T.TimestampType) else F.lit(0).cast(dt)
+        out += [F.coalesce(F.col(c), zero).alias(f"_key{i}"), F.col(c).isNull().alias(f"_null{i}")]
+        names += [f"_key{i}", f"_null{i}"]
+    return out, names
+
+
 def current_till_rows(till_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Till rows not superseded by a later version of the same line (see the module docstring)."""
     cols = columns or till_lines.columns
     need = list(dict.fromkeys(cols + LINE_KEY + ["updated_at"]))
-    lines = till_lines.select(*need)
-    newest = lines.groupBy(*LINE_KEY).agg(F.max("updated_at").alias("_newest"))
-    newest = newest.select(*[F.col(k).alias(f"_k_{k}") for k in LINE_KEY], "_newest")
-    cond = None
-    for k in LINE_KEY:
-        c = lines[k].eqNullSafe(newest[f"_k_{k}"])
-        cond = c if cond is None else cond & c
-    joined = lines.join(newest, cond, "inner")
+    types = {f.name: f.dataType for f in till_lines.schema.fields}
+    key, key_names = null_safe_key(LINE_KEY, types)
+    keyed = till_lines.select(*need, *key)
+    newest = keyed.groupBy(*key_names).agg(F.max("updated_at").alias("_newest"))
+    joined = keyed.join(newest, key_names, "inner")
     keep = F.col("_newest").isNull() | (F.col("updated_at") == F.col("_newest"))
     return joined.where(keep).select(*cols)
 
