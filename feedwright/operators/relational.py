@@ -81,6 +81,11 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> Da
     return F.broadcast(small) if fits_broadcast(small, small.count(), limit) else small
 
 
+def broadcast_if_fits(df: DataFrame, rows: int, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Marks ``df`` for broadcast when ``rows`` (a proven upper bound on its rows) fit ``limit``."""
+    return F.broadcast(df) if fits_broadcast(df, rows, limit) else df
+
+
 def join_broadcast_dims(fact: DataFrame, dims: Iterable[tuple[DataFrame, list[str]]], limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Inner star join of a fact table with small masters, each broadcast behind a size check."""
     for dim, on in dims:

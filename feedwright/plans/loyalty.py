@@ -24,7 +24,7 @@ from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
 from feedwright.operators.replay import replay_upserts
 from feedwright.operators.dedupe import latest_per_key
-from feedwright.operators.relational import join_optional
+from feedwright.operators.relational import broadcast_if_fits, join_optional
 from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
@@ -72,10 +72,13 @@ def latest_tiers(accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame
     ``only_accounts`` (one column, account_id) restricts the work to those accounts.
     """
     acc = accounts.where(F.col("id_type") == F.lit(LOYALTY_ID_TYPE))
+    rankings = tiers.select("member_id", "ranking_set", "tier_level", "level_joined_at", "expires_at")
     if only_accounts is not None:
         acc = acc.join(only_accounts, "account_id", "left_semi")
+        # Reduce the rankings to the members of those accounts, broadcast behind a count.
+        members = acc.select("member_id").distinct()
+        rankings = rankings.join(broadcast_if_fits(members, members.count()), "member_id", "left_semi")
     acc = acc.select("account_id", "member_id", "enrolled_at", "enrollment_location", "updated_at")
-    rankings = tiers.select("member_id", "ranking_set", "tier_level", "level_joined_at", "expires_at")
     ranked = join_optional(acc, [(rankings, ["member_id"])])
     return latest_per_key(ranked, ["account_id"], "updated_at", TIER_TIE_BREAK).select(*TIER_COLUMNS)
 
@@ -93,11 +96,16 @@ def loyalty_rows(sources: Sources, stamps: list) -> DataFrame:
     """
     changed = sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
     customers = eligible_customers(changed)
-    accounts = customers.select(F.col("loyalty_nbr").alias("account_id")).distinct()
+    # The batch's customer versions bound both key lists; once counted, the
+    # lists are broadcast into the account and link scans, which then need no shuffle.
+    bound = customers.count()
+    accounts = broadcast_if_fits(customers.select(F.col("loyalty_nbr").alias("account_id")).distinct(), bound)
     tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts)
-    batch_customers = customers.select("customer_id").distinct()
+    batch_customers = broadcast_if_fits(customers.select("customer_id").distinct(), bound)
     links = sources.pet_owners.join(batch_customers, "customer_id", "left_semi")
-    pets = active_counts(links, sources.pets)
+    pet_ids = links.select("pet_id").distinct()
+    batch_pets = sources.pets.join(broadcast_if_fits(pet_ids, pet_ids.count()), "pet_id", "left_semi")
+    pets = active_counts(links, batch_pets)
     joined = (
         customers.join(tiers, customers["loyalty_nbr"] == tiers["account_id"], "inner")
         .join(pets, "customer_id", "left")

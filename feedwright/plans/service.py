@@ -30,7 +30,7 @@ from feedwright.functions.text import blank_if_null, full_name, prefixed
 from feedwright.functions.times import local_time_text, run_stamp
 from feedwright.operators.changes import changed_between
 from feedwright.operators.dedupe import unique_latest_per_key
-from feedwright.operators.relational import join_required, semi_join
+from feedwright.operators.relational import broadcast_if_fits, join_broadcast_dims, join_required, semi_join
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, join_path, stamp_digits
@@ -69,11 +69,18 @@ def current_lines(order_lines: DataFrame) -> DataFrame:
 def changed_bookings(sources: Sources, start, end) -> DataFrame:
     """Appointments updated in the window with work order, service order, current lines and products."""
     appts = changed_between(sources.appointments, "updated_at", start, end).withColumnRenamed("updated_at", "appt_updated_at")
+    # Work order and order ids are unique, so the window's appointment count
+    # bounds every step up to the orders; once counted, each step is
+    # broadcast into the scan of the next table instead of shuffling it.
+    bound = appts.count()
     with_pet = sources.work_orders.where(F.col("pet_id").isNotNull())
-    orders = join_required(appts, [(with_pet, ["work_order_id"]), (sources.service_orders, ["order_id"])])
-    lines = semi_join(sources.order_lines, orders.select("work_order_id").distinct(), "work_order_id")
+    with_wo = join_required(with_pet, [(broadcast_if_fits(appts, bound), ["work_order_id"])])
+    orders = join_required(sources.service_orders, [(broadcast_if_fits(with_wo, bound), ["order_id"])])
+    wanted = broadcast_if_fits(orders.select("work_order_id").distinct(), bound)
+    lines = semi_join(sources.order_lines, wanted, "work_order_id")
     kept = current_lines(lines).withColumnRenamed("created_at", "line_created_at")
-    return join_required(orders, [(kept, ["work_order_id"]), (sources.products, ["product_id"])])
+    dims = [(sources.products, ["product_id"])]
+    return join_broadcast_dims(join_required(kept, [(broadcast_if_fits(orders, bound), ["work_order_id"])]), dims)
 
 
 def service_feed_rows(sources: Sources, start, end) -> DataFrame:
