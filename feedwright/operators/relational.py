@@ -81,6 +81,16 @@ def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> Da
     return F.broadcast(small) if fits_broadcast(small, small.count(), limit) else small
 
 
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames in one Spark job (shared inputs are scanned once)."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("frame"), "n") for name, df in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    # One short row per frame.
+    return {r["frame"]: r["n"] for r in union.collect()}
+
+
 def broadcast_if_fits(df: DataFrame, rows: int, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Marks ``df`` for broadcast when ``rows`` (a proven upper bound on its rows) fit ``limit``."""
     return F.broadcast(df) if fits_broadcast(df, rows, limit) else df

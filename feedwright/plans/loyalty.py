@@ -24,7 +24,7 @@ from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
 from feedwright.operators.replay import replay_upserts
 from feedwright.operators.dedupe import latest_per_key
-from feedwright.operators.relational import broadcast_if_fits, join_optional
+from feedwright.operators.relational import broadcast_if_fits, join_optional, row_counts
 from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
@@ -66,10 +66,13 @@ def eligible_customers(shoppers: DataFrame) -> DataFrame:
     return valid.select(*CUSTOMER_COLUMNS).distinct()
 
 
-def latest_tiers(accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame | None = None) -> DataFrame:
+def latest_tiers(
+    accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame | None = None, member_rows: int | None = None
+) -> DataFrame:
     """Per loyalty account: the newest member version with one of its rankings.
 
-    ``only_accounts`` (one column, account_id) restricts the work to those accounts.
+    ``only_accounts`` (one column, account_id) restricts the work to those
+    accounts; ``member_rows``, when known, is the number of their distinct members.
     """
     acc = accounts.where(F.col("id_type") == F.lit(LOYALTY_ID_TYPE))
     rankings = tiers.select("member_id", "ranking_set", "tier_level", "level_joined_at", "expires_at")
@@ -77,7 +80,8 @@ def latest_tiers(accounts: DataFrame, tiers: DataFrame, only_accounts: DataFrame
         acc = acc.join(only_accounts, "account_id", "left_semi")
         # Reduce the rankings to the members of those accounts, broadcast behind a count.
         members = acc.select("member_id").distinct()
-        rankings = rankings.join(broadcast_if_fits(members, members.count()), "member_id", "left_semi")
+        n = member_rows if member_rows is not None else members.count()
+        rankings = rankings.join(broadcast_if_fits(members, n), "member_id", "left_semi")
     acc = acc.select("account_id", "member_id", "enrolled_at", "enrollment_location", "updated_at")
     ranked = join_optional(acc, [(rankings, ["member_id"])])
     return latest_per_key(ranked, ["account_id"], "updated_at", TIER_TIE_BREAK).select(*TIER_COLUMNS)
@@ -100,11 +104,13 @@ def loyalty_rows(sources: Sources, stamps: list) -> DataFrame:
     # lists are broadcast into the account and link scans, which then need no shuffle.
     bound = customers.count()
     accounts = broadcast_if_fits(customers.select(F.col("loyalty_nbr").alias("account_id")).distinct(), bound)
-    tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts)
     batch_customers = broadcast_if_fits(customers.select("customer_id").distinct(), bound)
     links = sources.pet_owners.join(batch_customers, "customer_id", "left_semi")
     pet_ids = links.select("pet_id").distinct()
-    batch_pets = sources.pets.join(broadcast_if_fits(pet_ids, pet_ids.count()), "pet_id", "left_semi")
+    batch_accounts = sources.loyalty_accounts.where(F.col("id_type") == F.lit(LOYALTY_ID_TYPE)).join(accounts, "account_id", "left_semi")
+    sizes = row_counts({"members": batch_accounts.select("member_id").distinct(), "pets": pet_ids})
+    tiers = latest_tiers(sources.loyalty_accounts, sources.member_tiers, only_accounts=accounts, member_rows=sizes["members"])
+    batch_pets = sources.pets.join(broadcast_if_fits(pet_ids, sizes["pets"]), "pet_id", "left_semi")
     pets = active_counts(links, batch_pets)
     joined = (
         customers.join(tiers, customers["loyalty_nbr"] == tiers["account_id"], "inner")
