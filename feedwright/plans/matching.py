@@ -4,20 +4,22 @@ The exact rule collapses registrations of one customer with the same name
 key, species text and breed text. Re-registrations with a typo in the name
 or the breed survive it. This job matches those:
 
-* candidates come from an equi-join on (customer, species text, one-deletion
-  key): every name key (and, separately, every breed text) is expanded into
-  itself and all strings obtained by deleting one character. Two strings
-  within one edit of each other (insertion, deletion, substitution) share at
-  least one such key, so every such pair is found, while the join only ever
-  pairs registrations that share a key instead of every pet of a customer
-  with every other;
+* candidates come from two equi-joins within (customer, species text):
+  one on the exact breed text plus a one-deletion key of the name key, one
+  on the exact name key plus a one-deletion key of the breed text. A value's
+  one-deletion keys are itself and every string obtained by deleting one of
+  its characters; two strings within one edit of each other (insertion,
+  deletion, substitution) share at least one. A pair is therefore only ever
+  emitted when one attribute is equal and the other nearly so: the join
+  never pairs every registration of a customer with every other, and each
+  registration expands into as many keys as its text has characters, plus one;
 * each candidate pair is then scored with the Levenshtein distance of the
   name keys and of the breed texts.
 
-A pair matches when the names are within one edit and the breeds within
-two, or the names are equal and the breeds within one edit. Values shorter
-than ``MIN_LENGTH`` characters match only when equal, and the BLANK name
-never matches.
+A pair matches when the names differ by one edit and the breeds are equal,
+or the names are equal and the breeds differ by one edit. The differing
+values must have at least ``MIN_LENGTH`` characters, and the BLANK name
+never matches. Exact duplicates are already collapsed by the duplicate key.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from feedwright.sources.tables import Sources
 
 # Shortest name or breed that may match another on a one-edit difference.
 MIN_LENGTH = 4
-NAME_EDITS = 1
-BREED_EDITS = 2
+# Edits allowed in the one attribute that differs.
+EDITS = 1
 
 
 def deletion_keys(col: str) -> F.Column:
@@ -49,31 +51,32 @@ def _representatives(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
     return survivors.join(match, "pet_id", "inner")
 
 
-def _candidates(reps: DataFrame, on: str, fixed: list[str]) -> DataFrame:
-    keyed = reps.where(F.length(on) >= MIN_LENGTH).select(
-        "customer_id", "species_text", *fixed, "pet_id", F.explode(deletion_keys(on)).alias("_dkey")
+def _candidates(reps: DataFrame, fuzzy: str, exact: str) -> DataFrame:
+    """Pairs equal in ``exact`` and sharing a one-deletion key of ``fuzzy``."""
+    keyed = reps.where(F.length(fuzzy) >= MIN_LENGTH).select(
+        "customer_id", "species_text", exact, "pet_id", F.explode(deletion_keys(fuzzy)).alias("_dkey")
     )
-    left = keyed.select(*[F.col(c).alias(c) for c in ["customer_id", "species_text", *fixed, "_dkey"]], F.col("pet_id").alias("a"))
-    right = keyed.select(*[F.col(c).alias(c) for c in ["customer_id", "species_text", *fixed, "_dkey"]], F.col("pet_id").alias("b"))
-    pairs = left.join(right, ["customer_id", "species_text", *fixed, "_dkey"], "inner").where(F.col("a") < F.col("b"))
+    on = ["customer_id", "species_text", exact, "_dkey"]
+    left = keyed.select(*on, F.col("pet_id").alias("a"))
+    right = keyed.select(*on, F.col("pet_id").alias("b"))
+    pairs = left.join(right, on, "inner").where(F.col("a") < F.col("b"))
     return pairs.select("customer_id", "a", "b").distinct()
 
 
 def match_rule() -> F.Column:
     """The matching rule over name_a/name_b, breed_a/breed_b and their distances."""
-    short_name = F.least(F.length("name_a"), F.length("name_b")) < MIN_LENGTH
-    short_breed = F.least(F.length("breed_a"), F.length("breed_b")) < MIN_LENGTH
-    name_typo = (F.col("name_distance") <= NAME_EDITS) & ~short_name
-    breed_near = (F.col("breed_distance") == 0) | ((F.col("breed_distance") <= BREED_EDITS) & ~short_breed)
-    breed_typo = (F.col("breed_distance") <= 1) & ~short_breed
-    return (name_typo & breed_near) | ((F.col("name_distance") == 0) & breed_typo)
+    long_names = F.least(F.length("name_a"), F.length("name_b")) >= MIN_LENGTH
+    long_breeds = F.least(F.length("breed_a"), F.length("breed_b")) >= MIN_LENGTH
+    name_typo = (F.col("name_distance") >= 1) & (F.col("name_distance") <= EDITS) & long_names
+    breed_typo = (F.col("breed_distance") >= 1) & (F.col("breed_distance") <= EDITS) & long_breeds
+    return (name_typo & (F.col("breed_distance") == 0)) | ((F.col("name_distance") == 0) & breed_typo)
 
 
 def near_duplicates(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
     """Pairs of surviving registrations of one customer that likely denote the same animal."""
     reps = _representatives(pet_owners, pets).where(F.col("name_key") != F.lit(BLANK_NAME))
-    by_name = _candidates(reps, "name_key", [])
-    by_breed = _candidates(reps, "breed_text", ["name_key"])
+    by_name = _candidates(reps, fuzzy="name_key", exact="breed_text")
+    by_breed = _candidates(reps, fuzzy="breed_text", exact="name_key")
     pairs = by_name.unionByName(by_breed).distinct()
     a = reps.select("customer_id", F.col("pet_id").alias("a"), F.col("name_key").alias("name_a"),
                     F.col("breed_text").alias("breed_a"), "species_text")

@@ -87,14 +87,36 @@ def test_matching_equals_all_pairs_on_made_up_pets(spark):
             (4, "Bo", "Dog", "Pug", t), (5, "Bob", "Dog", "Pug", t), (6, "Biscuit", "Cat", "Beagle", t),
             (7, "Max", "Dog", "Labrador Retriever", t), (8, "Maxx", "Dog", "Labrador  Retriver", t),
             (9, "!!!", "Dog", "Pug", t), (10, "Pepper", "Dog", None, t), (11, "Peper", "Dog", "", t),
+            (12, "Biscuit", "Dog", "Beaglr", t),
         ],
         "pet_id long, pet_name string, species string, breed string, updated_at timestamp",
     )
-    owners = spark.createDataFrame([(100, i, True, t) for i in range(1, 12)], "customer_id long, pet_id long, active boolean, updated_at timestamp")
+    owners = spark.createDataFrame([(100, i, True, t) for i in range(1, 13)], "customer_id long, pet_id long, active boolean, updated_at timestamp")
     got = {(r.customer_id, r.pet_id, r.matched_pet_id) for r in matching.near_duplicates(owners, pets).collect()}
     assert got == brute_force_matches(spark, owners, pets)
-    assert (100, 1, 2) in got and (100, 1, 3) in got and (100, 10, 11) in got
-    assert (100, 4, 5) not in got and (100, 1, 6) not in got
+    # One edit in the name with equal breeds, or one edit in the breed with equal names.
+    assert {(100, 1, 2), (100, 1, 12), (100, 10, 11)} <= got
+    # A transposed breed is two edits; short names; another species; two attributes changed.
+    assert not {(100, 1, 3), (100, 4, 5), (100, 1, 6), (100, 7, 8)} & got
+
+
+def test_matching_does_not_pair_every_same_named_pet(spark):
+    # Made-up registrations: one customer with many pets of one name and unrelated breeds.
+    t = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    breeds = [f"Breed{chr(65 + i)}{chr(65 + (i * 7) % 26)}xyz{i}" for i in range(40)]
+    pets = spark.createDataFrame(
+        [(i, "Biscuit", "Dog", b, t) for i, b in enumerate(breeds)],
+        "pet_id long, pet_name string, species string, breed string, updated_at timestamp",
+    )
+    owners = spark.createDataFrame([(1, i, True, t) for i in range(40)], "customer_id long, pet_id long, active boolean, updated_at timestamp")
+    reps = matching._representatives(owners, pets)
+    by_name = matching._candidates(reps, fuzzy="name_key", exact="breed_text")
+    assert by_name.count() == 0
+    assert matching.near_duplicates(owners, pets).count() == brute_force_count(spark, owners, pets)
+
+
+def brute_force_count(spark, owners, pets):
+    return len(brute_force_matches(spark, owners, pets))
 
 
 def test_matching_equals_all_pairs_on_odd_tables(spark):
