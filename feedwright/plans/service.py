@@ -87,7 +87,8 @@ def service_feed_rows(sources: Sources, start, end) -> DataFrame:
     """The service booking batch for ``[start, end)`` (see the module docstring)."""
     bookings = changed_bookings(sources, start, end)
     customers = sources.shoppers.where(F.col("person_id").isNotNull()).select("customer_id", "person_id")
-    joined = bookings.join(customers, "person_id", "inner")
+    # The window's bookings, once counted, are broadcast into the customer scan.
+    joined = broadcast_if_fits(bookings, bookings.count()).join(customers, "person_id", "inner")
     return joined.select(
         F.col("customer_id").alias("EID"),
         F.lit(SOURCE_CODE).alias("ServicesSourceCD"),
