@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import _col
-from feedwright.session import instant_lit
+from feedwright.session import epoch_micros, instant_lit, stamp_text
 
 # Row format of every written time.
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -54,8 +54,6 @@ def blank_sentinel_date(c, sentinel: datetime = UNKNOWN_BIRTH) -> Column:
 
 def run_stamp(run_ts) -> Column:
     """The run time as a constant 'yyyy-MM-dd HH:mm:ss' column (folded at planning)."""
-    from feedwright.session import stamp_text
-
     return F.lit(stamp_text(run_ts))
 
 
@@ -71,15 +69,11 @@ def month_start(c) -> Column:
 
 def day_index(c, first) -> Column:
     """Index i of the day window [first + i days, first + i + 1 days) holding an instant."""
-    from feedwright.session import epoch_micros
-
     return F.floor((F.unix_micros(_col(c)) - F.lit(epoch_micros(first))) / F.lit(86_400_000_000)).cast("int")
 
 
 def day_start_text(first, index) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (UTC) of ``first`` plus ``index`` days."""
-    from feedwright.session import epoch_micros
-
     micros = F.lit(epoch_micros(first)) + _col(index).cast("long") * F.lit(86_400_000_000)
     return timestamp_text(F.timestamp_micros(micros))
 

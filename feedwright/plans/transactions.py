@@ -14,18 +14,20 @@ after their row count is checked; there is no shuffle of the till lines.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions.times import day_index, day_start_text, run_stamp
+from feedwright.functions.times import day_index, day_start_text, run_stamp, utc_date
 from feedwright.operators.changes import LOOKBACK_DAYS, changed_between, lookback_start, within_lookback
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, PublishResult, publish_batch
 from feedwright.operators.relational import join_broadcast_dims
 from feedwright.operators.replay import replay_upserts
-from feedwright.session import fresh_dir, join_path, stamp_digits
+from feedwright.session import fresh_dir, join_path, stamp_digits, utc_instant
 from feedwright.sources.sinks import KeyedTarget, export_many, read_export, stage_table
 from feedwright.sources.tables import Sources
 
@@ -126,10 +128,6 @@ def nightly_batches(sources: Sources, first_day, nights: int) -> DataFrame:
     Each row carries ``night`` (its window's index) and the run stamp of its
     window's end; the lookback is taken from each window's own end.
     """
-    from datetime import timedelta
-
-    from feedwright.session import utc_instant
-
     first = utc_instant(first_day)
     lines = changed_lines(sources.till_lines, first, first + timedelta(days=nights))
     lines = lines.where(F.col("transaction_id").isNotNull()).withColumn("night", day_index("updated_at", first))
@@ -270,10 +268,6 @@ def daily_backfill(
 
     Returns the export folders written and the first failing day, if any.
     """
-    from datetime import timedelta
-
-    from feedwright.session import utc_instant
-
     day, last = utc_instant(first_day), utc_instant(last_day)
     exports, failed = [], None
     while day <= last:
@@ -298,11 +292,6 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     all windows and one target write instead of one per day. Returns the
     replay result; ``first_failed`` is the index of the first failing day.
     """
-    import logging
-    from datetime import timedelta
-
-    from feedwright.session import utc_instant
-
     first, last = utc_instant(first_day), utc_instant(last_day)
     nights = (last - first).days + 1
     rows = stage_table(nightly_batches(sources, first, nights), paths.staging)
@@ -402,8 +391,6 @@ def lookback_missed_corrections(
     spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Changed lines the feed skips because their business day is older than the lookback."""
-    from feedwright.functions.times import utc_date
-
     lines = changed_lines(Sources(spark, source_dir).till_lines, start, end)
     missed = lines.where(F.col("transaction_id").isNotNull() & (F.col("business_day") < F.lit(lookback_start(end, days))))
     return missed.select(
