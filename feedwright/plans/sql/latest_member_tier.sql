@@ -9,4 +9,5 @@ WITH r AS (
   FROM loyalty_accounts a LEFT JOIN member_tiers t ON t.member_id = a.member_id
   WHERE a.id_type = 'LoyaltyID'
 )
-SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+SELECT * EXCLUDE (rn) REPLACE (timezone('UTC', enrolled_at) AS enrolled_at, timezone('UTC', updated_at) AS updated_at,
+  timezone('UTC', level_joined_at) AS level_joined_at, timezone('UTC', expires_at) AS expires_at) FROM r WHERE rn = 1

@@ -8,7 +8,7 @@ SELECT t.transaction_id AS TransactionHeaderId, t.business_day AS TransactionDtt
        t.clearance_return_amt AS ClearenceReturnAmount, t.clearance_return_qty AS ClearenceReturnQuantity,
        t.coupon_amt AS CouponAmount, t.coupon_qty AS CouponQuantity,
        t.net_sales_amt AS NetSalesAmount, t.net_margin_amt AS NetMarginAmount, t.exchange_rate AS ExchangeRatePCT,
-       t.loaded_at AS CreateDttm, t.updated_at AS UpdateDttm, '2020-04-01 06:00:00' AS file_dt_tm
+       timezone('UTC', t.loaded_at) AS CreateDttm, timezone('UTC', t.updated_at) AS UpdateDttm, '2020-04-01 06:00:00' AS file_dt_tm
 FROM till_lines t JOIN products p ON p.product_id = t.product_id JOIN stores s ON s.location_id = t.location_id
 WHERE t.updated_at >= TIMESTAMPTZ '2020-03-01 00:00:00+00' AND t.updated_at < TIMESTAMPTZ '2020-04-01 00:00:00+00'
   AND t.transaction_id IS NOT NULL
