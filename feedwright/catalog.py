@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "pet_count_flag_disagreement": pets.pet_count_flag_disagreement,
     "stale_pet_profile_rows": pets.stale_pet_profile_rows,
     "pet_duplicate_matching": matching.pet_duplicate_matching,
+    "pet_duplicate_clusters": matching.pet_duplicate_clusters,
     "loyalty_summary_feed": loyalty.loyalty_summary_feed,
     "loyalty_summary_target_upsert": loyalty.loyalty_summary_target_upsert,
     "loyalty_capped_export": loyalty.loyalty_capped_export,

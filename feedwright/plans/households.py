@@ -44,30 +44,36 @@ def shared_things(shoppers: DataFrame, pet_owners: DataFrame) -> DataFrame:
     return pets.unionByName(persons).where(F.col("thing_id").isNotNull()).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(customer_id, label): the smallest customer id of each customer's component."""
+def connected_labels(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, node: str = "customer_id"
+) -> DataFrame:
+    """(node, label): the smallest node key of each node's component.
+
+    ``edges`` has columns (node, kind, thing_id): nodes sharing a (kind,
+    thing_id) are connected. Node keys may be of any orderable type.
+    """
     edges = edges.checkpoint(eager=True)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
+    labels = nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         thing_min = (
-            edges.join(labels, "customer_id", "inner")
+            edges.join(labels, node, "inner")
             .groupBy("kind", "thing_id")
             .agg(F.min("label").alias("thing_label"))
         )
         via_things = (
             edges.join(thing_min, ["kind", "thing_id"], "inner")
-            .groupBy("customer_id")
+            .groupBy(node)
             .agg(F.min("thing_label").alias("via"))
         )
-        stepped = labels.join(via_things, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("via", F.col("label"))).alias("label")
+        stepped = labels.join(via_things, node, "left").select(
+            node, F.least("label", F.coalesce("via", F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col("customer_id").alias("label"), F.col("label").alias("grand"))
+        parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "customer_id", F.least("label", F.coalesce("grand", F.col("label"))).alias("label")
+            node, F.least("label", F.coalesce("grand", F.col("label"))).alias("label")
         )
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "customer_id").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), node).where(
             F.col("label") != F.col("old")
         )
         labels = jumped

@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import BLANK_NAME
+from feedwright.plans.households import connected_labels
 from feedwright.plans.pets import dedup_survivors, pet_match_columns
+from feedwright.session import shared_root
 from feedwright.sources.tables import Sources
 
 # Shortest name or breed that may match another on a one-edit difference.
@@ -106,3 +108,35 @@ def pet_duplicate_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of a customer's registrations that differ by a typo in name or breed."""
     s = Sources(spark, source_dir)
     return near_duplicates(s.pet_owners, s.pets)
+
+
+def duplicate_clusters(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
+    """Registrations of one customer linked by near-duplicate pairs, transitively.
+
+    One row per (customer, pet) in at least one matched pair: the cluster's
+    smallest pet id and its number of registrations. Clusters are the
+    connected components of the pairs, found with the same label propagation
+    as households (node = (customer, pet), each pair a shared thing).
+    """
+    pairs = near_duplicates(pet_owners, pets).select("customer_id", "pet_id", "matched_pet_id")
+    pair = F.struct("customer_id", "pet_id", "matched_pet_id")
+    ends = pairs.select(F.struct("customer_id", "pet_id").alias("node"), F.lit(0).alias("kind"), pair.alias("thing_id")).unionByName(
+        pairs.select(F.struct("customer_id", F.col("matched_pet_id").alias("pet_id")).alias("node"), F.lit(0).alias("kind"), pair.alias("thing_id"))
+    )
+    nodes = ends.select("node").distinct()
+    labels = connected_labels(nodes, ends, node="node")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    out = labels.join(sizes, "label")
+    return out.select(
+        F.col("node.customer_id").alias("customer_id"),
+        F.col("node.pet_id").alias("pet_id"),
+        F.col("label.pet_id").alias("cluster_pet_id"),
+        "cluster_size",
+    )
+
+
+def pet_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of a customer's registrations that near-duplicate pairs link together."""
+    shared_root(spark)
+    s = Sources(spark, source_dir)
+    return duplicate_clusters(s.pet_owners, s.pets)

@@ -140,3 +140,13 @@ def test_no_show_model_on_held_out_months(spark):
     print(f"held-out AUC {auc:.3f}, rate {stats.rate:.3f}, mean probability {stats.mean_p:.3f}")
     assert auc > 0.45
     assert abs(stats.mean_p - stats.rate) < 0.05
+
+
+def test_duplicate_clusters_are_components_of_the_pairs(spark):
+    s = Sources(spark, data_dir("sf0.01"))
+    pairs = [(r.customer_id, r.pet_id, r.matched_pet_id) for r in matching.near_duplicates(s.pet_owners, s.pets).collect()]
+    nodes = {(c, a) for c, a, _ in pairs} | {(c, b) for c, _, b in pairs}
+    expected = union_find_households(nodes, [((c, a), (c, a, b)) for c, a, b in pairs] + [((c, b), (c, a, b)) for c, a, b in pairs])
+    got = {(r.customer_id, r.pet_id): ((r.customer_id, r.cluster_pet_id), r.cluster_size)
+           for r in matching.duplicate_clusters(s.pet_owners, s.pets).collect()}
+    assert got == expected
