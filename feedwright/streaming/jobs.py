@@ -27,7 +27,7 @@ from feedwright.functions.times import TEXT_FORMAT, utc_date
 from feedwright.operators.changes import LOOKBACK_DAYS
 from feedwright.operators.merge import upsert
 from feedwright.plans.reports import LINE_KEY
-from feedwright.plans.transactions import FEED_MAPPING, enrich_lines
+from feedwright.plans.transactions import FEED_MAPPING, enrich_lines, transaction_target
 from feedwright.session import fresh_dir, join_path
 from feedwright.sources.sinks import KeyedTarget, export_feed
 from feedwright.sources.tables import Sources, declared_schema
@@ -366,7 +366,7 @@ def continuous_transaction_details(
     they arrive. Each non-empty micro-batch is exported as one file.
     """
     stream = table_stream(spark, sources.path("till_lines"), "till_lines", max_files_per_trigger)
-    target = KeyedTarget(spark, paths.table("transaction_details"))
+    target = transaction_target(spark, paths.table("transaction_details"))
     order = [name for name, _ in FEED_MAPPING if name not in _FEED_KEYS]
     order = ["UpdateDttm"] + [c for c in order if c != "UpdateDttm"] + ["file_dt_tm"]
 
@@ -385,16 +385,19 @@ def continuous_transaction_details(
             if rows.isEmpty():
                 return
             unkeyed = rows.where(F.col("SKU").isNull() | F.col("TransactionHeaderId").isNull()).select(*columns)
-            current = target.read()
-            if current is None:
+            parts = target.partitions_of(rows)
+            if target.current_version() is None:
                 merged = newest(rows).select(*columns).unionByName(unkeyed)
+                target.commit(merged, batch_id, parts=parts)
             else:
+                # Only the id ranges this micro-batch touches are read and rewritten.
+                current = target.read(parts)
                 keys = rows.select(*_FEED_KEYS).where(F.col("SKU").isNotNull() & F.col("TransactionHeaderId").isNotNull()).distinct()
                 touched = current.join(keys, _FEED_KEYS, "left_semi")
                 rest = current.join(keys, _FEED_KEYS, "left_anti")
                 renewed = newest(touched.unionByName(rows.select(*columns))).select(*columns)
                 merged = rest.unionByName(renewed).unionByName(unkeyed)
-            target.commit(merged.select(*columns), batch_id)
+                target.commit(merged.select(*columns), batch_id, replace_all=False, parts=parts)
             export_feed(rows.drop("file_dt_tm"), join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}"))
         finally:
             rows.unpersist()
