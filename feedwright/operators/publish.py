@@ -9,6 +9,7 @@ stops between the two can simply be run again with the same window.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,6 +21,8 @@ from feedwright.sources.sinks import KeyedTarget, export_feed
 # Run stamp column: stored in targets, left out of export files.
 RUN_STAMP_COLUMN = "file_dt_tm"
 
+log = logging.getLogger(__name__)
+
 
 class EmptyBatchError(RuntimeError):
     """The batch has no rows; nothing is upserted or exported."""
@@ -29,6 +32,7 @@ def require_nonempty(df: DataFrame, label: str = "batch") -> int:
     """The row count of ``df``; raises ``EmptyBatchError`` when it is zero."""
     n = df.count()
     if n == 0:
+        log.warning("%s is empty: nothing upserted or exported", label)
         raise EmptyBatchError(f"empty {label}: zero records, nothing published")
     return n
 
@@ -81,6 +85,8 @@ def publish_batch(
                 max_records=max_records,
                 rows=n,
             )
+        log.info("%s: %d rows upserted into %s (version %d), exported to %s",
+                 label, n, target.path, version, export_path if export else "-")
         return PublishResult(n, version, export_path if export else None)
     finally:
         batch.unpersist()
