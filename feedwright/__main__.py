@@ -1,15 +1,45 @@
-"""Command line: run one job over a folder of source tables.
+"""Command line: run a job over a folder of source tables, or publish one feed run.
 
     python -m feedwright list
     python -m feedwright run <job> <source_dir> [--show N] [--out PATH]
+    python -m feedwright feed transactions <source_dir> <shared_root> --start T --end T --run-ts T
+    python -m feedwright feed service      <source_dir> <shared_root> --start T --end T
+    python -m feedwright feed loyalty      <source_dir> <shared_root> --batch-ts T
+    python -m feedwright feed pets         <source_dir> <shared_root> --batch-ts T
+
+Times are UTC, 'yyyy-MM-dd HH:mm:ss'. A feed run keeps its target under
+``<shared_root>/targets`` and writes its export under ``<shared_root>/exports``,
+so consecutive nightly runs with the same shared root upsert into one target.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 
+def _feed(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from feedwright.plans import loyalty, pets, service, transactions
+    from feedwright.sources.tables import Sources
+
+    spark = SparkSession.builder.appName(f"feedwright {args.feed} feed").getOrCreate()
+    sources = Sources(spark, args.source_dir)
+    if args.feed == "transactions":
+        paths = transactions.TransactionPaths(args.shared_root)
+        result = transactions.run_transaction_details(spark, sources, paths, args.start, args.end, args.run_ts or args.end)
+    elif args.feed == "service":
+        result = service.run_service_booking(spark, sources, service.ServicePaths(args.shared_root), args.start, args.end)
+    elif args.feed == "loyalty":
+        result = loyalty.run_loyalty_summary(spark, sources, loyalty.LoyaltyPaths(args.shared_root), args.batch_ts)
+    else:
+        result = pets.run_pet_profile(spark, sources, pets.PetPaths(args.shared_root), args.batch_ts)
+    print(f"{result.rows} rows published; target version {result.target_version}; export {result.export_path}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedwright")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -19,7 +49,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out", help="write the result as Parquet to this folder")
+    feed = sub.add_parser("feed")
+    feed.add_argument("feed", choices=["transactions", "service", "loyalty", "pets"])
+    feed.add_argument("source_dir")
+    feed.add_argument("shared_root")
+    feed.add_argument("--start")
+    feed.add_argument("--end")
+    feed.add_argument("--run-ts")
+    feed.add_argument("--batch-ts")
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+
+    if args.cmd == "feed":
+        return _feed(args)
 
     from feedwright.catalog import JOBS
 

@@ -95,6 +95,11 @@ class Sources:
             self._open[name] = self.spark.read.parquet(self.path(name))
         return self._open[name]
 
+    def register_views(self, names: list[str] | None = None) -> None:
+        """Registers the source tables as temporary views, for ``spark.sql`` over them."""
+        for name in names or list(SOURCE_SCHEMAS):
+            self.table(name).createOrReplaceTempView(name)
+
     def verified(self, *names: str) -> "Sources":
         """Checks the named tables against their declared schemas once; raises ``SchemaMismatch``."""
         todo = [n for n in names if n not in self._verified]
