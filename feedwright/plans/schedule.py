@@ -27,15 +27,6 @@ from feedwright.sources.tables import Sources
 _DAY_MICROS = 86_400_000_000
 
 
-def _micros(ts) -> int:
-    return epoch_micros(ts)
-
-
-def _night_index(col, first_micros: int) -> F.Column:
-    """Index of the day window [first + i days, first + (i+1) days) holding an instant."""
-    return F.floor((F.unix_micros(col) - F.lit(first_micros)) / F.lit(_DAY_MICROS)).cast("int")
-
-
 def nightly_transaction_rows(sources: Sources, first_day, nights: int) -> DataFrame:
     """Transaction feed rows per daily window [d, d+1), for ``nights`` windows from ``first_day``."""
     batches = nightly_batches(sources, first_day, nights)
@@ -48,7 +39,7 @@ def nightly_service_rows(sources: Sources, first_day, nights: int) -> DataFrame:
     bookings = changed_bookings(sources, first, first + timedelta(days=nights))
     customers = sources.shoppers.where(F.col("person_id").isNotNull()).select("person_id")
     rows = bookings.select("person_id", "appt_updated_at").join(customers, "person_id", "inner")
-    idx = _night_index(F.col("appt_updated_at"), _micros(first))
+    idx = day_index("appt_updated_at", first)
     return rows.groupBy(idx.alias("night")).agg(F.count(F.lit(1)).alias("service_rows"))
 
 
@@ -66,7 +57,7 @@ def nightly_pet_rows(sources: Sources, first_batch, nights: int) -> tuple[DataFr
     a customer stamped on that night).
     """
     first = utc_instant(first_batch)
-    first_us = _micros(first)
+    first_us = epoch_micros(first)
     customers = sources.shoppers.select("customer_id").distinct()
     links = sources.pet_owners.select("customer_id", "pet_id", F.col("updated_at").alias("link_updated_at"))
     pets = pet_match_columns(sources.pets).withColumnRenamed("updated_at", "pet_updated_at")
@@ -82,7 +73,7 @@ def nightly_pet_rows(sources: Sources, first_batch, nights: int) -> tuple[DataFr
     stamps = [first + timedelta(days=i) for i in range(nights)]
     stamped = (
         sources.shoppers.where(F.col("updated_at").isin(*[instant_lit(s) for s in stamps]))
-        .select("customer_id", _night_index(F.col("updated_at"), first_us).alias("night"))
+        .select("customer_id", day_index("updated_at", first).alias("night"))
         .distinct()
     )
     only_stamp = (
@@ -112,7 +103,7 @@ def feed_batch_profile(spark: SparkSession, source_dir: str, first_day="2020-06-
         .join(nightly_service_rows(s, first, nights), "night", "left")
         .join(nightly_transaction_rows(s, first, nights), "night", "left")
     )
-    batch_ts = F.timestamp_micros(F.lit(_micros(first_batch)) + F.col("night").cast("long") * F.lit(_DAY_MICROS))
+    batch_ts = F.timestamp_micros(F.lit(epoch_micros(first_batch)) + F.col("night").cast("long") * F.lit(_DAY_MICROS))
     return out.select(
         batch_ts.alias("batch_ts"),
         F.coalesce("loyalty_rows", F.lit(0)).cast("long").alias("loyalty_rows"),
