@@ -244,7 +244,7 @@ def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fi
     nights = (utc_instant(last_day) - utc_instant(first_day)).days + 1
     stamps = [first + timedelta(days=i) for i in range(nights)]
     rows = loyalty_rows(sources, stamps).withColumn("night", day_index("_batch_ts", first)).drop("_batch_ts")
-    rows = stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"))
+    rows = stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"), partition_by=["night"])
     result = replay_upserts(rows, KEYS)
     if result.applied:
         KeyedTarget(spark, paths.target).commit(result.target)

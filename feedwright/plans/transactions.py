@@ -294,7 +294,7 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     """
     first, last = utc_instant(first_day), utc_instant(last_day)
     nights = (last - first).days + 1
-    rows = stage_table(nightly_batches(sources, first, nights), paths.staging)
+    rows = stage_table(nightly_batches(sources, first, nights), paths.staging, partition_by=["night"])
     result = replay_upserts(rows, KEYS)
     if result.applied:
         transaction_target(spark, paths.target).commit(result.target)

@@ -36,14 +36,20 @@ EXPORT_OPTIONS = {
 }
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
+def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes an extract to ``path``, replacing earlier data and schema, and reads it back.
 
     The read-back plan starts at the written files, so later stages do not
-    recompute the extract and a lost executor cannot take it with it.
+    recompute the extract and a lost executor cannot take it with it. With
+    ``partition_by`` the extract is laid out in one folder per value, so a
+    later filter on those columns reads only the matching folders.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    return out.select(*df.columns) if partition_by else out
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
