@@ -44,10 +44,11 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     ``partition_by`` the extract is laid out in one folder per value, so a
     later filter on those columns reads only the matching folders.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # One writer task per value: one file per folder instead of one per task and value.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.parquet(path)
     return out.select(*df.columns) if partition_by else out
 
