@@ -74,21 +74,24 @@ def declared_schema(name: str) -> T.StructType:
 
 
 class Sources:
-    """Lazily opened source tables under one folder.
+    """Lazily opened source tables under one folder, one Parquet dataset per table.
 
-    ``Sources(spark, folder).table('till_lines')`` is a plain Parquet scan, so
+    A table's dataset is ``<folder>/<table><suffix>`` (a file or a folder of
+    files, partitioned or not). ``Sources(spark, folder).table('till_lines')``
+    is a plain Parquet scan, so
     filters and column choices of the caller reach the files (pushed filters,
     pruned read schema). Each table is opened once per ``Sources``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ".parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.suffix = suffix
         self._open: dict[str, DataFrame] = {}
         self._verified: set[str] = set()
 
     def path(self, name: str) -> str:
-        return join_path(self.folder, f"{name}.parquet")
+        return join_path(self.folder, f"{name}{self.suffix}")
 
     def table(self, name: str) -> DataFrame:
         if name not in self._open:
