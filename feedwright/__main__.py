@@ -41,6 +41,7 @@ def _feed(args) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="feedwright")
     sub = parser.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list")

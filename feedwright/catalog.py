@@ -104,5 +104,6 @@ def result_sql(name: str) -> str | None:
 
 
 def result_sql_names() -> list[str]:
+    """Names of the jobs whose result is stated in SQL."""
     folder = resources.files("feedwright.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

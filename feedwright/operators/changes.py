@@ -25,6 +25,7 @@ def changed_between(df: DataFrame, ts: str, start, end) -> DataFrame:
 
 
 def changed_between_predicate(ts: str, start, end) -> Column:
+    """The predicate ``start <= ts < end`` with typed literal bounds."""
     col = _col(ts)
     return (col >= instant_lit(start)) & (col < instant_lit(end))
 

@@ -39,6 +39,8 @@ def require_nonempty(df: DataFrame, label: str = "batch") -> int:
 
 @dataclass
 class PublishResult:
+    """Outcome of a published batch: its rows, the target version and the export folder."""
+
     rows: int
     target_version: int
     export_path: str | None

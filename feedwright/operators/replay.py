@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 
 @dataclass
 class ReplayResult:
+    """The replayed target, the non-empty batches applied and the first failing batch."""
+
     target: DataFrame
     applied: list[int]
     first_failed: int | None

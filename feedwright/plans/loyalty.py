@@ -136,6 +136,8 @@ def loyalty_rows(sources: Sources, stamps: list) -> DataFrame:
 
 
 class LoyaltyPaths:
+    """Where a loyalty summary job keeps its target and exports."""
+
     def __init__(self, root: str):
         self.root = root
         self.target = join_path(root, "targets", "loyalty_summary")
@@ -182,6 +184,7 @@ def latest_shopper_version(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_versions(shoppers: DataFrame) -> DataFrame:
+    """Newest version per customer, ties broken by the other columns, greatest first with NULL last."""
     return latest_per_key(shoppers, ["customer_id"], "updated_at", SHOPPER_TIE_BREAK).select(*shoppers.columns)
 
 

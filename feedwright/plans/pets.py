@@ -156,6 +156,8 @@ def pet_feed_rows(shoppers: DataFrame, pet_owners: DataFrame, pets: DataFrame, b
 
 
 class PetPaths:
+    """Where a pet profile job keeps its target and exports."""
+
     def __init__(self, root: str):
         self.root = root
         self.target = join_path(root, "targets", "pet_profile")

@@ -91,6 +91,7 @@ def fit_no_show_model(train: DataFrame):
 
 
 def score_upcoming(sources: Sources, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Fits the model on appointments before ``cutoff`` and scores those from ``cutoff`` on."""
     feats = appointment_features(sources)
     bound = instant_lit(cutoff)
     train = feats.where(F.col("scheduled_start") < bound)

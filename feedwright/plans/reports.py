@@ -63,6 +63,7 @@ def current_till_rows(till_lines: DataFrame, columns: list[str] | None = None) -
 
 
 def daily_site_totals(current: DataFrame) -> DataFrame:
+    """Lines, net sales (NULL when all are NULL) and net units per site and business day."""
     units = F.coalesce(F.sum("sales_qty"), F.lit(0)) - F.coalesce(F.sum("return_qty"), F.lit(0))
     return current.groupBy("location_id", "business_day").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -129,6 +129,8 @@ def service_feed_rows(sources: Sources, start, end) -> DataFrame:
 
 
 class ServicePaths:
+    """Where a service booking job keeps its target and exports."""
+
     def __init__(self, root: str):
         self.root = root
         self.target = join_path(root, "targets", "service_booking")

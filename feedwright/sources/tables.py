@@ -70,6 +70,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
 
 
 def declared_schema(name: str) -> T.StructType:
+    """The declared schema of source table ``name``."""
     return T.StructType.fromDDL(SOURCE_SCHEMAS[name])
 
 

@@ -161,6 +161,7 @@ SHOPPER_ORDER = [
 
 
 def run_till_lines_latest(spark: SparkSession, source_path: str, paths: StreamPaths, max_files_per_trigger=None) -> DataFrame:
+    """Drains the till line stream into the newest-version table and returns its rows."""
     target = latest_versions(
         spark, source_path, "till_lines", ["transaction_id", "product_id"], TILL_ORDER, paths,
         required=["transaction_id", "product_id", "updated_at"], max_files_per_trigger=max_files_per_trigger,
@@ -175,6 +176,7 @@ def run_till_lines_latest(spark: SparkSession, source_path: str, paths: StreamPa
 
 
 def run_shopper_changes(spark: SparkSession, source_path: str, paths: StreamPaths, max_files_per_trigger=None) -> DataFrame:
+    """Drains the customer stream into the current-state table and returns its rows."""
     target = latest_versions(
         spark, source_path, "shoppers", ["customer_id"], SHOPPER_ORDER, paths,
         required=["customer_id"], max_files_per_trigger=max_files_per_trigger,
