@@ -4,19 +4,10 @@ The customers and the things they share (a pet id, a person id) form a
 bipartite graph; households are its connected components, labelled by the
 smallest customer id in each.
 
-Labels are found by iterated minimum propagation with pointer jumping:
-
-1. every shared thing takes the smallest label among its customers
-   (a grouped minimum, combined partially before the shuffle, so a thing
-   shared by a very large number of customers is reduced map-side);
-2. every customer takes the smallest label among its things and its own;
-3. every customer jumps to its label's label, which halves chains.
-
-Labels only decrease and always name a customer of the same component, so
-the loop stops when no label changes, after a number of rounds that grows
-with the logarithm of the longest chain. Each round's labels are written to
-the shared checkpoint folder, which cuts the lineage and lets a lost
-executor's work be re-read instead of recomputed from the first round.
+Every shared thing links its customers to the smallest of them (a grouped
+minimum, combined before the shuffle), so a thing shared by very many
+customers gives one edge for each, and the components of those edges are the
+households.
 """
 
 from __future__ import annotations
@@ -24,16 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.operators.components import connected_components
 from feedwright.session import shared_root
 from feedwright.sources.tables import Sources
 
-# Upper bound on propagation rounds; a graph needing more is reported, not cut short.
-MAX_ROUNDS = 64
-
-
-class NoConvergence(RuntimeError):
-    """Household labels were still changing after ``MAX_ROUNDS`` rounds."""
-
 
 def shared_things(shoppers: DataFrame, pet_owners: DataFrame) -> DataFrame:
     """Edges (customer_id, kind, thing_id): kind 0 is a pet id, kind 1 a person id."""
@@ -44,49 +29,17 @@ def shared_things(shoppers: DataFrame, pet_owners: DataFrame) -> DataFrame:
     return pets.unionByName(persons).where(F.col("thing_id").isNotNull()).distinct()
 
 
-def connected_labels(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, node: str = "customer_id"
-) -> DataFrame:
-    """(node, label): the smallest node key of each node's component.
-
-    ``edges`` has columns (node, kind, thing_id): nodes sharing a (kind,
-    thing_id) are connected. Node keys may be of any orderable type.
-    """
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        thing_min = (
-            edges.join(labels, node, "inner")
-            .groupBy("kind", "thing_id")
-            .agg(F.min("label").alias("thing_label"))
-        )
-        via_things = (
-            edges.join(thing_min, ["kind", "thing_id"], "inner")
-            .groupBy(node)
-            .agg(F.min("thing_label").alias("via"))
-        )
-        stepped = labels.join(via_things, node, "left").select(
-            node, F.least("label", F.coalesce("via", F.col("label"))).alias("label")
-        )
-        parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            node, F.least("label", F.coalesce("grand", F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), node).where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            return labels
-    raise NoConvergence(f"household labels still changing after {max_rounds} rounds")
-
-
 def households(shoppers: DataFrame, pet_owners: DataFrame) -> DataFrame:
     """One row per customer: household_id (smallest member id) and household_size."""
     nodes = shoppers.select("customer_id").unionByName(pet_owners.select("customer_id")).distinct()
     nodes = nodes.where(F.col("customer_id").isNotNull())
-    labels = connected_labels(nodes, shared_things(shoppers, pet_owners))
+    things = shared_things(shoppers, pet_owners)
+    first = things.groupBy("kind", "thing_id").agg(F.min("customer_id").alias("first_id"))
+    links = things.join(first, ["kind", "thing_id"]).select("customer_id", "first_id")
+    found = connected_components(links, "customer_id", "first_id").withColumnRenamed("node", "customer_id")
+    labels = nodes.join(found, "customer_id", "left").select(
+        "customer_id", F.coalesce("label", "customer_id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("household_id"), "household_size"

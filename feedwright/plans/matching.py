@@ -9,17 +9,17 @@ or the breed survive it. This job matches those:
   on the exact name key plus a one-deletion key of the breed text. A value's
   one-deletion keys are itself and every string obtained by deleting one of
   its characters; two strings within one edit of each other (insertion,
-  deletion, substitution) share at least one. A pair is therefore only ever
+  deletion, substitution, neighbours swapped) share at least one. A pair is therefore only ever
   emitted when one attribute is equal and the other nearly so: the join
   never pairs every registration of a customer with every other, and each
   registration expands into as many keys as its text has characters, plus one;
 * each candidate pair is then scored with the Levenshtein distance of the
   name keys and of the breed texts.
 
-A pair matches when the names differ by one edit and the breeds are equal,
-or the names are equal and the breeds differ by one edit. The differing
-values must have at least ``MIN_LENGTH`` characters, and the BLANK name
-never matches. Exact duplicates are already collapsed by the duplicate key.
+A pair matches when one attribute is equal and the other differs by one
+edit, where swapping two neighbouring characters is one edit too. Values with
+no character in common never match, nor does the BLANK name. Exact
+duplicates are already collapsed by the duplicate key.
 """
 
 from __future__ import annotations
@@ -28,16 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import BLANK_NAME
-from feedwright.plans.households import connected_labels
+from feedwright.operators.components import connected_components
 from feedwright.plans.pets import dedup_survivors, pet_match_columns
 from feedwright.session import shared_root
 from feedwright.sources.tables import Sources
 
-# Shortest name or breed that may match another on a one-edit difference.
-MIN_LENGTH = 4
-# Edits allowed in the one attribute that differs.
-EDITS = 1
-
 
 def deletion_keys(col: str) -> F.Column:
     """The value and every string obtained by deleting one of its characters."""
@@ -55,7 +50,7 @@ def _representatives(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
 
 def _candidates(reps: DataFrame, fuzzy: str, exact: str) -> DataFrame:
     """Pairs equal in ``exact`` and sharing a one-deletion key of ``fuzzy``."""
-    keyed = reps.where(F.length(fuzzy) >= MIN_LENGTH).select(
+    keyed = reps.select(
         "customer_id", "species_text", exact, "pet_id", F.explode(deletion_keys(fuzzy)).alias("_dkey")
     )
     on = ["customer_id", "species_text", exact, "_dkey"]
@@ -65,12 +60,23 @@ def _candidates(reps: DataFrame, fuzzy: str, exact: str) -> DataFrame:
     return pairs.select("customer_id", "a", "b").distinct()
 
 
+def one_edit(a: str, b: str, distance: str) -> F.Column:
+    """Whether two texts are one edit or one swap of neighbouring characters apart, and share a character."""
+    x, y = F.col(a), F.col(b)
+
+    def swapped(i: F.Column) -> F.Column:
+        return F.concat(F.substring(x, 1, i - 1), F.substring(x, i + 1, 1), F.substring(x, i, 1), F.substring(x, i + 2, 1 << 30))
+
+    swap = F.exists(F.sequence(F.lit(1), F.length(x) - 1), lambda i: swapped(i) == y)
+    return F.when(F.col(distance) == 1, F.greatest(F.length(x), F.length(y)) > 1).otherwise(
+        (F.col(distance) == 2) & (F.length(x) == F.length(y)) & (F.length(x) > 1) & swap
+    )
+
+
 def match_rule() -> F.Column:
     """The matching rule over name_a/name_b, breed_a/breed_b and their distances."""
-    long_names = F.least(F.length("name_a"), F.length("name_b")) >= MIN_LENGTH
-    long_breeds = F.least(F.length("breed_a"), F.length("breed_b")) >= MIN_LENGTH
-    name_typo = (F.col("name_distance") >= 1) & (F.col("name_distance") <= EDITS) & long_names
-    breed_typo = (F.col("breed_distance") >= 1) & (F.col("breed_distance") <= EDITS) & long_breeds
+    name_typo = one_edit("name_a", "name_b", "name_distance")
+    breed_typo = one_edit("breed_a", "breed_b", "breed_distance")
     return (name_typo & (F.col("breed_distance") == 0)) | ((F.col("name_distance") == 0) & breed_typo)
 
 
@@ -115,16 +121,13 @@ def duplicate_clusters(pet_owners: DataFrame, pets: DataFrame) -> DataFrame:
 
     One row per (customer, pet) in at least one matched pair: the cluster's
     smallest pet id and its number of registrations. Clusters are the
-    connected components of the pairs, found with the same label propagation
-    as households (node = (customer, pet), each pair a shared thing).
+    connected components of the pairs.
     """
-    pairs = near_duplicates(pet_owners, pets).select("customer_id", "pet_id", "matched_pet_id")
-    pair = F.struct("customer_id", "pet_id", "matched_pet_id")
-    ends = pairs.select(F.struct("customer_id", "pet_id").alias("node"), F.lit(0).alias("kind"), pair.alias("thing_id")).unionByName(
-        pairs.select(F.struct("customer_id", F.col("matched_pet_id").alias("pet_id")).alias("node"), F.lit(0).alias("kind"), pair.alias("thing_id"))
+    pairs = near_duplicates(pet_owners, pets)
+    ends = pairs.select(
+        F.struct("customer_id", "pet_id").alias("a"), F.struct("customer_id", F.col("matched_pet_id").alias("pet_id")).alias("b")
     )
-    nodes = ends.select("node").distinct()
-    labels = connected_labels(nodes, ends, node="node")
+    labels = connected_components(ends, "a", "b")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = labels.join(sizes, "label")
     return out.select(

@@ -1,5 +1,6 @@
 """Households against a union-find; near-duplicate pets against all pairs; no-show model on held-out data."""
 
+import random
 from datetime import datetime, timezone
 
 import pytest
@@ -54,13 +55,17 @@ def test_households_match_union_find(spark, folder):
     assert got == union_find_households(customers, edges)
 
 
-def test_households_of_a_chain(spark):
-    # A long chain of customers, each sharing a pet with the next, is one household.
-    n = 300
-    links = spark.createDataFrame([(i, i) for i in range(n)] + [(i + 1, i) for i in range(n)], "customer_id long, pet_id long")
+def test_households_of_a_long_chain_with_shuffled_ids(spark):
+    # Made-up chain of customers, each sharing a pet with the next, whose ids follow no order: one household.
+    n = 10_000
+    ids = list(range(n))
+    random.Random(5).shuffle(ids)
+    links = spark.createDataFrame(
+        [(ids[i], i) for i in range(n)] + [(ids[i + 1], i) for i in range(n - 1)], "customer_id long, pet_id long"
+    )
     shoppers = spark.createDataFrame([(i, None) for i in range(n + 1)], "customer_id long, person_id long")
-    out = households(shoppers, links).collect()
-    assert {(r.household_id, r.household_size) for r in out} == {(0, n + 1)}
+    out = households(shoppers, links).groupBy("household_id", "household_size").count().collect()
+    assert sorted(tuple(r) for r in out) == [(0, n, n), (n, 1, 1)]
 
 
 def brute_force_matches(spark, owners, pets):
@@ -87,17 +92,20 @@ def test_matching_equals_all_pairs_on_made_up_pets(spark):
             (4, "Bo", "Dog", "Pug", t), (5, "Bob", "Dog", "Pug", t), (6, "Biscuit", "Cat", "Beagle", t),
             (7, "Max", "Dog", "Labrador Retriever", t), (8, "Maxx", "Dog", "Labrador  Retriver", t),
             (9, "!!!", "Dog", "Pug", t), (10, "Pepper", "Dog", None, t), (11, "Peper", "Dog", "", t),
-            (12, "Biscuit", "Dog", "Beaglr", t),
+            (12, "Biscuit", "Dog", "Beaglr", t), (13, "Max", "Dog", "Boxer", t), (14, "Maxx", "Dog", "Boxer", t),
+            (15, "A", "Dog", "Boxer", t), (16, "B", "Dog", "Boxer", t),
         ],
         "pet_id long, pet_name string, species string, breed string, updated_at timestamp",
     )
-    owners = spark.createDataFrame([(100, i, True, t) for i in range(1, 13)], "customer_id long, pet_id long, active boolean, updated_at timestamp")
+    owners = spark.createDataFrame([(100, i, True, t) for i in range(1, 17)], "customer_id long, pet_id long, active boolean, updated_at timestamp")
     got = {(r.customer_id, r.pet_id, r.matched_pet_id) for r in matching.near_duplicates(owners, pets).collect()}
     assert got == brute_force_matches(spark, owners, pets)
     # One edit in the name with equal breeds, or one edit in the breed with equal names.
     assert {(100, 1, 2), (100, 1, 12), (100, 10, 11)} <= got
-    # A transposed breed is two edits; short names; another species; two attributes changed.
-    assert not {(100, 1, 3), (100, 4, 5), (100, 1, 6), (100, 7, 8)} & got
+    # Neighbouring letters swapped, and short names.
+    assert {(100, 1, 3), (100, 4, 5), (100, 13, 14)} <= got
+    # Another species; two attributes changed; nothing in common.
+    assert not {(100, 1, 6), (100, 7, 8), (100, 15, 16)} & got
 
 
 def test_matching_does_not_pair_every_same_named_pet(spark):
