@@ -23,3 +23,8 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, label)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def text_words(column: str = "text") -> Column:
+    """The runs of characters other than ASCII white space in a text, in turn; none for null."""
+    return F.array_remove(F.split(F.coalesce(column, F.lit("")), r"[\x20\x09-\x0D]+"), "")
