@@ -30,14 +30,19 @@ from pyspark.sql import functions as F
 from feedwright.llm.tables import table, written
 from feedwright.llm.textarrays import by_slice, mixed, powers, words
 from feedwright.operators.components import connected_components
+from feedwright.operators.relational import bounded_broadcast
 
 SHINGLE = 5
 SIMILAR = 0.8
 TOKENS = 64
-#: Estimates from sketches stray by about 0.05. LOOSE is what similar sets hardly fall below. CLOSE is so near that,
-#: by the triangle inequality, all that is similar to such a member is itself above LOOSE.
-LOOSE, CLOSE = 0.6, 0.84
+#: Estimates from sketches stray by about 0.05; similar sets hardly fall below LOOSE.
+LOOSE = 0.6
+#: In large buckets members above FAR are linked to the pivot. Whatever is similar to a member above NEAR is itself
+#: above FAR, by the triangle inequality, so such members need no further search.
+FAR, NEAR = 0.42, 0.7
 SMALL_BUCKET = 32
+#: Buckets that are still large after so many splits are linked as they are, and left to the exact comparison.
+SPLITS = 6
 BLOCK = 128
 _STEPS = mixed(np.arange(101, 101 + TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -86,11 +91,12 @@ def _chosen(path: np.ndarray, tokens: np.ndarray, wanted: float) -> tuple[np.nda
     return which, mixed(new[which, token])
 
 
-def runs_for(recall: float, wanted: float = 2.0, depth: int = 3) -> int:
-    """How many runs find a pair of similar sets with probability ``recall``, if it takes ``depth`` splits."""
-    miss = 0.0
-    for _ in range(depth):
-        miss = math.exp(-wanted * (1 - miss))
+def runs_for(recall: float) -> int:
+    """How many runs find a pair of similar sets with probability ``recall`` if it takes two splits.
+
+    A pair shares two chosen tokens on average at first, and one in later splits.
+    """
+    miss = math.exp(-2 * (1 - math.exp(-1)))
     return max(1, math.ceil(math.log(1 - recall) / math.log(miss)))
 
 
@@ -162,30 +168,32 @@ def loose_links(classes: DataFrame, recall: float) -> DataFrame:
         return _links(rows, forest(len(rows), np.concatenate(a), np.concatenate(b)))
 
     members = written(classes.select("row", "sketch").mapInArrow(begin, "path long, row long"), "chosen-paths")
-    links = None
+    links, splits = None, 0
     while True:
+        splits += 1
         sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.min_by("row", F.xxhash64("row", "path")).alias("pivot")).where("n > 1")
         sized = written(members.join(sizes, "path").join(classes.select("row", "sketch"), "row"), "buckets")
         small = sized.where(F.col("n") <= SMALL_BUCKET).select("path", "row", "sketch").repartition("path").sortWithinPartitions("path", "row")
-        found = small.mapInArrow(whole_groups("path", compare), "row long, near long").distinct()
+        found = written(small.mapInArrow(whole_groups("path", compare), "row long, near long").distinct(), "small-buckets")
         links = found if links is None else links.unionByName(found)
         large = sized.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             return links
         pivots = written(large.where("row = pivot").select("path", F.col("sketch").alias("first")), "pivots")
 
-        def split(batches):
+        def split(batches, last=splits == SPLITS):
             for batch in batches:
                 rows, tokens = batch.column("row").to_numpy(), _tokens(batch.column("sketch"))
                 alike = (tokens == _tokens(batch.column("first"))).mean(axis=1)
-                near = np.where(alike >= LOOSE, batch.column("pivot").to_numpy(), -1)
-                which, path = _chosen(batch.column("path").to_numpy().view(np.uint64), tokens, 1.2)
-                further = (alike < CLOSE)[which]
-                yield pa.record_batch([pa.nulls(len(rows), pa.int64()), pa.array(rows), pa.array(near)], ["path", "row", "near"])
+                pivot = batch.column("pivot").to_numpy()
+                linked = ((alike >= FAR) | last) & (rows != pivot)
+                which, path = _chosen(batch.column("path").to_numpy().view(np.uint64), tokens, 1.0)
+                further = (alike < NEAR)[which] & (not last)
+                yield pa.record_batch([pa.nulls(int(linked.sum()), pa.int64()), pa.array(rows[linked]), pa.array(pivot[linked])], ["path", "row", "near"])
                 yield pa.record_batch([pa.array(path[further].view(np.int64)), pa.array(rows[which[further]]), pa.nulls(int(further.sum()), pa.int64())], ["path", "row", "near"])
 
         parts = written(large.drop("n").join(pivots, "path").mapInArrow(split, "path long, row long, near long"), "splits")
-        links = links.unionByName(parts.where("near >= 0 and near != row").select("row", "near").distinct())
+        links = links.unionByName(parts.where("near is not null").select("row", "near").distinct())
         members = parts.where("path is not null").select("path", "row")
 
 
@@ -217,7 +225,8 @@ def exact_links(rows: DataFrame, groups: DataFrame, similarity: float) -> DataFr
                 near[a:b] = row[a:b][forest(b - a, *np.nonzero(alike))]
         return pa.record_batch([pa.array(row), pa.array(near), pa.array(links)], ["row", "near", "links"])
 
-    texts = rows.select("row", "text").join(spread, "row").repartition("pair").sortWithinPartitions("pair", "row")
+    members = bounded_broadcast(groups.select("row"))
+    texts = rows.select("row", "text").join(members, "row", "left_semi").join(spread, "row").repartition("pair").sortWithinPartitions("pair", "row")
     return texts.mapInArrow(whole_groups("pair", compare), "row long, near long, links long")
 
 
