@@ -89,13 +89,13 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, lis
 
 
 def by_slice(
-    work: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None], column: str = "text"
+    work: Callable[[pa.RecordBatch, list[bytes]], pa.RecordBatch | None], column: str = "text", most: int = SLICE_BYTES
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for mapInArrow that calls ``work`` with the rows and the texts of every slice."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, texts in slices(batch.column(column)):
+            for start, texts in slices(batch.column(column), most):
                 out = work(batch.slice(start, len(texts)), texts)
                 if out is not None:
                     yield out

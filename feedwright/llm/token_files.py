@@ -13,6 +13,7 @@ each rank).
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 
@@ -83,7 +84,7 @@ class PieceEncoder:
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(found, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(sizes.sum()))])
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
         every = np.concatenate([self.keys, keys])
         order = np.argsort(every, kind="stable")
         self.keys, self.at, self.sizes = every[order], np.concatenate([self.at, at])[order], np.concatenate([self.sizes, sizes])[order]
@@ -122,7 +123,7 @@ def encode(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
         found = _encoder(shared.value)(texts, end)
         return pa.record_batch([batch.column("doc_id"), pa.array([len(x) for x in found], pa.int64()), pa.array([_small(x) for x in found], pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(by_slice(work), f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(by_slice(work, most=4 << 20), f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def _small(ids: np.ndarray) -> bytes:
