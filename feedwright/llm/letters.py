@@ -76,7 +76,7 @@ class LetterModel:
         guessed = np.flatnonzero(place >= np.repeat(np.broadcast_to(given, len(texts)), sizes))
         grid = np.zeros((len(guessed), self.order), np.uint64)
         for back in range(self.order):
-            grid[:, back] = np.where(place[guessed] >= back, codes[guessed - back], 0)
+            grid[:, back] = np.where(place[guessed] >= back, codes[np.maximum(guessed - back, 0)], 0)
         logs, of = np.log10(self.chances(grid)), np.repeat(np.arange(len(texts)), sizes)[guessed]
         return np.column_stack([np.bincount(of, x, len(texts)) for x in logs.T]), sizes
 

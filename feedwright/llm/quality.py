@@ -179,6 +179,9 @@ def filter_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     seen = with_statistics(documents.select("doc_id", "text").join(one_label(labels), "doc_id"))
     rules = learn_rules(seen)
     judged = with_statistics(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "text"))
+    # The partition's number, times zero, keeps Spark from moving the condition below the statistics, where each of
+    # its parts would work them out again.
+    judged = judged.withColumn("n_words", F.col("n_words") + F.spark_partition_id() * 0)
     return judged.where(~failed() & keeps(rules)).select("row.*")
 
 

@@ -11,7 +11,11 @@ A word's first two letters depend on how the word before ended, the others
 only on the word itself. So tasks score each different joint of two words and
 each different word once. The states of joints and of words are held apart.
 
-Plain counts of words serve as the yardstick. Frequent words are few by
+Above the tree's states stands the whole word: a known token's probability is the
+mean of its share of all tokens and of what the tree gives it. All words that
+training never saw are one further token, as likely as words seen once are there.
+
+Plain counts of words also serve as the yardstick. Frequent words are few by
 definition (at most one in ``1 / share``), so their counts go to every task;
 all other words are looked up by a join on their hash.
 """
@@ -59,12 +63,12 @@ class Joints:
         return np.column_stack([ends, starts]).astype(np.int64).reshape(-1, 2)
 
     def __call__(self, found: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The joint before each word and before each text's end, and the text that each is in."""
+        """The joint before each word and before each text's end, and which of them are before words."""
         of = np.concatenate([found.text, np.arange(texts)])
         order = np.argsort(of, kind="stable")
         parts = np.concatenate([self.cache(found), np.zeros((texts, 2), np.int64)])[order]
         before = np.concatenate([[0], parts[:-1, 0]])
-        return (before << 32) | parts[:, 1], of[order]
+        return (before << 32) | parts[:, 1], order < len(found.text)
 
     def read(self, joints: np.ndarray) -> list[str]:
         ends, starts = list(self.ends), list(self.starts)
@@ -157,8 +161,8 @@ class SuffixTree(LetterModel):
 class WordModel:
     """What scoring needs in every task: the states of joints and words, and the counts of frequent words by sorted hash."""
 
-    def __init__(self, joints: SuffixTree, tree: SuffixTree, keys: np.ndarray, n: np.ndarray, ends: int, total: int, kinds: int):
-        self.joints, self.tree, self.ends, self.total, self.kinds = joints, tree, ends, total, kinds
+    def __init__(self, joints: SuffixTree, tree: SuffixTree, keys: np.ndarray, n: np.ndarray, ends: int, total: int, unseen: float):
+        self.joints, self.tree, self.ends, self.total, self.unseen = joints, tree, ends, total, unseen
         order = np.argsort(keys)
         self.keys, self.n = keys[order], n[order]
 
@@ -174,7 +178,7 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     text's tokens are its words, in which A to Z count as a to z, and one end.
     ``base_score`` is the sum of log10((c + 1) / (train_tokens + kinds + 1)),
     where c is the token's count in training and kinds the number of different
-    tokens there. ``score`` is the tree's log10 probability of the text.
+    tokens there. ``score`` is the model's log10 probability of the text.
     ``share`` is the least share of all words, or letters, that makes a word or
     a context frequent. Null texts count as empty ones, which have their end
     alone; repeated rows are scored each. With nothing to learn from, all
@@ -183,32 +187,38 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     spark = documents.sparkSession
     counts = written(word_counts(training), "word-counts")
     ends = training.count()
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
     total, kinds = total + ends, kinds + (ends > 0)
     frequent = counts.where(F.col("n") >= share * total).select("hash", "n").toArrow()
+    unseen = min(max(once, 1) / max(total, 1), 0.5)
     model = WordModel(
         SuffixTree(frequent_runs(joint_runs(training, depth), share), depth),
         SuffixTree(frequent_runs(word_runs(counts, depth), share), depth),
-        frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), ends, total, kinds,
+        frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), ends, total, unseen,
     )
     shared = spark.sparkContext.broadcast(model)
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         lambda batches: _scored(batches, shared.value),
-        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, hash long",
+        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, hash long, tree float",
     )
     parts = written(parts, "text-scores")
     rare = (
-        parts.where("hash is not null").select("row", "hash")
-        .join(counts.where(F.col("n") < share * total).select("hash", "n"), "hash")
-        .groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"))
+        parts.where("hash is not null").select("row", "hash", "tree")
+        .join(counts.where(F.col("n") < share * total).select("hash", "n"), "hash", "left")
+        .groupBy("row").agg(
+            F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
+            F.sum(F.log10(F.when(F.col("n").isNull(), unseen).otherwise(
+                (F.col("n") / float(max(total, 1)) + F.pow(F.lit(10.0), "tree")) / 2 * (1 - unseen)
+            ))).alias("more_score"),
+        )
     )
-    scored = parts.where("hash is null").drop("hash").join(rare, "row", "left")
+    scored = parts.where("hash is null").drop("hash", "tree").join(rare, "row", "left")
     return scored.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 
@@ -224,16 +234,19 @@ def _scored(batches, model: WordModel):
         often, rest = at >= 0, np.flatnonzero(at < 0)
         known = np.bincount(found.text[often], minlength=len(texts)) + (model.ends > 0)
         base = np.bincount(found.text[often], np.log10(model.n[at[often]] + 1.0), len(texts)) + np.log10(model.ends + 1)
-        joint, of = joints(found, len(texts))
+        joint, inner = joints(found, len(texts))
         keys, back = np.unique(joint, return_inverse=True)
         read = joints.read(keys)
         joined = model.joints.scores(read, given=np.array([given(s) for s in read]))[0][:, 0]
-        score = np.bincount(found.text, cache(found), len(texts)) + np.bincount(of, joined[back], len(texts))
+        tree = cache(found) + joined[back][inner]
+        seen = np.log10((model.n[at[often]] / model.total + 10 ** tree[often]) / 2 * (1 - model.unseen))
+        ends = np.log10((model.ends / max(model.total, 1) + 10 ** joined[back][~inner]) / 2 * (1 - model.unseen))
+        score = np.bincount(found.text[often], seen, len(texts)) + ends
         row = batch.column("row").to_numpy(zero_copy_only=False)
         none = pa.nulls(len(rest))
-        own = [batch.column("row"), batch.column("doc_id"), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(score), pa.nulls(len(texts), pa.int64())]
-        rare = [pa.array(row[found.text[rest]]), *(none.cast(x.type) for x in own[1:6]), pa.array(found.hashes[rest].view(np.int64))]
-        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, rare, strict=True)], ["row", "doc_id", "n_tokens", "n_known", "base", "score", "hash"])
+        own = [batch.column("row"), batch.column("doc_id"), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(score), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.float32())]
+        rare = [pa.array(row[found.text[rest]]), *(none.cast(x.type) for x in own[1:6]), pa.array(found.hashes[rest].view(np.int64)), pa.array(tree[rest].astype(np.float32))]
+        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, rare, strict=True)], ["row", "doc_id", "n_tokens", "n_known", "base", "score", "hash", "tree"])
 
     return by_slice(work)(batches)
 

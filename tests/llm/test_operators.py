@@ -1,0 +1,241 @@
+"""Training-text operators against brute force, round trips and held-out accuracy, on small rows with odd ones among them."""
+
+import os
+import random
+import re
+import zlib
+from collections import Counter
+from math import log10
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from conftest import data_dir
+from feedwright.llm import contamination, html_text, language, mixing, near_copies, quality, repeated_lines, suffix_tree, token_files, toxicity
+from feedwright.llm.tables import fold, table
+
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SCHEMA = "doc_id long, text string, lang string, source string, row string, path int, label string"
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def made_up_words(seed: int, n: int) -> str:
+    r = random.Random(seed)
+    return " ".join("".join(r.choices("abcdefghij", k=r.randint(2, 7))) for _ in range(n))
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Made-up documents: null, empty, blank and very long texts, repeated rows, a null id, columns with names used inside."""
+    long = made_up_words(1, 30_000)
+    rows = [(1, None), (2, ""), (3, " \n\t "), (4, long), (5, "one two"), (5, "one two"), (None, "a b c a b c"), (6, "Çé\x1fx  — !\n\nY"), (7, made_up_words(2, 80)), (8, made_up_words(2, 80) + " end")]
+    return spark.createDataFrame([(i, t, None, "s" if i != 3 else None, "r", 1, "l") for i, t in rows], SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def none(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def documents(spark, folder="sf0.01"):
+    return table(spark, data_dir(folder), "documents")
+
+
+def test_page_layout():
+    page = """<title>no</title><h1>Big  title</h1>text <b>bold</b>word<p>One<p>Two<br>three<ul><li>a<li>b<ol><li>x<li>y</ol></ul>
+    <div style="display: none">no</div><p hidden>no</p><table><tr><th>Name<th>Size<tr><td>long name<td>1</table><pre>a
+  b</pre>&amp;<script>if (a</b>) no</script>"""
+    assert html_text.page_text(page) == (
+        "Big title\n\ntext boldword\n\nOne\n\nTwo\nthree\n\n - a\n - b\n   1. x\n   2. y\n\nName       Size\nlong name  1\n\na\n  b\n\n&"
+    )
+    assert [html_text.page_text(x) for x in (None, "", "<", "<p", "<!-- a", "</p></table><td>x")] == ["", "", "<", "<p", "", "x"]
+    assert html_text.page_text("<div>" * 20_000 + "deep") == "deep"
+
+
+def test_base_scores_equal_brute_force(spark, odd, none):
+    rows = odd.unionByName(documents(spark, "sf0.001").limit(40), allowMissingColumns=True)
+    texts = [re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "") for r in rows.select("text").collect()]
+    counts = Counter(w for t in texts for w in WORD.findall(t))
+    ends, total = len(texts), sum(counts.values()) + len(texts)
+    expected = sorted(
+        (len(w) + 1, round(sum(log10(counts[x] + 1) for x in w) + log10(ends + 1) - (len(w) + 1) * log10(total + len(counts) + 2), 6)) for w in map(WORD.findall, texts)
+    )
+    found = suffix_tree.score_texts(rows, rows, share=1e-3).collect()
+    assert sorted((r.n_tokens, round(r.base_score, 6)) for r in found) == expected
+    assert all(r.n_known == r.n_tokens and r.train_tokens == total and r.score < 0 for r in found)
+    assert suffix_tree.score_texts(none, none).count() == 0
+    assert suffix_tree.score_texts(odd, none).where("n_known = 0").count() == odd.count()
+
+
+def test_suffix_tree_beats_word_counts_on_held_out_texts(spark):
+    held = suffix_tree.document_scores(spark, data_dir("sf0.01")).where("held_out")
+    score, base = held.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
+
+
+def test_letter_probabilities_add_up():
+    import pyarrow as pa
+
+    runs = Counter(run for word in (" ab ", " abc ", " b ") for i in range(1, len(word)) for run in (word[j : i + 1] for j in range(i + 1)))
+    tree = suffix_tree.SuffixTree(pa.table({"run": list(runs), "n": list(runs.values())}), 3, least=0.0)
+    # Of the letters that can come next, one stands for all that were never seen.
+    for before in (" ", " a", " ab", "x"):
+        seen = 10 ** tree.scores([before + x for x in "abc "], given=len(before))[0][:, 0]
+        assert seen.sum() == pytest.approx(1 - 10 ** tree.scores([before + "?"], given=len(before))[0][0, 0])
+
+
+def test_packed_numbers_round_trip():
+    r = random.Random(3)
+    for n in (0, 1, 4, 5, 1000):
+        numbers = np.array([r.choice([0, 255, 256, 70_000, 1 << 24, 2**32 - 1]) for _ in range(n)], np.uint32)
+        assert (token_files.unpack(*token_files.pack(numbers), n) == numbers).all()
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark, odd, none):
+    rows = odd.unionByName(documents(spark, "sf0.001"), allowMissingColumns=True)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    expected = Counter()
+    for r in rows.collect():
+        ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids + [2]
+        expected[r.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())] += 1
+    found = token_files.checksums(rows, TOKENIZER).orderBy("start").collect()
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == expected
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1]]
+    ids = [r.doc_id for r in found]
+    assert ids[0] is None and ids[1:] == sorted(ids[1:])
+    assert token_files.checksums(none, TOKENIZER).count() == 0
+
+
+def test_pieces_of_unusual_white_space():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    texts = ["a  b", "x　\n y  z ", "  \n\n a\tb \r\n c's  don't", "é é", "", " ", "a\x85 b\xa0 \n c", "<|endoftext|> a"]
+    encoder = token_files.PieceEncoder(tokenizer)
+    assert [x.tolist() for x in encoder([t.encode() for t in texts], 2)] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
+def brute_links(texts):
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    return [sum(i != j and bool(a) and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+
+
+def test_near_copies_equal_brute_force(spark, odd, none):
+    # Made-up texts: a group of near copies larger than a small bucket, whose members differ in one or two words.
+    base = made_up_words(5, 120).split()
+    copies = [(100 + i, " ".join(base[: i % 100] + [f"w{i}"] + base[i % 100 + 1 :])) for i in range(150)]
+    rows = odd.select("doc_id", "text").unionByName(spark.createDataFrame(copies, "doc_id long, text string"))
+    numbered = near_copies.numbered(rows)
+    found = {r.row: (r.first, r.links) for r in near_copies.near_copies(numbered).collect()}
+    texts = numbered.orderBy("row").collect()
+    expected = {r.row: n for r, n in zip(texts, brute_links([r.text for r in texts]), strict=True)}
+    assert {k: n for k, (_, n) in found.items()} == {k: n for k, n in expected.items() if k in found}
+    assert len({found[r.row][0] for r in texts if (r.doc_id or 0) >= 100}) == 1
+    kept = near_copies.one_of_each(odd)
+    assert kept.columns == odd.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7]
+    assert near_copies.one_of_each(none).count() == 0
+
+
+def test_mix_meets_its_targets(spark, odd, none):
+    found = mixing.document_mix(spark, data_dir("sf0.01")).join(documents(spark).select("doc_id", "source"), "doc_id")
+    sources = found.groupBy("source").agg(F.first("source_size").alias("size"), F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    sources.sort(key=lambda r: (r.source is None, r.source))
+    weights = [(5, 2, 1)[k % 3] for k in range(len(sources))]
+    full, total = set(), sum(r.size for r in sources)
+    while True:
+        left = total - sum(3 * sources[k].size for k in full)
+        share = {k: left * w / sum(w for j, w in enumerate(weights) if j not in full) for k, w in enumerate(weights) if k not in full}
+        over = {k for k, x in share.items() if x > 3 * sources[k].size}
+        if not over:
+            break
+        full |= over
+    for k, r in enumerate(sources):
+        assert r.target == pytest.approx(share.get(k, 3 * r.size))
+        assert r.taken == pytest.approx(r.target, rel=0.03)
+    assert found.where("taken > 3 * size or taken % greatest(size, 1) != 0").count() == 0
+    mixed = mixing.mix(odd)
+    assert mixed.columns == odd.columns and mixed.where("text is null or trim(text) = ''").count() == 0
+    assert mixing.mix(none).count() == 0
+
+
+def brute_statistics(text):
+    words = WORD.findall(text or "")
+    windows = list(zip(words, words[1:], words[2:], strict=False))
+    twice = {w for w, n in Counter(windows).items() if n > 1}
+    lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+    return (
+        len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+        len({i + k for i, w in enumerate(windows) if w in twice for k in range(3)}),
+    )
+
+
+def test_statistics_equal_brute_force(spark, odd):
+    rows = odd.select("text").unionByName(documents(spark).select("text").limit(300))
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    for r in quality.with_statistics(rows).collect():
+        assert tuple(r[c] for c in columns) == brute_statistics(r.text), (r.text or "")[:80]
+
+
+def test_quality_rules_agree_with_labels(spark, odd, none):
+    found = quality.document_quality(spark, data_dir("sf0.1")).join(table(spark, data_dir("sf0.1"), "labels"), "doc_id").where("not base_failed")
+    kept = {r.quality: r.share for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.98 and kept[0] < 0.2
+    labels = spark.createDataFrame([(7, None), (7, 1), (None, 0)], "doc_id long, quality int")
+    assert sorted(r.doc_id for r in quality.filter_quality(odd, labels).collect()) == [4, 7, 8]
+    assert quality.filter_quality(none, labels).count() == 0
+
+
+def test_toxicity_of_held_out_documents(spark, odd):
+    folder = data_dir("sf0.1")
+    found = toxicity.document_toxicity(spark, folder).join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").where("held_out")
+    n = {(r.toxic, r.predicted): r["count"] for r in found.groupBy("toxic", "predicted").count().collect()}
+    right = n.get((1, 1), 0)
+    assert right / (right + n.get((1, 0), 0)) > 0.85 and right / (right + n.get((0, 1), 0)) > 0.85
+    nothing = toxicity.learn_toxicity(odd, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert {r.score for r in toxicity.score_toxicity(odd, nothing).collect()} == {0.0}
+
+
+def test_language_of_held_out_documents(spark, odd):
+    docs = documents(spark)
+    models = language.learn_languages(docs.where(fold("doc_id", 4) != 2))
+    held = language.detect_languages(docs.where(fold("doc_id", 4) == 2), models).join(docs.select("doc_id", "lang"), "doc_id")
+    assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+    unknown = language.detect_languages(odd, models).where("lang_pred = 'und'")
+    assert {(r.doc_id, r.score) for r in unknown.collect()} == {(1, 0.0), (2, 0.0), (3, 0.0)}
+    nothing = language.learn_languages(odd)
+    assert {r.lang_pred for r in language.detect_languages(odd, nothing).collect()} == {"und"}
+
+
+def test_repeated_lines_keep_the_first(spark, odd, none):
+    # Made-up lines: equal but for case, digits and marks; nearly equal; short; and a line that is alone.
+    line = made_up_words(9, 30)
+    rows = [(1, f"{line}\nyes\nalone {made_up_words(10, 9)}"), (2, f"yes\n{line.upper()}!"), (3, f"{line}\n{line} 12\nno")]
+    found = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("yes", 1), 3: (f"{line} 12\nno" if found[3][1] == 1 else "no", found[3][1])}
+    kept = repeated_lines.without_repeated_lines(odd)
+    assert kept.count() == odd.count() and kept.where("text is null").count() == 1
+    assert repeated_lines.without_repeated_lines(none).count() == 0
+
+
+def test_passages_with_edits(spark, odd, none):
+    items = [(k, made_up_words(20 + k, 40)) for k in range(4)] + [(4, None), (5, ""), (6, "too short")]
+    changed = items[1][1].split()
+    changed[7] = "zzz"
+    texts = [(10, f"{made_up_words(40, 50)} {items[0][1].upper()} {made_up_words(41, 50)}"), (11, " ".join(changed)), (12, " ".join(items[2][1].split()[10:30])), (13, made_up_words(42, 500)), (14, "too short")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.find_passages(rows, benchmark).collect()} == {(10, 0), (11, 1), (12, 2)}
+    assert sorted(r.doc_id for r in contamination.without_passages(rows, benchmark).collect()) == [13, 14]
+    assert contamination.without_passages(odd, benchmark).count() == odd.count()
+    assert contamination.find_passages(rows, benchmark.limit(0)).count() == contamination.find_passages(none, benchmark).count() == 0
+
+
+def test_exact_passages_are_all_found(spark):
+    docs, items = documents(spark), table(spark, data_dir("sf0.01"), "benchmark")
+    texts = items.collect()
+    expected = {(d.doc_id, b.item_id) for d in docs.collect() for b in texts if d.text and b.text and b.text in d.text}
+    assert expected <= {(r.doc_id, r.item_id) for r in contamination.find_passages(docs, items).collect()}
