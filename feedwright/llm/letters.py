@@ -63,6 +63,8 @@ class LetterModel:
         """The probability of each run's last letter after the others, in each class."""
         chance = np.full((len(grid), self.levels[0][1].shape[1] if self.levels else 1), 1 / self.letters)
         for size, (keys, own, contexts, left) in enumerate(self.levels, 1):
+            if not len(keys):
+                continue
             run, before = hashes(grid, size)
             at, behind = positions(keys, run), positions(contexts, before)
             chance = np.where(behind[:, None] >= 0, left[behind], 1.0) * chance + np.where(at[:, None] >= 0, own[at], 0.0)
