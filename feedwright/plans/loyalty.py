@@ -242,7 +242,12 @@ def nightly_runs(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fir
 
 
 def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int = 2):
-    """``nightly_runs`` computed in one pass: same target and capped exports, one target write."""
+    """``nightly_runs`` into a new target, computed in one pass: same target and capped exports, one target write.
+
+    A target that already exists is refused (``TargetExists``).
+    """
+    sources.verified("shoppers", "loyalty_accounts", "member_tiers", "pet_owners", "pets")
+    target = KeyedTarget(spark, paths.target).require_new()
     first = utc_instant(first_day) + timedelta(hours=hour)
     nights = (utc_instant(last_day) - utc_instant(first_day)).days + 1
     stamps = [first + timedelta(days=i) for i in range(nights)]
@@ -250,7 +255,7 @@ def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fi
     rows = stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"), partition_by=["night"])
     result = replay_upserts(rows, KEYS)
     if result.applied:
-        KeyedTarget(spark, paths.target).commit(result.target)
+        target.commit(result.target)
     export_many(
         [(rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(stamps[n])) for n in result.applied],
         single_file=False,

@@ -163,7 +163,7 @@ def service_booking_feed(spark: SparkSession, source_dir: str, start=DEFAULT_STA
 
 def service_booking_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-off load over the whole recorded span: replaces the target and exports the rows."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir).verified("shoppers", "appointments", "work_orders", "service_orders", "order_lines", "products")
     paths = ServicePaths(fresh_dir(spark, "service_booking_history"))
     rows = service_feed_rows(sources, HISTORY_START, HISTORY_END).persist(StorageLevel.MEMORY_AND_DISK)
     try:

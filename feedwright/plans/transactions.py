@@ -291,13 +291,16 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     non-empty day before the first failing day), with one staged extract of
     all windows and one target write instead of one per day. Returns the
     replay result; ``first_failed`` is the index of the first failing day.
+    A target that already exists is refused (``TargetExists``).
     """
+    sources.verified("till_lines", "products", "stores")
+    target = transaction_target(spark, paths.target).require_new()
     first, last = utc_instant(first_day), utc_instant(last_day)
     nights = (last - first).days + 1
     rows = stage_table(nightly_batches(sources, first, nights), paths.staging, partition_by=["night"])
     result = replay_upserts(rows, KEYS)
     if result.applied:
-        transaction_target(spark, paths.target).commit(result.target)
+        target.commit(result.target)
     export_many(
         [
             (rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(first + timedelta(days=n + 1)))

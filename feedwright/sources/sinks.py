@@ -63,6 +63,10 @@ _LOG_SCHEMA = "version long, location string, committed_at string, batch_id long
 PART_COLUMN = "_part"
 
 
+class TargetExists(RuntimeError):
+    """A load that builds a whole target was pointed at one that already has rows."""
+
+
 class KeyedTarget:
     """A feed's target table: numbered snapshots under one folder and a commit log.
 
@@ -109,6 +113,12 @@ class KeyedTarget:
         last = self._last_commit()
         return None if last is None else (last["version"], last["location"])
 
+    def require_new(self) -> "KeyedTarget":
+        """Refuses a target that already exists, so that a whole load never replaces published rows."""
+        if self.current_version() is not None:
+            raise TargetExists(f"{self.path} already has rows; load into a new folder, or run the missing windows one by one")
+        return self
+
     def last_batch_id(self) -> int | None:
         last = self._last_commit()
         return None if last is None else last["batch_id"]

@@ -351,10 +351,17 @@ def continuous_feed_rows(changes: DataFrame, products: DataFrame, stores: DataFr
     )
     enriched = enrich_lines(recent, products, stores)
     stamp = F.date_format(F.date_add(utc_date("updated_at"), 1).cast("timestamp"), TEXT_FORMAT)
-    return enriched.select(*[F.col(src).alias(name) for name, src in FEED_MAPPING], stamp.alias("file_dt_tm"))
+    return enriched.select(
+        *[F.col(src).alias(name) for name, src in FEED_MAPPING],
+        stamp.alias("file_dt_tm"),
+        F.coalesce("loaded_at", F.lit("1900-01-01").cast("timestamp")).alias(_LINE),
+    )
 
 
-_FEED_KEYS = ["SKU", "TransactionHeaderId"]
+# A product may be sold twice in one transaction; the time a line was loaded tells its lines apart,
+# and its corrections repeat that time. The target keeps it, results and exports leave it out.
+_LINE = "_line_loaded_at"
+_FEED_KEYS = ["SKU", "TransactionHeaderId", _LINE]
 
 
 def continuous_transaction_details(
@@ -362,11 +369,13 @@ def continuous_transaction_details(
 ) -> KeyedTarget:
     """Runs the transaction details feed on each micro-batch of till line changes.
 
-    The target keeps the newest version per (SKU, TransactionHeaderId): a
+    The target keeps the newest version of each sales line: a
     version arriving after a newer one never replaces it, whatever the
     arrival order. Rows with a NULL key part never match and are kept as
-    they arrive. Each non-empty micro-batch is exported as one file.
+    they arrive. Each non-empty micro-batch is exported as one file before the
+    target takes it, so a run that stops in between exports it again.
     """
+    sources.verified("till_lines", "products", "stores")
     stream = table_stream(spark, sources.path("till_lines"), "till_lines", max_files_per_trigger)
     target = transaction_target(spark, paths.table("transaction_details"))
     order = [name for name, _ in FEED_MAPPING if name not in _FEED_KEYS]
@@ -377,7 +386,7 @@ def continuous_transaction_details(
         top = keyed.groupBy(*_FEED_KEYS).agg(F.max(_ordering(order)).alias("_top"))
         return top.select(*[F.col(k) for k in _FEED_KEYS], *[F.col(f"_top.{c}").alias(c) for c in order])
 
-    columns = [name for name, _ in FEED_MAPPING] + ["file_dt_tm"]
+    columns = [name for name, _ in FEED_MAPPING] + ["file_dt_tm", _LINE]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(target, batch_id):
@@ -386,6 +395,7 @@ def continuous_transaction_details(
         try:
             if rows.isEmpty():
                 return
+            export_feed(rows.drop("file_dt_tm", _LINE), join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}"))
             unkeyed = rows.where(F.col("SKU").isNull() | F.col("TransactionHeaderId").isNull()).select(*columns)
             parts = target.partitions_of(rows)
             if target.current_version() is None:
@@ -400,7 +410,6 @@ def continuous_transaction_details(
                 renewed = newest(touched.unionByName(rows.select(*columns))).select(*columns)
                 merged = rest.unionByName(renewed).unionByName(unkeyed)
                 target.commit(merged.select(*columns), batch_id, replace_all=False, parts=parts)
-            export_feed(rows.drop("file_dt_tm"), join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}"))
         finally:
             rows.unpersist()
 
@@ -412,4 +421,4 @@ def transaction_details_stream(spark: SparkSession, source_dir: str) -> DataFram
     """The transaction details target maintained continuously from till line changes."""
     paths = StreamPaths(fresh_dir(spark, "transaction_details_stream"))
     target = continuous_transaction_details(spark, Sources(spark, source_dir), paths)
-    return target.read()
+    return target.read().drop(_LINE)

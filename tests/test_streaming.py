@@ -93,3 +93,27 @@ def test_continuous_transaction_feed_ignores_micro_batch_split(spark):
         target = jobs.continuous_transaction_details(spark, src, paths, max_files_per_trigger=1)
         results.append(rows_of_spark(target.read()))
     assert_same_rows(results[1], results[0])
+
+
+def test_continuous_transaction_feed_keeps_each_line_of_a_product_sold_twice(spark):
+    sources = Sources(spark, data_dir("odd"))
+    known = sources.products.where("sku is not null").select("product_id").limit(1).first()[0]
+    site = sources.stores.where("site_nbr is not null").select("location_id").limit(1).first()[0]
+    row = sources.till_lines.limit(1)
+    # Made-up sales: one product twice in one transaction, and a later correction of the first line.
+    made = [("2020-05-01 10:00:00", "2020-05-01 10:00:00", 5), ("2020-05-01 11:00:00", "2020-05-01 11:00:00", 7),
+            ("2020-05-01 10:00:00", "2020-05-03 09:00:00", 4)]
+    lines = None
+    for loaded, updated, amount in made:
+        line = row.withColumns({
+            "transaction_id": F.lit(9).cast("long"), "product_id": F.lit(known).cast("long"), "location_id": F.lit(site).cast("long"),
+            "business_day": F.lit("2020-05-01").cast("date"), "net_sales_amt": F.lit(amount).cast("decimal(18,2)"),
+            "loaded_at": F.lit(loaded).cast("timestamp"), "updated_at": F.lit(updated).cast("timestamp"),
+        })
+        lines = line if lines is None else lines.unionByName(line)
+    folder = split_copy(spark, lines, 3, seed=1)
+    source = Sources(spark, data_dir("odd"))
+    source._open["till_lines"] = sources.till_lines
+    source.path = lambda name, base=source.path: folder if name == "till_lines" else base(name)
+    target = jobs.continuous_transaction_details(spark, source, jobs.StreamPaths(fresh_dir(spark, "test_tx_lines")), max_files_per_trigger=1)
+    assert sorted(str(r["UpdateDttm"])[:10] for r in target.read().collect()) == ["2020-05-01", "2020-05-03"]
