@@ -115,7 +115,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 8, most_conditions: int =
     found = rows.groupBy("junk").agg(*(F.percentile_approx(F.expr(v), shares, 10_000).alias(k) for k, v in FEATURES.items())).collect()
     edges = {k: sorted({x for r in found for x in r[k] or ()}) for k in FEATURES}
     rules: list[Rule] = []
-    while len(rules) < most_rules:
+    while any(edges.values()) and len(rules) < most_rules:
         left = rows.where(keeps(rules))
         rule = _grow(left.where("not apart"), edges, most_conditions)
         rule = _prune(left.where("apart"), rule, precision) if rule else None

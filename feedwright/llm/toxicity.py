@@ -1,7 +1,7 @@
 """How likely each document is toxic, from two class-conditional Kneser-Ney models.
 
 One character model is learned from documents marked toxic, one from
-ordinary ones; their lower orders share the counts of both classes, so rare
+ordinary ones; their lowest order shares the counts of both classes, so rare
 expressions cost the same in either. A word's evidence is the difference of
 its two log-likelihoods. A document is judged by that difference for each
 word, over the whole text and over the passage where it is greatest, so that
@@ -56,7 +56,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 8000, order: int = 6) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 8000, order: int = 5, shared: int = 1) -> ToxicityModel:
     """A model from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``per_class`` documents of either class are learned from, a
@@ -72,11 +72,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 800
     label = counts["label"].to_numpy()
     if len(np.unique(label)) < 2:
         return ToxicityModel(None)
-    model = ToxicityModel(KneserNey(label, counts["run"].to_pylist(), counts["n"].to_numpy(), 2, order, shared=2))
-    shared = spark.sparkContext.broadcast(model)
+    model = ToxicityModel(KneserNey(label, counts["run"].to_pylist(), counts["n"].to_numpy(), 2, order, shared=shared))
+    sent = spark.sparkContext.broadcast(model)
 
     def measure(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        found = shared.value.features(texts, WordCache(shared.value.word_values))
+        found = sent.value.features(texts, WordCache(sent.value.word_values))
         return pa.record_batch([*map(pa.array, found.T), batch.column("label").cast(pa.int32())], ["a", "b", "c", "label"])
 
     seen = rows.where("place % 4 = 0").select("text", "label").mapInArrow(by_slice(measure), "a double, b double, c double, label int").toArrow()
