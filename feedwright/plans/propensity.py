@@ -5,11 +5,17 @@ Features per appointment (all computed with DataFrame expressions):
 * booking channel group (IN-STORE, DIGITAL, SRC, OTHER), one-hot;
 * lead time: hours between booking and scheduled start, clipped at zero,
   as log1p, plus a walk-in flag;
-* store: the store's no-show rate over the training period, smoothed towards
-  the overall rate (a grouped aggregate joined back, not one column per store);
+* store: the store's no-show rate before the cut-off, smoothed towards the
+  overall rate (a grouped aggregate joined back, not one column per store);
+  an appointment's own outcome is left out of its rate;
 * pet history: the pet's earlier appointments and earlier no-shows, counted
   with a running window over the pet's appointments ordered by start time
-  (appointments without a pet get zeros and are kept out of that window).
+  (appointments without a pet get zeros and are kept out of that window), its
+  visits and missed visits in the earlier booking system, and whether the pet's
+  profile restricts bookings.
+
+Only outcomes of appointments before the cut-off count, as later ones are not
+known when upcoming appointments are scored.
 
 The label is the feeds' no-show rule (a cancellation also counts). A
 logistic regression (Spark MLlib, trained with distributed gradient
@@ -19,6 +25,7 @@ scores those starting at or after it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -35,10 +42,26 @@ DEFAULT_CUTOFF = "2021-01-01 00:00:00"
 # Pseudo-count pulling a store's no-show rate towards the overall rate.
 STORE_PRIOR = 20.0
 
-FEATURES = ["lead_hours_log", "walk_in", "store_rate", "pet_prior_appointments", "pet_prior_no_shows", "pet_prior_rate"]
+# Outcomes of past visits that count as missed, in upper case.
+MISSED = ("NO SHOW", "LATE CANCEL")
+
+FEATURES = [
+    "lead_hours_log", "walk_in", "store_rate", "pet_prior_appointments", "pet_prior_no_shows", "pet_prior_rate",
+    "pet_past_visits", "pet_past_missed", "pet_past_rate", "pet_restricted",
+]
+
 
+def pet_history(sources: Sources, cutoff) -> DataFrame:
+    """Per pet: past visits with a known outcome before the cut-off, how many were missed, and booking restrictions."""
+    missed = F.upper(F.trim("outcome")).isin(*MISSED).cast("double")
+    past = sources.table("past_visits").where(F.col("outcome").isNotNull() & (F.col("visited_at") < instant_lit(cutoff)))
+    past = past.groupBy("pet_id").agg(F.count(F.lit(1)).cast("double").alias("pet_past_visits"), F.sum(missed).alias("pet_past_missed"))
+    restricted = F.coalesce("do_not_book", F.lit(False)) | F.col("service_restrictions").isNotNull()
+    pets = sources.pets.groupBy("pet_id").agg(F.max(restricted.cast("double")).alias("pet_restricted"))
+    return past.join(pets, "pet_id", "full").where(F.col("pet_id").isNotNull())
 
-def appointment_features(sources: Sources) -> DataFrame:
+
+def appointment_features(sources: Sources, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """One row per appointment with an existing work order and service order, with its features and label."""
     appts = sources.appointments.select(
         "appointment_id", "work_order_id", "status", "channel", "scheduled_start", "created_at"
@@ -58,27 +81,32 @@ def appointment_features(sources: Sources) -> DataFrame:
         no_show_flag("status", "cancellation_reason").cast("double").alias("label"),
     )
     with_pet = rows.where(F.col("pet_id").isNotNull() & F.col("scheduled_start").isNotNull())
+    known = F.col("scheduled_start") < instant_lit(cutoff)
     earlier = Window.partitionBy("pet_id").orderBy("scheduled_start", "appointment_id").rowsBetween(
         Window.unboundedPreceding, -1
     )
     with_pet = with_pet.select(
         "appointment_id",
-        F.count(F.lit(1)).over(earlier).cast("double").alias("pet_prior_appointments"),
-        F.coalesce(F.sum("label").over(earlier), F.lit(0.0)).alias("pet_prior_no_shows"),
+        F.count(F.when(known, 1)).over(earlier).cast("double").alias("pet_prior_appointments"),
+        F.coalesce(F.sum(F.when(known, F.col("label"))).over(earlier), F.lit(0.0)).alias("pet_prior_no_shows"),
     )
-    out = rows.join(with_pet, "appointment_id", "left").fillna(0.0, ["pet_prior_appointments", "pet_prior_no_shows"])
-    rate = F.when(F.col("pet_prior_appointments") > 0, F.col("pet_prior_no_shows") / F.col("pet_prior_appointments"))
-    return out.withColumn("pet_prior_rate", F.coalesce(rate, F.lit(0.0)))
+    out = rows.join(with_pet, "appointment_id", "left").join(pet_history(sources, cutoff), "pet_id", "left")
+    counted = ["pet_prior_appointments", "pet_prior_no_shows", "pet_past_visits", "pet_past_missed", "pet_restricted"]
+    out = out.fillna(0.0, counted)
+    return out.withColumns({
+        "pet_prior_rate": F.col("pet_prior_no_shows") / F.greatest("pet_prior_appointments", F.lit(1.0)),
+        "pet_past_rate": F.col("pet_past_missed") / F.greatest("pet_past_visits", F.lit(1.0)),
+    })
 
 
-def _with_store_rates(df: DataFrame, train: DataFrame) -> DataFrame:
+def with_store_rates(rows: DataFrame, train: DataFrame, trained: bool = False) -> DataFrame:
+    """Adds store_rate, learned from ``train``; ``trained`` says that ``rows`` are those, and leaves out each one's own label."""
     overall = train.agg(F.avg("label").alias("p")).first()["p"] or 0.0
-    stores = train.groupBy("store_nbr").agg(F.sum("label").alias("ns"), F.count(F.lit(1)).alias("n"))
-    stores = stores.select(
-        "store_nbr", ((F.col("ns") + F.lit(STORE_PRIOR * overall)) / (F.col("n") + F.lit(STORE_PRIOR))).alias("store_rate")
-    )
-    joined = df.join(stores, df["store_nbr"].eqNullSafe(stores["store_nbr"]), "left").drop(stores["store_nbr"])
-    return joined.fillna(overall, ["store_rate"])
+    stores = train.groupBy(F.col("store_nbr").alias("_store")).agg(F.sum("label").alias("_missed"), F.count(F.lit(1)).alias("_n"))
+    own, one = (F.col("label"), 1) if trained else (F.lit(0.0), 0)
+    rate = (F.col("_missed") - own + STORE_PRIOR * overall) / (F.col("_n") - one + STORE_PRIOR)
+    joined = rows.join(stores, F.col("store_nbr").eqNullSafe(F.col("_store")), "left")
+    return joined.withColumn("store_rate", F.coalesce(rate, F.lit(overall))).drop("_store", "_missed", "_n")
 
 
 def fit_no_show_model(train: DataFrame):
@@ -92,14 +120,19 @@ def fit_no_show_model(train: DataFrame):
 
 def score_upcoming(sources: Sources, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Fits the model on appointments before ``cutoff`` and scores those from ``cutoff`` on."""
-    feats = appointment_features(sources)
+    feats = appointment_features(sources, cutoff)
     bound = instant_lit(cutoff)
-    train = feats.where(F.col("scheduled_start") < bound)
-    upcoming = feats.where(F.col("scheduled_start") >= bound)
-    train = _with_store_rates(train, train)
-    upcoming = _with_store_rates(upcoming, train)
-    model = fit_no_show_model(train)
-    scored = model.transform(upcoming)
+    # Each fitting pass reads the training rows again.
+    train = feats.where(F.col("scheduled_start") < bound).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        upcoming = with_store_rates(feats.where(F.col("scheduled_start") >= bound), train)
+        rated = with_store_rates(train, train, trained=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            scored = fit_no_show_model(rated).transform(upcoming)
+        finally:
+            rated.unpersist()
+    finally:
+        train.unpersist()
     return scored.select(
         "appointment_id",
         "store_nbr",
@@ -107,6 +140,7 @@ def score_upcoming(sources: Sources, cutoff=DEFAULT_CUTOFF) -> DataFrame:
         F.round(F.expm1("lead_hours_log"), 2).alias("lead_hours"),
         F.col("pet_prior_appointments").cast("long").alias("pet_prior_appointments"),
         F.col("pet_prior_no_shows").cast("long").alias("pet_prior_no_shows"),
+        F.col("pet_past_missed").cast("long").alias("pet_past_missed"),
         vector_to_array("probability")[1].alias("no_show_probability"),
     )
 

@@ -135,21 +135,40 @@ def test_matching_equals_all_pairs_on_odd_tables(spark):
 
 def test_no_show_model_on_held_out_months(spark):
     s = Sources(spark, data_dir("sf0.1"))
-    feats = propensity.appointment_features(s)
     cut, end = datetime(2020, 7, 1, tzinfo=timezone.utc), datetime(2021, 1, 1, tzinfo=timezone.utc)
+    feats = propensity.appointment_features(s, cut)
     train = feats.where(F.col("scheduled_start") < F.lit(cut))
     held = feats.where((F.col("scheduled_start") >= F.lit(cut)) & (F.col("scheduled_start") < F.lit(end)))
-    train = propensity._with_store_rates(train, train)
-    held_scored = propensity.fit_no_show_model(train).transform(propensity._with_store_rates(held, train))
+    rated = propensity.with_store_rates(train, train, trained=True)
+    held_scored = propensity.fit_no_show_model(rated).transform(propensity.with_store_rates(held, train))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_scored)
     stats = held_scored.select(
         F.avg("label").alias("rate"), F.avg(vector_to_array("probability")[1]).alias("mean_p")
     ).first()
     print(f"held-out AUC {auc:.3f}, rate {stats.rate:.3f}, mean probability {stats.mean_p:.3f}")
-    assert auc > 0.45
+    assert auc > 0.65
     assert abs(stats.mean_p - stats.rate) < 0.05
 
 
+class ChangedOutcomes(Sources):
+    """Source tables in which every appointment from 2021 on was cancelled; made up for the test."""
+
+    def table(self, name):
+        found = super().table(name)
+        if name != "appointments":
+            return found
+        later = F.col("scheduled_start") >= F.lit(datetime(2021, 1, 1, tzinfo=timezone.utc))
+        return found.withColumn("status", F.when(later, "Canceled").otherwise(F.col("status")))
+
+
+def test_later_outcomes_change_no_score(spark):
+    found = [
+        {(r.appointment_id, round(r.no_show_probability, 9)) for r in propensity.score_upcoming(kind(spark, data_dir("sf0.01"))).collect()}
+        for kind in (Sources, ChangedOutcomes)
+    ]
+    assert found[0] and found[0] == found[1]
+
+
 def test_duplicate_clusters_are_components_of_the_pairs(spark):
     s = Sources(spark, data_dir("sf0.01"))
     pairs = [(r.customer_id, r.pet_id, r.matched_pet_id) for r in matching.near_duplicates(s.pet_owners, s.pets).collect()]
