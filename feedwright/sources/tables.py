@@ -7,6 +7,8 @@ schema check compares it with what the files hold before any feed runs.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -99,6 +101,20 @@ class Sources:
             self._open[name] = self.spark.read.parquet(self.path(name))
         return self._open[name]
 
+    def found_types(self, name: str) -> dict[str, str]:
+        """Each column's type over all files of a table; where files disagree, every type that they have.
+
+        Spark merges the footers of all files in one job. Only if they can't be merged is each file opened.
+        """
+        try:
+            schemas = [self.spark.read.option("mergeSchema", True).parquet(self.path(name)).schema]
+        except (PySparkException, Py4JJavaError):
+            schemas = [self.spark.read.parquet(f).schema for f in self.table(name).inputFiles()]
+        found: dict[str, set[str]] = {}
+        for field in (f for schema in schemas for f in schema.fields):
+            found.setdefault(field.name, set()).add(_type_name(field.dataType))
+        return {column: " or ".join(sorted(types)) for column, types in found.items()}
+
     def register_views(self, names: list[str] | None = None) -> None:
         """Registers the source tables as temporary views, for ``spark.sql`` over them."""
         for name in names or list(SOURCE_SCHEMAS):
@@ -118,10 +134,18 @@ class Sources:
         return self.table(name)
 
 
-def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Reads chosen columns of a Parquet table; the choice reaches the scan."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+class CatalogSources(Sources):
+    """The source tables by their catalog names, ``<database>.<table>``; temporary views where no database is given."""
+
+    def __init__(self, spark: SparkSession, database: str = ""):
+        super().__init__(spark, "")
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}" if self.database else name)
+
+    def found_types(self, name: str) -> dict[str, str]:
+        return {f.name: _type_name(f.dataType) for f in self.table(name).schema.fields}
 
 
 def _type_name(dt: T.DataType) -> str:
@@ -131,12 +155,12 @@ def _type_name(dt: T.DataType) -> str:
 def schema_rows(sources: Sources, names: list[str] | None = None) -> list[tuple]:
     """(table_name, column_name, declared_type, found_type, ok) for every declared or found column.
 
-    Only file metadata is read (the schema Spark resolved when opening the table).
+    Only file metadata is read, of every file. A column that only some files lack counts as found.
     """
     rows = []
     for name in names or list(SOURCE_SCHEMAS):
         declared = {f.name: _type_name(f.dataType) for f in declared_schema(name).fields}
-        found = {f.name: _type_name(f.dataType) for f in sources.table(name).schema.fields}
+        found = sources.found_types(name)
         for col in list(declared) + [c for c in found if c not in declared]:
             d, f = declared.get(col), found.get(col)
             rows.append((name, col, d, f, d is not None and d == f))
