@@ -84,10 +84,14 @@ def shopper_net_sales_lookback(spark: SparkSession, source_dir: str, end_date="2
     end = utc_instant(end_date).date()
     begin = end - timedelta(days=days)
     till = Sources(spark, source_dir).till_lines
-    current = current_till_rows(till, ["customer_id", "transaction_id", "business_day", "net_sales_amt"])
-    window = current.where(
-        F.col("customer_id").isNotNull() & (F.col("business_day") >= F.lit(begin)) & (F.col("business_day") < F.lit(end))
-    )
+    wanted = F.col("customer_id").isNotNull() & (F.col("business_day") >= F.lit(begin)) & (F.col("business_day") < F.lit(end))
+    # All versions of a line share its load time, so only rows loaded when the window's lines were can replace them.
+    first, last = till.where(wanted).agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
+    loaded = F.col("loaded_at").isNull()
+    if first is not None:
+        loaded = loaded | F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    current = current_till_rows(till.where(loaded), ["customer_id", "transaction_id", "business_day", "net_sales_amt"])
+    window = current.where(wanted)
     return window.groupBy("customer_id").agg(
         F.countDistinct("transaction_id").alias("transactions"),
         F.count(F.lit(1)).alias("lines"),
