@@ -148,8 +148,3 @@ def upsert(
         else:
             out.append(t[c].alias(c))
     return j.select(*out)
-
-
-def upsert_evolve(target: DataFrame, batch: DataFrame, keys: list[str], **kw) -> DataFrame:
-    """``upsert`` where the batch may bring new columns; target-only columns survive."""
-    return upsert(target, batch, keys, **kw)

@@ -46,16 +46,6 @@ def fits_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_BYTE_LIMIT)
     return rows * estimated_row_bytes(df.schema) <= limit
 
 
-def project_columns(df: DataFrame, mapping: list[tuple[str, Column | str]]) -> DataFrame:
-    """Selects, renames and orders the output columns; constants come as ``F.lit``."""
-    cols = [(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping]
-    return df.select(*cols)
-
-
-def drop_technical(df: DataFrame, *columns: str) -> DataFrame:
-    """Removes helper and audit columns."""
-    return df.drop(*columns)
-
 
 def join_required(df: DataFrame, lookups: Iterable[tuple[DataFrame, list[str] | Column]]) -> DataFrame:
     """A chain of inner joins; a missing parent drops the row."""
@@ -132,16 +122,6 @@ def count_per_key(df: DataFrame, keys: list[str], column: str, name: str = "n")
     return df.groupBy(*keys).agg(F.count(column).alias(name))
 
 
-def sort_rows(df: DataFrame, *columns) -> DataFrame:
-    """Global ascending sort (a range shuffle); only for reports that need an order."""
-    return df.orderBy(*columns)
-
-
 def semi_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
     """Rows of ``df`` with a match in ``other`` (EXISTS); never multiplies rows."""
     return df.join(other, on, "left_semi")
-
-
-def anti_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` without a match in ``other`` (NOT EXISTS)."""
-    return df.join(other, on, "left_anti")

@@ -53,11 +53,6 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return out.select(*df.columns) if partition_by else out
 
 
-def full_refresh(df: DataFrame, path: str) -> None:
-    """Creates or replaces a table at ``path``, schema included."""
-    df.write.mode("overwrite").parquet(path)
-
-
 _LOG_SCHEMA = "version long, location string, committed_at string, batch_id long, parts string"
 # Partition column of partitioned targets: an integer derived from the key.
 PART_COLUMN = "_part"
@@ -231,11 +226,6 @@ def export_many(exports: list[tuple[DataFrame, str]], parallel: int = 8, **optio
         raise errors[0]
 
 
-def export_feed_capped(df: DataFrame, path: str, max_records: int, rows: int | None = None) -> None:
-    """Replaces ``path`` with files of at most ``max_records`` rows, each with its own header."""
-    export_feed(df, path, single_file=False, max_records=max_records, rows=rows)
-
-
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """An export read back: one row per data line, every column a string, '' for an empty field."""
     schema = ", ".join(f"`{c}` string" for c in columns)

@@ -203,7 +203,6 @@ def test_join_operators(spark):
         join_latest,
         join_optional,
         join_required,
-        sort_rows,
     )
 
     people = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "cid long, name string")
@@ -225,7 +224,6 @@ def test_join_operators(spark):
     assert latest == {1: "new", 2: "only"}
     changes = spark.createDataFrame([(1, utc(2020, 3, 1)), (2, utc(2020, 4, 1))], "cid long, ts timestamp")
     assert [r.cid for r in join_changed(people, changes, ["cid"], "ts", "2020-03-01", "2020-04-01").collect()] == [1]
-    assert [r.name for r in sort_rows(people, F.col("name").desc()).collect()] == ["c", "b", "a"]
 
 
 def test_category_and_status_struct(spark):
