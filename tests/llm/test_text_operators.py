@@ -217,11 +217,21 @@ def test_repeated_lines_keep_the_first(spark, odd, none):
     rows = [(1, f"{line}\nyes\nalone {made_up_words(10, 9)}"), (2, f"yes\n{line.upper()}!"), (3, f"{line}\n{line} 12\nno")]
     found = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("yes", 1), 3: (f"{line} 12\nno" if found[3][1] == 1 else "no", found[3][1])}
+    assert found[3][1] == 2
     kept = repeated_lines.without_repeated_lines(odd)
     assert kept.count() == odd.count() and kept.where("text is null").count() == 1
     assert repeated_lines.without_repeated_lines(none).count() == 0
 
 
+def test_line_hashes_are_majorities(spark):
+    lines = [made_up_words(60 + n, n) for n in (1, 2, 3, 40, 62, 63, 64, 65, 130, 20_000)]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    words = rows.selectExpr("line", "transform(array_distinct(split(line, ' ')), w -> xxhash64(w)) as words")
+    for r in words.withColumn("hash", repeated_lines.simhash(words["line"])).collect():
+        want = sum(1 << k for k in range(64) if 2 * sum(w >> k & 1 for w in r.words) > len(r.words))
+        assert r.hash % (1 << 64) == want
+
+
 def test_passages_with_edits(spark, odd, none):
     items = [(k, made_up_words(20 + k, 40)) for k in range(4)] + [(4, None), (5, ""), (6, "too short")]
     changed = items[1][1].split()
