@@ -23,10 +23,17 @@ UNKNOWN = "und"
 
 
 def first_rows(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """(doc_id, label, place) of at most ``most`` rows of each label, in an order that only the id decides."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = rows.select("doc_id", label).where(F.col("doc_id").isNotNull()).withColumn("place", F.row_number().over(order))
-    return picked.where(F.col("place") <= most)
+    """(doc_id, label, place) of at most ``most`` rows of each label, in an order that only the id decides.
+
+    Rows are counted by ranges of that order first; only those of the ranges in front are sorted, however many a label has.
+    """
+    spot = F.xxhash64("doc_id")
+    rows = rows.select("doc_id", label, F.shiftright(spot, 48).alias("range")).where(F.col("doc_id").isNotNull())
+    earlier = Window.partitionBy(label).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy(label, "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    front = ranges.where(F.col("before") < most).select(label, "range")  # at most ``most`` for each label
+    place = F.row_number().over(Window.partitionBy(label).orderBy(spot, "doc_id"))
+    return rows.join(F.broadcast(front), [label, "range"]).select("doc_id", label, place.alias("place")).where(F.col("place") <= most)
 
 
 class LanguageModels:

@@ -223,6 +223,14 @@ def test_repeated_lines_keep_the_first(spark, odd, none):
     assert repeated_lines.without_repeated_lines(none).count() == 0
 
 
+def test_first_rows_of_each_label(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as lang").unionByName(spark.createDataFrame([(None, "few"), (7, "many")], "doc_id long, lang string"))
+    found = language.first_rows(rows, "lang", 300).collect()
+    ordered = [(r.lang, r.doc_id) for r in rows.where("doc_id is not null").orderBy("lang", F.xxhash64("doc_id"), "doc_id").collect()]
+    want = [x for x in ordered if x[0] == "few"] + [x for x in ordered if x[0] == "many"][:300]
+    assert sorted((r.lang, r.place, r.doc_id) for r in found) == [(x, k + 1 - 100 * (x == "many"), d) for k, (x, d) in enumerate(want)]
+
+
 def test_line_hashes_are_majorities(spark):
     lines = [made_up_words(60 + n, n) for n in (1, 2, 3, 40, 62, 63, 64, 65, 130, 20_000)]
     rows = spark.createDataFrame([(x,) for x in lines], "line string")
