@@ -11,18 +11,24 @@ A word's first two letters depend on how the word before ended, the others
 only on the word itself. So tasks score each different joint of two words and
 each different word once. The states of joints and of words are held apart.
 
-Above the tree's states stands the whole word: a known token's probability is the
-mean of its share of all tokens and of what the tree gives it. All words that
-training never saw are one further token, as likely as words seen once are there.
+Above the tree's states stands the whole word: a token's probability is its share
+of all tokens, less a discount, and what the discounts free is given out by the
+tree, letter by letter. Words that training never saw have no share, so their
+letters alone decide, and the probabilities of all possible words add up to one.
+New words resemble rare ones, so inside words the tree learns from each different
+word once. The longest states are the whole word before: what followed it in
+training counts beside ``PRIOR`` words that follow as they do anywhere.
 
 Plain counts of words also serve as the yardstick. Frequent words are few by
 definition (at most one in ``1 / share``), so their counts go to every task;
-all other words are looked up by a join on their hash.
+all other words are looked up by a join on their hash. So are pairs of words,
+whose number grows with the texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +37,10 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.letters import LetterModel, WordCache, grouped, hashes, run_grid
 from feedwright.llm.tables import fold, table, written
-from feedwright.llm.textarrays import Words, by_slice, positions, words
+from feedwright.llm.textarrays import Words, by_slice, mixed, positions, words
+
+#: How many words' worth the chances of a word anywhere count against what followed the word before.
+PRIOR = 100.0
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -45,6 +54,27 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(by_slice(count), "word string, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
+def word_pairs(found: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with the word before it, and of each text's end with its last word; and the text that each is in.
+
+    A text's start counts as the end of another.
+    """
+    of = np.concatenate([found.text, np.arange(texts)])
+    order = np.argsort(of, kind="stable")
+    hashed = np.concatenate([found.hashes, np.zeros(texts, np.uint64)])[order]
+    return mixed(mixed(np.concatenate([np.zeros(1, np.uint64), hashed[:-1]]) + np.uint64(1)) + hashed), of[order]
+
+
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """(pair, n): how often each word follows another, by their common hash."""
+
+    def count(_: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
+        pairs, n = np.unique(word_pairs(words([t.lower() for t in texts]), len(texts))[0], return_counts=True)
+        return pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    return documents.select("text").mapInArrow(by_slice(count), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
 class Joints:
     """Numbers for the joints of words: the last letters of a word, a space, and the first two letters of the next.
 
@@ -81,18 +111,17 @@ def given(joint: str) -> int:
 
 
 def word_runs(counts: DataFrame, depth: int) -> DataFrame:
-    """(run, n) of the letters of all words from the third on, each with up to ``depth`` letters before it."""
+    """(run, n) of the letters of all different words from the third on, each with up to ``depth`` letters before it."""
 
     def runs(batches):
         for batch in batches:
             found = Counter()
-            for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True):
+            for word in batch.column("word").to_pylist():
                 s = f" {word} "
-                for i in range(3, len(s)):
-                    found[s[max(0, i - depth) : i + 1]] += n
+                found.update(s[max(0, i - depth) : i + 1] for i in range(3, len(s)))
             yield _runs(found)
 
-    return counts.select("word", "n").mapInArrow(runs, "run string, n long")
+    return counts.select("word").mapInArrow(runs, "run string, n long")
 
 
 def joint_runs(documents: DataFrame, depth: int) -> DataFrame:
@@ -159,12 +188,17 @@ class SuffixTree(LetterModel):
 
 
 class WordModel:
-    """What scoring needs in every task: the states of joints and words, and the counts of frequent words by sorted hash."""
+    """What scoring needs in every task: the states of joints and words, and the counts of frequent words and pairs by sorted hash."""
+
+    def __init__(self, joints: SuffixTree, tree: SuffixTree, words: pa.Table, pairs: pa.Table, ends: int, total: int, discount: float, freed: float):
+        self.joints, self.tree, self.ends, self.total, self.discount, self.freed = joints, tree, ends, total, discount, freed
+        (self.keys, self.n), (self.pairs, self.pair_n) = map(self._sorted, (words, pairs))
 
-    def __init__(self, joints: SuffixTree, tree: SuffixTree, keys: np.ndarray, n: np.ndarray, ends: int, total: int, unseen: float):
-        self.joints, self.tree, self.ends, self.total, self.unseen = joints, tree, ends, total, unseen
+    @staticmethod
+    def _sorted(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys = counts[0].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        self.keys, self.n = keys[order], n[order]
+        return keys[order], counts["n"].to_numpy()[order]
 
     def word_values(self, found: list[bytes]) -> np.ndarray:
         """log10 probability of each word from its third letter on, its end included."""
@@ -186,34 +220,39 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     """
     spark = documents.sparkSession
     counts = written(word_counts(training), "word-counts")
+    pairs = written(pair_counts(training), "pair-counts")
     ends = training.count()
-    total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    total, kinds, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total, kinds = total + ends, kinds + (ends > 0)
     frequent = counts.where(F.col("n") >= share * total).select("hash", "n").toArrow()
-    unseen = min(max(once, 1) / max(total, 1), 0.5)
+    discount = (once + 1) / (once + 2 * twice + 2)  # what words seen once lack in new text, by those seen twice
+    freed = discount * kinds / total if total else 1.0
     model = WordModel(
         SuffixTree(frequent_runs(joint_runs(training, depth), share), depth),
         SuffixTree(frequent_runs(word_runs(counts, depth), share), depth),
-        frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), ends, total, unseen,
+        frequent, pairs.where(F.col("n") >= share * total).toArrow(), ends, total, discount, freed,
     )
     shared = spark.sparkContext.broadcast(model)
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         lambda batches: _scored(batches, shared.value),
-        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, hash long, tree float",
+        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, pair long, hash long, chance float",
     )
     parts = written(parts, "text-scores")
-    rare = (
-        parts.where("hash is not null").select("row", "hash", "tree")
-        .join(counts.where(F.col("n") < share * total).select("hash", "n"), "hash", "left")
-        .groupBy("row").agg(
-            F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-            F.sum(F.log10(F.when(F.col("n").isNull(), unseen).otherwise(
-                (F.col("n") / float(max(total, 1)) + F.pow(F.lit(10.0), "tree")) / 2 * (1 - unseen)
-            ))).alias("more_score"),
-        )
+    more = parts.where("pair is not null").select("row", "pair", "hash", "chance")
+    rare = more.where("hash is not null").join(counts.where(F.col("n") < share * total).select("hash", "n"), "hash", "left").select(
+        "row", "pair", F.coalesce("n", F.lit(0)).alias("seen"),
+        # A long unseen word's probability may be too small for a number, its logarithm never is.
+        F.when(F.col("n").isNull(), F.col("chance") + log10(freed))
+        .otherwise(F.log10((F.col("n") - discount) / float(max(total, 1)) + freed * F.pow(F.lit(10.0), "chance"))).alias("chance"),
     )
-    scored = parts.where("hash is null").drop("hash", "tree").join(rare, "row", "left")
+    often = more.where("hash is null").select("row", "pair", F.lit(None).cast("long").alias("seen"), F.col("chance").cast("double"))
+    follows = F.when(F.col("n").isNull(), F.col("chance") + log10(PRIOR)).otherwise(F.log10(F.col("n") + PRIOR * F.pow(F.lit(10.0), "chance")))
+    more = rare.unionByName(often).join(pairs.where(F.col("n") < share * total), "pair", "left").groupBy("row").agg(
+        F.count_if(F.col("seen") > 0).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more_base"),
+        (F.sum(follows) - F.coalesce(F.sum(F.log10(F.col("seen") + PRIOR)), F.lit(0.0))).alias("more_score"),
+    )
+    scored = parts.where("pair is null").drop("pair", "hash", "chance").join(more, "row", "left")
     return scored.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
@@ -223,7 +262,10 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
 
 
 def _scored(batches, model: WordModel):
-    """A row for each text, and a row with its hash for each of its words that isn't frequent."""
+    """A row for each text, and one for each of its words and ends that don't make a frequent pair with the word before.
+
+    ``chance`` is the log10 probability of the word anywhere, or, for words with a hash, which aren't frequent, what the tree gives.
+    """
     cache = WordCache(model.word_values)
     joints = Joints()
 
@@ -231,7 +273,7 @@ def _scored(batches, model: WordModel):
         found = words([t.lower() for t in texts])
         sizes = np.bincount(found.text, minlength=len(texts))
         at = positions(model.keys, found.hashes)
-        often, rest = at >= 0, np.flatnonzero(at < 0)
+        often = at >= 0
         known = np.bincount(found.text[often], minlength=len(texts)) + (model.ends > 0)
         base = np.bincount(found.text[often], np.log10(model.n[at[often]] + 1.0), len(texts)) + np.log10(model.ends + 1)
         joint, inner = joints(found, len(texts))
@@ -239,14 +281,23 @@ def _scored(batches, model: WordModel):
         read = joints.read(keys)
         joined = model.joints.scores(read, given=np.array([given(s) for s in read]))[0][:, 0]
         tree = cache(found) + joined[back][inner]
-        seen = np.log10((model.n[at[often]] / model.total + 10 ** tree[often]) / 2 * (1 - model.unseen))
-        ends = np.log10((model.ends / max(model.total, 1) + 10 ** joined[back][~inner]) / 2 * (1 - model.unseen))
-        score = np.bincount(found.text[often], seen, len(texts)) + ends
+        chance, hashed, rare = np.zeros(len(joint)), np.zeros(len(joint), np.uint64), np.zeros(len(joint), bool)
+        tree[often] = np.log10((model.n[at[often]] - model.discount) / model.total + model.freed * 10 ** tree[often])
+        chance[inner], hashed[inner], rare[inner] = tree, found.hashes, ~often
+        chance[~inner] = np.log10(max(model.ends - model.discount, 0) / max(model.total, 1) + model.freed * 10 ** joined[back][~inner])
+        pairs, of = word_pairs(found, len(texts))
+        pair = positions(model.pairs, pairs)
+        done, rest = pair >= 0, np.flatnonzero(pair < 0)
+        score = np.bincount(of[done], np.log10(model.pair_n[pair[done]] + PRIOR * 10 ** chance[done]), len(texts)) - np.log10(model.ends + PRIOR)
+        score -= np.bincount(found.text[often], np.log10(model.n[at[often]] + PRIOR), len(texts))
         row = batch.column("row").to_numpy(zero_copy_only=False)
-        none = pa.nulls(len(rest))
-        own = [batch.column("row"), batch.column("doc_id"), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(score), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.float32())]
-        rare = [pa.array(row[found.text[rest]]), *(none.cast(x.type) for x in own[1:6]), pa.array(found.hashes[rest].view(np.int64)), pa.array(tree[rest].astype(np.float32))]
-        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, rare, strict=True)], ["row", "doc_id", "n_tokens", "n_known", "base", "score", "hash", "tree"])
+        none, empty = pa.nulls(len(rest)), pa.nulls(len(texts))
+        own = [batch.column("row"), batch.column("doc_id"), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(score), *(empty.cast(x) for x in (pa.int64(), pa.int64(), pa.float32()))]
+        more = [
+            pa.array(row[of[rest]]), *(none.cast(x.type) for x in own[1:6]),
+            pa.array(pairs[rest].view(np.int64)), pa.array(hashed[rest].view(np.int64), mask=~rare[rest]), pa.array(chance[rest].astype(np.float32)),
+        ]
+        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, more, strict=True)], ["row", "doc_id", "n_tokens", "n_known", "base", "score", "pair", "hash", "chance"])
 
     return by_slice(work)(batches)
 

@@ -75,6 +75,28 @@ def test_suffix_tree_beats_word_counts_on_held_out_texts(spark):
     assert score > base
 
 
+def test_unseen_words_are_scored_by_their_letters(spark):
+    # Made-up texts: the letters of each held-out word in another order, and one word too long for its probability to be a number.
+    r = random.Random(4)
+    docs = documents(spark).select("doc_id", "text")
+    real = docs.where(fold("doc_id", 7) == 2).limit(40).collect()
+    texts = [(f"real {x.doc_id}", x.text) for x in real]
+    texts += [(f"scrambled {x.doc_id}", " ".join("".join(r.sample(w, len(w))) for w in (x.text or "").split())) for x in real]
+    rows = spark.createDataFrame([*texts, ("long", "qx" * 2000)], "doc_id string, text string")
+    found = {x.doc_id: x.score for x in suffix_tree.score_texts(rows, docs.where(fold("doc_id", 7) != 2)).collect()}
+    assert all(found[f"scrambled {x.doc_id}"] < found[f"real {x.doc_id}"] for x in real if len((x.text or "").split()) > 20)
+    assert found["long"] < -1000
+
+
+def test_words_are_likelier_after_those_they_followed(spark):
+    # Made-up words: each of the second words follows one of the first words only.
+    texts = [("left onyx",), ("right agate",)] * 200
+    rows = spark.createDataFrame([("known", "left onyx"), ("new", "left agate")], "doc_id string, text string")
+    for share in (1e-6, 0.9):
+        found = {x.doc_id: x.score for x in suffix_tree.score_texts(rows, spark.createDataFrame(texts, "text string"), share=share).collect()}
+        assert found["known"] > found["new"] + 0.3
+
+
 def test_letter_probabilities_add_up():
     import pyarrow as pa
 
