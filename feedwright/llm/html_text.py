@@ -25,6 +25,7 @@ STYLE = re.compile(r"""style\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
+RAW_ENDS = {tag: re.compile(f"</{tag}", re.I | re.A) for tag in RAW}
 HIDDEN = frozenset("head script style title template noscript iframe datalist object audio video canvas svg noembed noframes select input link meta".split())
 PARTED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = PARTED | frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav section summary caption".split())
@@ -55,7 +56,7 @@ class Node:
 def build(page: str) -> Node:
     """The tree of a page; a node's parts are nodes and texts. Broken markup never fails."""
     root = Node("")
-    path, at, low = [root], 0, None
+    path, at = [root], 0
     while (m := TOKEN.search(page, at)) is not None:
         if m.start() > at:
             path[-1].parts.append(page[at : m.start()])
@@ -88,9 +89,7 @@ def build(page: str) -> Node:
         node = Node(tag, bool(shown))
         path[-1].parts.append(node)
         if tag in RAW:
-            low = low or page.lower()
-            end = low.find(f"</{tag}", at) if len(low) == len(page) else -1
-            end = len(page) if end < 0 else end
+            end = m.start() if (m := RAW_ENDS[tag].search(page, at)) else len(page)
             node.parts.append(page[at:end])
             at = end
         elif tag not in EMPTY:

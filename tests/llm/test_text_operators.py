@@ -54,6 +54,10 @@ def test_page_layout():
     assert html_text.page_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_hidden_tags_end_whatever_letters_a_page_has():
+    assert html_text.page_text("<title>İstanbul</TITLE><style>p {}</Style><p>Boğaz") == "Boğaz"
+
+
 def test_base_scores_equal_brute_force(spark, odd, none):
     rows = odd.unionByName(documents(spark, "sf0.001").limit(40), allowMissingColumns=True)
     texts = [re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "") for r in rows.select("text").collect()]
