@@ -31,6 +31,8 @@ PARTED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr"
 BLOCKS = PARTED | frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav section summary caption".split())
 CELLS = frozenset(("td", "th"))
 SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+#: All other start tags, and text, end an open head.
+IN_HEAD = frozenset("base link meta title noscript noframes style script template".split())
 #: What a start tag ends if it is open, and the tags beyond which it ends nothing.
 IMPLIED = {
     **dict.fromkeys(BLOCKS - {"li", "dt", "dd", "body", "html", "caption"}, (frozenset("p"), CELLS | {"li", "dd", "table", "button", "div", "blockquote"})),
@@ -57,9 +59,15 @@ def build(page: str) -> Node:
     """The tree of a page; a node's parts are nodes and texts. Broken markup never fails."""
     root = Node("")
     path, at = [root], 0
+
+    def write(text: str) -> None:
+        if path[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            path.pop()
+        path[-1].parts.append(text)
+
     while (m := TOKEN.search(page, at)) is not None:
         if m.start() > at:
-            path[-1].parts.append(page[at : m.start()])
+            write(page[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -73,6 +81,8 @@ def build(page: str) -> Node:
                 if path[k].tag in stop:
                     break
             continue
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            path.pop()
         if tag in IMPLIED:
             ended, stop = IMPLIED[tag]
             for k in range(len(path) - 1, 0, -1):
@@ -94,7 +104,7 @@ def build(page: str) -> Node:
             at = end
         elif tag not in EMPTY:
             path.append(node)
-    path[-1].parts.append(page[at:])
+    write(page[at:])
     return root
 
 

@@ -58,6 +58,11 @@ def test_hidden_tags_end_whatever_letters_a_page_has():
     assert html_text.page_text("<title>İstanbul</TITLE><style>p {}</Style><p>Boğaz") == "Boğaz"
 
 
+def test_content_ends_an_open_head():
+    for content in ("<p>text", "text", "<b>text</b>", "<body>text", "</head>text"):
+        assert html_text.page_text(f"<html><head>\n<meta charset=utf-8><title>x</title>\n<style>p {{}}</style>{content}") == "text"
+
+
 def test_base_scores_equal_brute_force(spark, odd, none):
     rows = odd.unionByName(documents(spark, "sf0.001").limit(40), allowMissingColumns=True)
     texts = [re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "") for r in rows.select("text").collect()]
