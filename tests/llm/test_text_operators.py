@@ -254,6 +254,19 @@ def test_repeated_lines_keep_the_first(spark, odd, none):
     assert repeated_lines.without_repeated_lines(none).count() == 0
 
 
+def test_variants_in_large_buckets_are_linked_through_others(spark):
+    # Made-up lines with one hash: variants of a line, one that is like some of them but not like the first, and others that are alone but for two.
+    r = random.Random(6)
+    base, *alone = ("".join(r.choices("abcdefghij", k=100)) for _ in range(401))
+    variants = [base] + [f"{k:010d}{base[10:]}" for k in range(300)]
+    lines = [*variants, variants[7][:-10] + "zzzzzzzzzz", *alone, alone[200][:-5] + "zzzzz"]
+    links = repeated_lines.near_lines(spark.createDataFrame([(k, x, 0) for k, x in enumerate(lines)], "id long, line string, hash long"))
+    found = {tuple(sorted(x)) for x in links.distinct().collect()}
+    assert (0, 301) not in found and any(301 in x for x in found)
+    assert (302 + 200, len(lines) - 1) in found
+    assert {k for x in found for k in x} == {*range(302), 302 + 200, len(lines) - 1}
+
+
 def test_first_rows_of_each_label(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as lang").unionByName(spark.createDataFrame([(None, "few"), (7, "many")], "doc_id long, lang string"))
     found = language.first_rows(rows, "lang", 300).collect()
