@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.near_copies import shingles, whole_groups
+from feedwright.llm.near_copies import forest, shingles, similar, whole_groups
 from feedwright.llm.tables import table, written
 from feedwright.llm.textarrays import by_slice, mixed, powers
 from feedwright.operators.components import connected_components
@@ -32,13 +32,15 @@ SIMILAR = 0.85
 HASHES, BITS = 128, 4
 #: Minima that make a band's key. Sets with a similarity of 0.85 miss each other in all bands once in two million times.
 BAND = 5
-#: Estimates stray by 0.033 at SIMILAR; what is estimated below LOOSE is not similar.
-LOOSE = 0.15
-#: Classes compared at once with as many others.
+#: Estimates stray by 0.035 at SIMILAR; five times that below it, classes are taken to be unlike.
+LOOSE = 0.18
+#: Classes whose signatures are compared at once with those of as many others.
 BLOCK = 1024
+#: Shingles of texts that are compared at once with texts of as many others.
+BLOCK_SHINGLES = 1 << 17
 #: Texts compared with one central text by one task.
 SHARE = 256
-_STEPS = mixed(np.arange(301, 301 + HASHES, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_MASKS, _STEPS = (mixed(np.arange(k, k + HASHES, dtype=np.uint64)).astype(np.uint32) for k in (301, 701))
 
 
 def distinct_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,7 @@ def signatures(documents: DataFrame) -> DataFrame:
         if len(full):
             first = np.cumsum(sizes[full]) - sizes[full]
             small = (found >> np.uint64(32)).astype(np.uint32)
-            minima = np.column_stack([np.minimum.reduceat(small * step, first) for step in _STEPS]).astype(np.uint64)
+            minima = np.column_stack([np.minimum.reduceat((small ^ mask) * (step | np.uint32(1)), first) for mask, step in zip(_MASKS, _STEPS, strict=True)]).astype(np.uint64)
             keys = minima[:, : bands * BAND].reshape(-1, bands, BAND)
             keys = mixed(mixed((mixed(keys) * powers(BAND)).sum(axis=2, dtype=np.uint64)) + np.arange(bands, dtype=np.uint64))
             for i, one, low, key in zip(full.tolist(), _sums(found, first), packed(minima), keys.view(np.int64), strict=True):
@@ -168,10 +170,12 @@ def _first_tries(shared: DataFrame) -> DataFrame:
 
 
 def _across_groups(shared: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, near) of classes in different groups that share a key and may be similar.
+    """(main, node, outside): the classes that may be similar to a class of another group.
 
-    Under each key the largest group stands against the rest. Both are dealt into
-    blocks, and a task compares one block with another.
+    Under each key the largest group, ``main``, stands against the rest. A class of
+    the rest has a row with ``outside`` true if it may be similar to any class of another
+    group under the key, and such a class has one with false, whichever group it is in. Both are dealt into blocks, and a task compares the
+    signatures of one block with those of another.
     """
     placed = shared.join(bounded_broadcast(groups), "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     sizes = written(placed.groupBy("key", "label").agg(F.count("*").alias("n")), "groups-by-key")
@@ -182,32 +186,65 @@ def _across_groups(shared: DataFrame, classes: DataFrame, groups: DataFrame) ->
     def blocks(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    every = rows.select("key", "node", "label", F.pmod("at", "blocks").alias("block"), blocks("rest").alias("other"), F.lit(False).alias("rest"))
-    apart = rows.where("label != main").select("key", "node", "label", blocks("blocks").alias("block"), F.pmod("at", F.col("rest")).alias("other"), F.lit(True).alias("rest"))
+    every = rows.select("key", "main", "node", "label", F.pmod("at", "blocks").alias("block"), blocks("rest").alias("other"), F.lit(False).alias("rest"))
+    apart = rows.where("label != main").select("key", "main", "node", "label", blocks("blocks").alias("block"), F.pmod("at", F.col("rest")).alias("other"), F.lit(True).alias("rest"))
     signed = bounded_broadcast(classes.select(F.col("shingle_set").alias("node"), "signature"))
     cells = every.unionByName(apart).join(signed, "node").withColumn("cell", F.xxhash64("key", "block", "other"))
 
-    def work(group: pa.Table) -> pa.RecordBatch | None:
+    def work(group: pa.Table) -> pa.RecordBatch:
         cell, rest = group["cell"].to_numpy(), group["rest"].to_numpy()
         _, label = np.unique(np.array(group["label"].to_pylist(), object), return_inverse=True)
-        signs, nodes = _numbers(group["signature"]), group["node"].combine_chunks()
+        signs, outside, inside = _numbers(group["signature"]), [], []
         edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
-        left, right = [], []
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             all_of, few = start + np.flatnonzero(~rest[start:end]), start + np.flatnonzero(rest[start:end])
+            near = np.zeros(len(all_of), bool)
             for i in few.tolist():
-                other = all_of[label[all_of] != label[i]]
-                other = other[likeness(signs[i], signs[other]) >= SIMILAR - LOOSE]
-                left.append(np.full(len(other), i))
-                right.append(other)
-        if not left:
-            return None
-        a, b = pa.array(np.concatenate(left)), pa.array(np.concatenate(right))
-        return pa.record_batch([nodes.take(a), nodes.take(b)], ["node", "near"])
+                alike = (label[all_of] != label[i]) & (likeness(signs[i], signs[all_of]) >= SIMILAR - LOOSE)
+                near |= alike
+                outside += [i] if alike.any() else []
+            inside += all_of[near].tolist()
+        at = pa.array(outside + inside, pa.int64())
+        return pa.record_batch([*(group[k].combine_chunks().take(at) for k in ("main", "node")), pa.array(np.arange(len(at)) < len(outside))], ["main", "node", "outside"])
+
+    cells = cells.select("cell", "rest", "main", "label", "node", "signature").repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(whole_groups("cell", work), "main binary, node binary, outside boolean").distinct()
+
+
+def _compared(documents: DataFrame, classes: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """(node, near): links that join all similar classes of the rows (main, node, outside) with the same ``main``.
+
+    Those outside are compared with the others, in full. Either side is dealt into blocks of bounded text, and a task compares one block with another.
+    """
+    sized = members.join(bounded_broadcast(classes.select(F.col("shingle_set").alias("node"), "doc_id", "n_shingles")), "node")
+    text = F.greatest(F.ceil(F.sum(F.when(F.col("outside"), F.col("n_shingles"))) / BLOCK_SHINGLES), F.lit(1)).alias("others")
+    own = F.greatest(F.ceil(F.sum(F.when(~F.col("outside"), F.col("n_shingles"))) / BLOCK_SHINGLES), F.lit(1)).alias("own")
+    sized = sized.join(bounded_broadcast(sized.groupBy("main").agg(text, own)), "main")
+    mine = F.when(F.col("outside"), F.col("others")).otherwise(F.col("own"))
+    facing = F.when(F.col("outside"), F.col("own")).otherwise(F.col("others"))
+    dealt = sized.withColumns({"mine": F.pmod(F.xxhash64("node"), mine), "facing": F.explode(F.sequence(F.lit(0).cast("long"), facing - 1))})
+    block, other = (F.when(F.col("outside"), F.col(a)).otherwise(F.col(b)) for a, b in (("mine", "facing"), ("facing", "mine")))
+    wanted = written(dealt.select("doc_id", "node", F.xxhash64("main", block, other).alias("cell")).distinct(), "texts-to-compare")
+    texts = documents.select("doc_id", "text").join(bounded_broadcast(wanted), "doc_id")
+
+    def work(group: pa.Table) -> pa.RecordBatch:
+        cell, nodes = group["cell"].to_numpy(), group["node"].combine_chunks()
+        left, right = [], []
+        edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            texts = [x or "" for x in group["text"].slice(start, end - start).to_pylist()]
+            found, sizes = distinct_shingles([t.encode() for t in texts])
+            sets = iter(_sums(found, (np.cumsum(sizes) - sizes)[sizes > 0]))
+            # Another row may have the same id; only the text that the class has counts.
+            own = [i for i, n in enumerate(sizes.tolist()) if n and next(sets) == nodes[start + i].as_py()]
+            at = start + np.array(own, int)
+            root = forest(len(own), *np.nonzero(similar([texts[i] for i in own], similarity))) if own else np.zeros(0, int)
+            left.append(at[root != np.arange(len(own))])
+            right.append(at[root[root != np.arange(len(own))]])
+        return pa.record_batch([nodes.take(pa.array(np.concatenate(x))) for x in (left, right)], ["node", "near"])
 
-    cells = cells.select("cell", "rest", "label", "node", "signature").repartition("cell").sortWithinPartitions("cell")
-    pairs = cells.mapInArrow(whole_groups("cell", work), "node binary, near binary")
-    return pairs.select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near")).distinct()
+    texts = texts.repartition("cell").sortWithinPartitions("cell")
+    return texts.mapInArrow(whole_groups("cell", work), "node binary, near binary").distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILAR) -> DataFrame:
@@ -221,7 +258,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILAR) -> DataFr
     documents of their own that share it.
     """
     found = written(signatures(documents), "signatures")
-    one = ["shingle_set", "signature", "bands"]
+    one = ["shingle_set", "n_shingles", "signature", "bands"]
     classes = written(found.where("shingle_set is not null").groupBy(*one).agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
     members = classes.select(F.col("shingle_set").alias("node"), F.explode("bands").alias("key"))
     shared = written(members.join(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"), "shared-keys")
@@ -231,7 +268,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILAR) -> DataFr
     groups = written(connected_components(links, "node", "near"), "linked-groups")
     further = written(_across_groups(shared, classes, groups), "possible-links")
     if not further.isEmpty():
-        links = links.unionByName(written(confirmed(documents, classes, further, similarity), "links"))
+        links = links.unionByName(written(_compared(documents, classes, further, similarity), "links"))
         groups = written(connected_components(links, "node", "near"), "linked-groups")
 
     labelled = classes.select("shingle_set", "doc_id").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set")
