@@ -13,7 +13,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.plans import households, loyalty, matching, pets, propensity, quality, reports, schedule, service, transactions
+from feedwright.plans import customers, households, loyalty, matching, pets, propensity, quality, reports, schedule, service, transactions
 from feedwright.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -88,6 +88,10 @@ JOBS: dict[str, Job] = {
     "customer_profile_snapshot": reports.customer_profile_snapshot,
     "feed_batch_profile": schedule.feed_batch_profile,
     "household_groups": households.household_groups,
+    "shopper_version_history": customers.shopper_version_history,
+    "sales_by_tier_at_sale": customers.sales_by_tier_at_sale,
+    "products_bought_together": customers.products_bought_together,
+    "shopper_retention_cohorts": customers.shopper_retention_cohorts,
     "till_lines_quarantine": quality.till_lines_quarantine,
     "source_schema_check": quality.source_schema_check,
     "till_lines_latest_stream": streams.till_lines_latest_stream,

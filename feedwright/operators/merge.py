@@ -16,14 +16,17 @@ target-only columns keep their values on updated rows (NULL on inserts).
 A match marker, not ``coalesce``, picks the side, so a NULL in the batch
 overwrites.
 
-Two plans give the same rows. When the batch row count is known and small,
+``merge_changes`` does all of this in one join, for a target and a batch of any
+size, and says for every row what became of it.
+
+``upsert`` has two plans that give the same rows. When the batch row count is known and small,
 the batch is broadcast and the target is streamed once with no shuffle of
 the target; otherwise one full outer sort-merge join on the keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.relational import BROADCAST_BYTE_LIMIT, fits_broadcast
@@ -148,3 +151,34 @@ def upsert(
         else:
             out.append(t[c].alias(c))
     return j.select(*out)
+
+
+#: What became of a row of the merged target.
+CHANGE = "_change"
+KEPT, UPDATED, INSERTED, CONFLICT = "kept", "updated", "inserted", "conflict"
+
+
+def merge_changes(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The target after merging ``batch`` on ``keys``, with the column ``_change``, from one read of both.
+
+    A target row that several batch rows match appears once for each of them, as
+    a conflict; with any conflict the merge must not take effect. Target and batch are
+    dealt by the same function of the keys, so their size doesn't matter.
+    """
+    columns = _aligned_columns(target, batch)
+    renamed = {c: f"{_B}{c}" for c in batch.columns}
+    b = batch.select(*[F.col(c).alias(renamed[c]) for c in batch.columns])
+    b = b.withColumn(_IN_BATCH, F.count(F.lit(1)).over(Window.partitionBy(*[renamed[k] for k in keys])))
+    t = target.withColumn("_in_target", F.lit(True))
+    joined = t.join(b, _key_cond(t, b, keys, renamed, False), "full_outer")
+    new = F.col(_IN_BATCH).isNotNull()
+    change = (
+        F.when(~new, KEPT).when(F.col("_in_target").isNull(), INSERTED).when(F.col(_IN_BATCH) > 1, CONFLICT).otherwise(UPDATED)
+    )
+
+    def pick(c: str) -> Column:
+        if c not in batch.columns:
+            return t[c]
+        return F.when(new, F.col(renamed[c])).otherwise(t[c]) if c in target.columns else F.col(renamed[c])
+
+    return joined.select(*[pick(c).alias(c) for c in columns], change.alias(CHANGE))

@@ -2,7 +2,10 @@
 
 The batch is computed once and kept (memory, spilling to disk) for the
 count, the merge and the export, and released on every path. An empty
-batch is refused before anything is written. The upsert commits a new
+batch is refused before anything is written. The upsert is one join of the
+batch with the parts of the target that it touches; conflicts, updates and
+inserts are counted while its result is written, and a conflict keeps that
+result from taking effect. The upsert commits a new
 target snapshot; only then is the export folder replaced, so a run that
 stops between the two can simply be run again with the same window.
 """
@@ -13,9 +16,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from feedwright.operators.merge import UpsertConflict, require_no_conflicts, upsert
+from feedwright.operators.merge import CHANGE, CONFLICT, INSERTED, UPDATED, UpsertConflict, merge_changes
 from feedwright.sources.sinks import KeyedTarget, export_feed
 
 # Run stamp column: stored in targets, left out of export files.
@@ -39,11 +43,16 @@ def require_nonempty(df: DataFrame, label: str = "batch") -> int:
 
 @dataclass
 class PublishResult:
-    """Outcome of a published batch: its rows, the target version and the export folder."""
+    """Outcome of a published batch: its rows, the target version, the export folder and what changed.
+
+    ``updated`` counts the target rows that the batch matched, ``inserted`` the batch rows without a match.
+    """
 
     rows: int
     target_version: int
     export_path: str | None
+    updated: int = 0
+    inserted: int = 0
 
 
 def publish_batch(
@@ -68,16 +77,22 @@ def publish_batch(
         n = require_nonempty(batch, label)
         touched = None if target.partition is None else target.partitions_of(batch)
         current = None if target.current_version() is None else target.read(touched)
+        updated, inserted = 0, n
         if current is None:
-            merged = batch
+            target.commit(batch, parts=touched)
         else:
-            try:
-                require_no_conflicts(current, batch, keys)
-            except UpsertConflict as conflict:
-                conflict.batch_rows = n
-                raise
-            merged = upsert(current, batch, keys, batch_rows=n, check=False)
-        target.commit(merged, replace_all=current is None, parts=touched)
+            counts = Observation()
+            merged = merge_changes(current, batch, keys)
+            merged = merged.observe(counts, *(F.count_if(F.col(CHANGE) == c).alias(c) for c in (UPDATED, INSERTED, CONFLICT)))
+
+            def refuse_conflicts() -> None:
+                if counts.get[CONFLICT]:
+                    refused = UpsertConflict(f"a target row is matched by two or more batch rows on {keys}")
+                    refused.batch_rows = n
+                    raise refused
+
+            target.commit(merged.drop(CHANGE), replace_all=False, parts=touched, accept=refuse_conflicts)
+            updated, inserted = counts.get[UPDATED], counts.get[INSERTED]
         version = target.current_version()[0]
         if export and export_path is not None:
             export_feed(
@@ -89,6 +104,6 @@ def publish_batch(
             )
         log.info("%s: %d rows upserted into %s (version %d), exported to %s",
                  label, n, target.path, version, export_path if export else "-")
-        return PublishResult(n, version, export_path if export else None)
+        return PublishResult(n, version, export_path if export else None, updated, inserted)
     finally:
         batch.unpersist()

@@ -12,8 +12,9 @@
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -146,10 +147,17 @@ class KeyedTarget:
         return out.drop(PART_COLUMN)
 
     def commit(
-        self, df: DataFrame, batch_id: int | None = None, replace_all: bool = True, parts: list[int] | None = None
+        self,
+        df: DataFrame,
+        batch_id: int | None = None,
+        replace_all: bool = True,
+        parts: list[int] | None = None,
+        accept: Callable[[], None] | None = None,
     ) -> None:
         """Writes ``df`` as the next snapshot and records it.
 
+        ``accept`` is called between the two; if it raises, the target stays as it was.
+
         For a partitioned target with ``replace_all=False``, ``df`` holds the
         complete new contents of the partitions it covers and every other
         partition keeps its current rows. ``parts`` names the partitions
@@ -173,6 +181,8 @@ class KeyedTarget:
             keep.update({p: location for p in written})
             parts = keep
             parts_json = json.dumps({str(k): v for k, v in sorted(parts.items())})
+        if accept is not None:
+            accept()
         stamp = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         record = self.spark.createDataFrame([(version, location, stamp, batch_id, parts_json)], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
