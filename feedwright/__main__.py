@@ -6,6 +6,11 @@
     python -m feedwright feed service      <source_dir> <shared_root> --start T --end T
     python -m feedwright feed loyalty      <source_dir> <shared_root> --batch-ts T
     python -m feedwright feed pets         <source_dir> <shared_root> --batch-ts T
+    python -m feedwright nightly <database> <shared_root> --first D --last D
+    python -m feedwright missed-loyalty <source_dir> <shared_root> --first D --last D
+
+``nightly`` runs all feeds for each night from tables of the catalog. ``missed-loyalty``
+loads nights that the loyalty target missed without undoing newer rows.
 
 Times are UTC, 'yyyy-MM-dd HH:mm:ss'. A feed run keeps its target under
 ``<shared_root>/targets`` and writes its export under ``<shared_root>/exports``,
@@ -40,6 +45,23 @@ def _feed(args) -> int:
     return 0
 
 
+def _nights(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from feedwright.plans import loyalty, nightly
+    from feedwright.sources.tables import CatalogSources, Sources
+
+    spark = SparkSession.builder.appName(f"feedwright {args.cmd}").getOrCreate()
+    if args.cmd == "nightly":
+        report = nightly.run_nights(spark, lambda: CatalogSources(spark, args.source), args.shared_root, args.first, args.last)
+        for row in report:
+            print(*row)
+        return int(any(row[2] == "failed" for row in report))
+    result = loyalty.load_missed_nights(spark, Sources(spark, args.source), loyalty.LoyaltyPaths(args.shared_root), args.first, args.last)
+    print(f"{len(result.applied)} nights loaded" + ("" if result.first_failed is None else f"; night {result.first_failed + 1} conflicts with the target"))
+    return int(result.first_failed is not None)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parses the command line and runs the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="feedwright")
@@ -58,11 +80,19 @@ def main(argv: list[str] | None = None) -> int:
     feed.add_argument("--end")
     feed.add_argument("--run-ts")
     feed.add_argument("--batch-ts")
+    for name, source in (("nightly", "catalog database; '' for temporary views"), ("missed-loyalty", "folder of source tables")):
+        nights = sub.add_parser(name)
+        nights.add_argument("source", help=source)
+        nights.add_argument("shared_root")
+        nights.add_argument("--first", required=True, help="first night, yyyy-MM-dd")
+        nights.add_argument("--last", required=True, help="last night, yyyy-MM-dd")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
     if args.cmd == "feed":
         return _feed(args)
+    if args.cmd in ("nightly", "missed-loyalty"):
+        return _nights(args)
 
     from feedwright.catalog import JOBS
 

@@ -13,7 +13,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.plans import customers, households, loyalty, matching, pets, propensity, quality, reports, schedule, service, transactions
+from feedwright.plans import customers, households, loyalty, matching, nightly, pets, propensity, quality, reports, schedule, service, transactions
 from feedwright.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -52,6 +52,7 @@ JOBS: dict[str, Job] = {
     "pet_duplicate_clusters": matching.pet_duplicate_clusters,
     "loyalty_summary_feed": loyalty.loyalty_summary_feed,
     "loyalty_summary_target_upsert": loyalty.loyalty_summary_target_upsert,
+    "loyalty_summary_missed_nights": loyalty.loyalty_summary_missed_nights,
     "loyalty_capped_export": loyalty.loyalty_capped_export,
     "latest_member_tier": loyalty.latest_member_tier,
     "eligible_loyalty_shoppers": loyalty.eligible_loyalty_shoppers,
@@ -86,6 +87,7 @@ JOBS: dict[str, Job] = {
     "walk_in_share_by_store": reports.walk_in_share_by_store,
     "grooming_revenue_by_store_month": reports.grooming_revenue_by_store_month,
     "customer_profile_snapshot": reports.customer_profile_snapshot,
+    "nightly_feeds_run": nightly.nightly_feeds_run,
     "feed_batch_profile": schedule.feed_batch_profile,
     "household_groups": households.household_groups,
     "shopper_version_history": customers.shopper_version_history,

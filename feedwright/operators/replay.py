@@ -83,3 +83,34 @@ def replay_upserts(rows: DataFrame, keys: list[str], batch: str = "night") -> Re
         .unionByName(unkeyed.select(*data_cols))
     )
     return ReplayResult(target, applied, failing)
+
+
+def replay_missed(target: DataFrame, rows: DataFrame, keys: list[str], stamp: str, batch: str = "night") -> ReplayResult:
+    """``target`` after applying batches that it missed, none of which undoes a newer row.
+
+    As in ``replay_upserts``, but a batch row replaces a target row with its key only
+    if its ``stamp`` is later (a target row without one is older than any). All rows of
+    a batch carry one stamp, and later batches later ones. A batch in which two rows
+    would replace the same target row stops the run before it.
+    """
+    keyed, held = rows.where(_all_keys(keys)), target.where(_all_keys(keys))
+    counts = keyed.groupBy(*keys, batch).agg(F.count(F.lit(1)).alias("_c"), F.max(stamp).alias("_stamp"))
+    firsts = counts.groupBy(*keys).agg(F.min(batch).alias("_first"))
+    oldest = held.groupBy(*keys).agg(F.min(F.struct(stamp)).alias("_oldest"))  # a missing stamp comes first
+    seen = counts.join(firsts, keys).join(oldest, keys, "left")
+    older = F.col(f"_oldest.{stamp}").isNull() | (F.col("_stamp") > F.col(f"_oldest.{stamp}"))
+    replaces = F.when(F.col("_oldest").isNull(), F.col(batch) > F.col("_first")).otherwise(older)
+    failing = seen.where((F.col("_c") >= 2) & replaces).agg(F.min(batch).alias("_f")).first()["_f"]
+    if failing is not None:
+        rows, keyed, counts = (x.where(F.col(batch) < failing) for x in (rows, keyed, counts))
+
+    # The last batch has the latest stamp; if it repeats a key without failing, the target's rows are all newer.
+    last = counts.groupBy(*keys).agg(F.max(batch).alias(batch), F.max_by("_c", batch).alias("_c")).where(F.col("_c") == 1)
+    columns = [c for c in rows.columns if c != batch]
+    newest = keyed.join(last, [*keys, batch]).select(*keys, F.struct(*columns).alias("_new"))
+    joined = target.join(newest, keys, "left")
+    newer = F.col("_new").isNotNull() & (F.col(stamp).isNull() | (F.col(f"_new.{stamp}") > F.col(stamp)))
+    kept = joined.select(*[F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in target.columns])
+    lacking = replay_upserts(rows.join(held.select(*keys).distinct(), keys, "left_anti").select(*rows.columns), keys, batch)
+    applied = [r[batch] for r in rows.select(batch).distinct().orderBy(batch).collect()]
+    return ReplayResult(kept.unionByName(lacking.target), applied, failing)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedwright.functions.text import blank_if_null, default_if_null
 from feedwright.functions.times import day_index, timestamp_text
 from feedwright.operators.changes import changed_at, filter_eligible
-from feedwright.operators.replay import replay_upserts
+from feedwright.operators.replay import ReplayResult, replay_missed, replay_upserts
 from feedwright.operators.dedupe import latest_per_key
 from feedwright.operators.relational import broadcast_if_fits, join_optional, row_counts
 from feedwright.operators.merge import UpsertConflict, upsert
@@ -241,26 +241,52 @@ def nightly_runs(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, fir
     return published, failed
 
 
-def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int = 2):
-    """``nightly_runs`` into a new target, computed in one pass: same target and capped exports, one target write.
-
-    A target that already exists is refused (``TargetExists``).
-    """
+def _staged_nights(sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int) -> tuple[DataFrame, list]:
+    """The batches of all nights, told apart by column ``night`` and staged by it, and their batch times."""
     sources.verified("shoppers", "loyalty_accounts", "member_tiers", "pet_owners", "pets")
-    target = KeyedTarget(spark, paths.target).require_new()
     first = utc_instant(first_day) + timedelta(hours=hour)
     nights = (utc_instant(last_day) - utc_instant(first_day)).days + 1
     stamps = [first + timedelta(days=i) for i in range(nights)]
     rows = loyalty_rows(sources, stamps).withColumn("night", day_index("_batch_ts", first)).drop("_batch_ts")
-    rows = stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"), partition_by=["night"])
-    result = replay_upserts(rows, KEYS)
-    if result.applied:
-        target.commit(result.target)
+    return stage_table(rows, join_path(paths.root, "staging", "loyalty_nights"), partition_by=["night"]), stamps
+
+
+def _publish_nights(target: KeyedTarget, rows: DataFrame, result: ReplayResult, stamps: list, paths: LoyaltyPaths) -> None:
+    """Exports every applied night and then commits the target, so that a stopped run can simply be repeated."""
     export_many(
         [(rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(stamps[n])) for n in result.applied],
         single_file=False,
         max_records=MAX_RECORDS_PER_FILE,
     )
+    if result.applied:
+        target.commit(result.target)
+
+
+def replay_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int = 2):
+    """``nightly_runs`` into a new target, computed in one pass: same target and capped exports, one target write.
+
+    A target that already exists is refused (``TargetExists``).
+    """
+    target = KeyedTarget(spark, paths.target).require_new()
+    rows, stamps = _staged_nights(sources, paths, first_day, last_day, hour)
+    result = replay_upserts(rows, KEYS)
+    _publish_nights(target, rows, result, stamps, paths)
+    return result
+
+
+def load_missed_nights(spark: SparkSession, sources: Sources, paths: LoyaltyPaths, first_day, last_day, hour: int = 2):
+    """Loads nights that the target missed, in order, keeping its rows and whatever is newer than the night.
+
+    A night on which two rows would replace one target row ends the load before it.
+    Without a target, the nights make a new one.
+    """
+    target = KeyedTarget(spark, paths.target)
+    held = target.read()
+    if held is None:
+        return replay_nights(spark, sources, paths, first_day, last_day, hour)
+    rows, stamps = _staged_nights(sources, paths, first_day, last_day, hour)
+    result = replay_missed(held, rows, KEYS, "file_dt_tm")
+    _publish_nights(target, rows, result, stamps, paths)
     return result
 
 
@@ -275,6 +301,16 @@ def loyalty_summary_target_upsert(spark: SparkSession, source_dir: str) -> DataF
     return target
 
 
+def loyalty_summary_missed_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Target of June 2020 after the second half of May, which it had missed, is loaded into it."""
+    sources = Sources(spark, source_dir)
+    paths = LoyaltyPaths(fresh_dir(spark, "loyalty_summary_missed"))
+    replay_nights(spark, sources, paths, "2020-06-01", "2020-06-30")
+    load_missed_nights(spark, sources, paths, "2020-05-16", "2020-05-31")
+    target = KeyedTarget(spark, paths.target).read()
+    return spark.createDataFrame([], loyalty_feed_rows(sources, DEFAULT_BATCH).schema) if target is None else target
+
+
 def loyalty_capped_export(spark: SparkSession, source_dir: str, batch_ts=DEFAULT_BATCH, max_records: int = 5) -> DataFrame:
     """The loyalty export written with a small row cap: one row per file with its header and row count."""
     paths = LoyaltyPaths(fresh_dir(spark, "loyalty_capped_export"))
