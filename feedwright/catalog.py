@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "loyalty_summary_feed": loyalty.loyalty_summary_feed,
     "loyalty_summary_target_upsert": loyalty.loyalty_summary_target_upsert,
     "loyalty_summary_missed_nights": loyalty.loyalty_summary_missed_nights,
+    "loyalty_summary_export_file": loyalty.loyalty_summary_export_file,
     "loyalty_capped_export": loyalty.loyalty_capped_export,
     "latest_member_tier": loyalty.latest_member_tier,
     "eligible_loyalty_shoppers": loyalty.eligible_loyalty_shoppers,
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "loyalty_tier_distribution": loyalty.loyalty_tier_distribution,
     "upsert_with_new_columns": loyalty.upsert_with_new_columns,
     "service_booking_feed": service.service_booking_feed,
+    "service_booking_export_file": service.service_booking_export_file,
     "service_booking_history_load": service.service_booking_history_load,
     "service_booking_target_upsert": service.service_booking_target_upsert,
     "service_booking_dropped_appointments": service.service_booking_dropped_appointments,

@@ -29,7 +29,7 @@ from feedwright.operators.merge import UpsertConflict, upsert
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.plans.pets import active_counts
 from feedwright.session import fresh_dir, instant_lit, join_path, stamp_digits, utc_instant
-from feedwright.sources.sinks import KeyedTarget, export_file_report, export_many, stage_table
+from feedwright.sources.sinks import KeyedTarget, export_file_report, export_many, read_export, stage_table
 from feedwright.sources.tables import Sources
 
 KEYS = ["EID"]
@@ -318,6 +318,13 @@ def loyalty_capped_export(spark: SparkSession, source_dir: str, batch_ts=DEFAULT
     return export_file_report(spark, paths.export(batch_ts)).select("header", "data_rows")
 
 
+def loyalty_summary_export_file(spark: SparkSession, source_dir: str, batch_ts=DEFAULT_BATCH) -> DataFrame:
+    """The exported loyalty summary files read back, one all-string row per data line."""
+    paths = LoyaltyPaths(fresh_dir(spark, "loyalty_summary_export"))
+    run_loyalty_summary(spark, Sources(spark, source_dir), paths, batch_ts)
+    return read_export(spark, paths.export(batch_ts), FEED_COLUMNS[:-1])
+
+
 def upsert_with_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """A keyed upsert whose batch brings a column the target lacks, into a target with a column the batch lacks.
 

@@ -35,7 +35,7 @@ from feedwright.operators.relational import broadcast_if_fits, join_broadcast_di
 from feedwright.operators.merge import UpsertConflict
 from feedwright.operators.publish import EmptyBatchError, publish_batch
 from feedwright.session import fresh_dir, join_path, stamp_digits
-from feedwright.sources.sinks import KeyedTarget, export_feed
+from feedwright.sources.sinks import KeyedTarget, export_feed, read_export
 from feedwright.sources.tables import Sources
 
 KEYS = ["ServicesAppointmentId", "EID", "PetEID", "SKU"]
@@ -161,6 +161,13 @@ def service_booking_feed(spark: SparkSession, source_dir: str, start=DEFAULT_STA
     return KeyedTarget(spark, paths.target).read()
 
 
+def service_booking_export_file(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The exported service booking file read back, one all-string row per data line."""
+    paths = ServicePaths(fresh_dir(spark, "service_booking_export"))
+    run_service_booking(spark, Sources(spark, source_dir), paths, start, end)
+    return read_export(spark, paths.export(end), EXPORT_COLUMNS)
+
+
 def service_booking_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-off load over the whole recorded span: replaces the target and exports the rows."""
     sources = Sources(spark, source_dir).verified("shoppers", "appointments", "work_orders", "service_orders", "order_lines", "products")

@@ -16,6 +16,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_MADE: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +49,18 @@ def join_path(*parts: str) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
-    return join_path(shared_root(spark), "feedwright", f"{label}-{uuid.uuid4().hex[:12]}")
+    path = join_path(shared_root(spark), "feedwright", f"{label}-{uuid.uuid4().hex[:12]}")
+    _MADE.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this run got from ``fresh_dir`` and no longer reads."""
+    if path not in _MADE:
+        raise ValueError(f"not a work folder of this run: {path}")
+    _MADE.discard(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def utc_instant(value) -> datetime:
