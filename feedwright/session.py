@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
-_MADE: set[str] = set()
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary_dirs", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,17 +53,27 @@ def join_path(*parts: str) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     path = join_path(shared_root(spark), "feedwright", f"{label}-{uuid.uuid4().hex[:12]}")
-    _MADE.add(path)
+    temporary = _TEMPORARY.get()
+    if temporary is not None:
+        temporary.append(path)
     return path
 
 
-def remove_made(spark: SparkSession, path: str) -> None:
-    """Removes a folder that this run got from ``fresh_dir`` and no longer reads."""
-    if path not in _MADE:
-        raise ValueError(f"not a work folder of this run: {path}")
-    _MADE.discard(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+@contextmanager
+def temporary_dirs(spark: SparkSession) -> Iterator[None]:
+    """Removes the folders that ``fresh_dir`` gives inside the block when it ends.
+
+    Whatever the block makes of them must be written elsewhere by then.
+    """
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def utc_instant(value) -> datetime:
