@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.tables import table, written
+from feedwright.llm.tables import settled, table, written
 from feedwright.llm.textarrays import by_slice, mixed, powers, words
 from feedwright.operators.components import connected_components
 from feedwright.operators.relational import bounded_broadcast
@@ -280,7 +280,7 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     """
     inner = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), "text")
     rows = numbered(inner)
-    later = near_copies(rows).where("row != first").select("row")
+    later = settled(rows.sparkSession, lambda: near_copies(rows).where("row != first").select("row"), "later-copies")
     return rows.join(later, "row", "left_anti").select("document.*")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.tables import fold, table, text_words, written
+from feedwright.operators.relational import fits_broadcast
 
 #: What rules may test, by name.
 FEATURES = {
@@ -176,7 +177,11 @@ def filter_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     All columns stay as they are. Without labels only the outright failures go.
     """
-    seen = with_statistics(documents.select("doc_id", "text").join(one_label(labels), "doc_id"))
+    own, known = documents.select("doc_id", "text"), one_label(labels)
+    if fits_broadcast(known, known.count()):  # the labels go to the texts, which stay where they are
+        seen = with_statistics(own.join(F.broadcast(known), "doc_id"))
+    else:  # both are shuffled, but no text is
+        seen = with_statistics(own).drop("text").join(known, "doc_id")
     rules = learn_rules(seen)
     judged = with_statistics(documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), "text"))
     # The partition's number, times zero, keeps Spark from moving the condition below the statistics, where each of

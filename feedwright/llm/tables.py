@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.session import fresh_dir, join_path
+from feedwright.session import fresh_dir, join_path, temporary_dirs
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -25,6 +27,15 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def settled(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The rows that ``work`` returns, written and read back; tables written on the way to them are removed."""
+    path = fresh_dir(spark, label)
+    with temporary_dirs(spark):
+        rows = work()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def text_words(column: str = "text") -> Column:
     """The runs of characters other than ASCII white space in a text, in turn; none for null."""
     return F.array_remove(F.split(F.coalesce(column, F.lit("")), r"[\x20\x09-\x0D]+"), "")

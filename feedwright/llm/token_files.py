@@ -18,6 +18,7 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedwright.llm.tables import table, written
-from feedwright.llm.textarrays import BYTE_CODES, by_slice, positions, run_hashes
-from feedwright.session import fresh_dir, join_path
+from feedwright.llm.textarrays import BYTE_CODES, by_slice, mixed, positions
+from feedwright.session import fresh_dir, join_path, temporary_dirs
 
 #: For each control byte, the sizes of its four numbers.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -67,11 +68,29 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.flatnonzero(start)
 
 
-class PieceEncoder:
-    """Encodes each different piece once; it forgets them beyond ``most`` pieces.
+#: Pieces that the tokenizer encodes at once; what it returns takes far more memory than the ids.
+BATCH = 1 << 14
+
 
-    Pieces are told apart by a 64-bit hash of their bytes.
+def piece_hashes(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece, a sum over its bytes.
+
+    Every pair of byte and place counts with a number of its own, so unlike those of
+    a polynomial, these sums have no pieces that collide whatever the numbers are.
     """
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(data)) - np.repeat(first, sizes)
+    terms = mixed(np.arange(int(sizes.max()), dtype=np.uint64))[place]
+    terms ^= BYTE_CODES[data]
+    terms *= np.uint64(0xD6E8FEB86659FD93)
+    terms ^= terms >> np.uint64(32)
+    terms *= np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(terms, first)
+
+
+class PieceEncoder:
+    """Encodes each different piece once; it forgets them beyond ``most`` pieces."""
 
     def __init__(self, tokenizer: Tokenizer, most: int = 1 << 20):
         self.tokenizer, self.most = tokenizer, most
@@ -81,7 +100,8 @@ class PieceEncoder:
         self.keys, self.at, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, found: list[str]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(found, add_special_tokens=False)]
+        batches = (found[i : i + BATCH] for i in range(0, len(found), BATCH))
+        ids = [x.ids for batch in batches for x in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
@@ -95,7 +115,9 @@ class PieceEncoder:
             self._forget()
         data, first = pieces(texts)
         sizes = np.diff(first, append=len(data))
-        keys, where, back = np.unique(run_hashes(BYTE_CODES[data], first, sizes), return_index=True, return_inverse=True)
+        back, keys = pd.factorize(piece_hashes(data, first, sizes))
+        where = np.zeros(len(keys), np.int64)
+        where[back[::-1]] = np.arange(len(back))[::-1]
         new = positions(self.keys, keys) < 0
         if new.any():
             raw = data.tobytes()
@@ -123,7 +145,7 @@ def encode(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
         found = _encoder(shared.value)(texts, end)
         return pa.record_batch([batch.column("doc_id"), pa.array([len(x) for x in found], pa.int64()), pa.array([_small(x) for x in found], pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(by_slice(work, most=4 << 20), f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(by_slice(work, most=1 << 20), f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def _small(ids: np.ndarray) -> bytes:
@@ -141,6 +163,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end:
     Null texts count as empty and hold the end id alone. Rows without a doc_id
     come first; rows that share one stand together, in an order that their ids fix.
     """
+    with temporary_dirs(documents.sparkSession):  # the ids before they are ranked
+        _write_ranked(documents, path, tokenizer_path, end)
+
+
+def _write_ranked(documents: DataFrame, path: str, tokenizer_path: str, end: int) -> None:
     spark = documents.sparkSession
     encoded = written(encode(documents, tokenizer_path, end), "token-ids")
 

@@ -302,3 +302,13 @@ def test_exact_passages_are_all_found(spark):
     texts = items.collect()
     expected = {(d.doc_id, b.item_id) for d in docs.collect() for b in texts if d.text and b.text and b.text in d.text}
     assert expected <= {(r.doc_id, r.item_id) for r in contamination.find_passages(docs, items).collect()}
+
+
+def test_pieces_that_polynomial_hashes_confuse_keep_their_own_ids():
+    """Made-up words: letter for letter opposite, and equal under any polynomial hash modulo 2**64."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    found = token_files.PieceEncoder(tokenizer)([one.encode(), other.encode()], 2)
+    assert [x.tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in (one, other)]
