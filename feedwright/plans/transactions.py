@@ -299,14 +299,15 @@ def backfill(spark: SparkSession, sources: Sources, paths: TransactionPaths, fir
     nights = (last - first).days + 1
     rows = stage_table(nightly_batches(sources, first, nights), paths.staging, partition_by=["night"])
     result = replay_upserts(rows, KEYS)
-    if result.applied:
-        target.commit(result.target)
+    # Exports come first: a target that exists is refused, so a run that stops between the two could not be repeated.
     export_many(
         [
             (rows.where(F.col("night") == n).drop("night", "file_dt_tm"), paths.export(first + timedelta(days=n + 1)))
             for n in result.applied
         ]
     )
+    if result.applied:
+        target.commit(result.target)
     if result.first_failed is not None:
         failed = (first + timedelta(days=result.first_failed)).strftime("%Y-%m-%d")
         logging.getLogger(__name__).warning("backfill stopped: the window of %s would match a target row twice", failed)
