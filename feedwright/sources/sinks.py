@@ -46,8 +46,8 @@ def stage_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     later filter on those columns reads only the matching folders.
     """
     if partition_by:
-        # One writer task per value: one file per folder instead of one per task and value.
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        # Each value's rows come together, so that folders hold few files; values with many rows are dealt to several tasks.
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.parquet(path)

@@ -1,15 +1,14 @@
 """Continuous versions of the feeds' current-state rules.
 
 Every job reads a source table as a file stream (any number of files, in
-any order, any micro-batch split), keeps its state in Spark's checkpointed
-state store or in a keyed target, and can be stopped and started again on
+any order, any micro-batch split), keeps what it knows in a keyed target
+alone, never in Spark's state store, and can be stopped and started again on
 the same folders: Spark resumes from the checkpoint, and the sinks record
 the micro-batch id with each commit, so a micro-batch replayed after a
 failure is recognised and not applied twice.
 
-* ``latest_versions``  - newest version per key as a streaming aggregate
-  (``max`` over an ordering struct, combined partially before the shuffle);
-  the changed keys of each micro-batch are upserted into a keyed target.
+* ``latest_versions``  - newest version per key: each micro-batch is merged into
+  a keyed target, where the newer row stays, whichever came first.
 * ``daily_site_sales`` - current till rows and their daily totals per site,
   where a later version of a line retracts the one it supersedes.
 * ``transaction_details`` - the transaction feed's rules applied to each
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.times import TEXT_FORMAT, utc_date
 from feedwright.operators.changes import LOOKBACK_DAYS
-from feedwright.operators.merge import upsert
 from feedwright.plans.reports import LINE_KEY
 from feedwright.plans.transactions import FEED_MAPPING, enrich_lines, transaction_target
 from feedwright.session import fresh_dir, join_path
@@ -63,14 +61,8 @@ class StreamPaths:
         return join_path(self.root, "exports", name)
 
 
-def _run_until_drained(query_df: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
-    q = (
-        query_df.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _run_until_drained(query_df: DataFrame, sink, checkpoint: str) -> None:
+    q = query_df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -84,6 +76,12 @@ def _ordering(columns: list[str]) -> Column:
     return F.struct(*parts)
 
 
+def _newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key, the greatest by ``order``; tasks combine their own rows before the shuffle."""
+    top = rows.groupBy(*keys).agg(F.max(_ordering(order)).alias("_top"))
+    return top.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in order])
+
+
 def _already_applied(target: KeyedTarget, batch_id: int) -> bool:
     last = target.last_batch_id()
     return last is not None and last >= batch_id
@@ -107,35 +105,31 @@ def latest_versions(
 
     ``order`` lists the non-key columns that rank versions, most significant
     first, each greatest first with NULL last. Rows with a NULL in
-    ``required`` are ignored. With ``partition`` (an integer expression of
-    the key) each micro-batch rewrites only the target partitions it touches.
+    ``required`` are ignored. The newest of old and new rows doesn't depend on
+    the order in which they come, so the target is all that the job remembers.
+    With ``partition`` (an integer expression of the key) each micro-batch
+    reads and rewrites only the target partitions it touches.
     """
     stream = table_stream(spark, source_path, table, max_files_per_trigger)
     for c in required:
         stream = stream.where(F.col(c).isNotNull())
-    top = stream.groupBy(*keys).agg(F.max(_ordering(order)).alias("_top"))
     target = KeyedTarget(spark, paths.table(table + "_latest"), partition=partition)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if _already_applied(target, batch_id):
             return
-        # The ordering struct is unpacked here, on the micro-batch, not in the streaming plan.
-        batch = batch.select(*keys, *[F.col(f"_top.{c}").alias(c) for c in order]).persist()
+        batch = _newest(batch, keys, order).persist()
         try:
-            n = batch.count()
-            if n == 0:
-                return
-            if target.current_version() is None:
-                target.commit(batch, batch_id)
+            if batch.isEmpty():
                 return
             touched = None if partition is None else target.partitions_of(batch)
             current = target.read(touched)
-            merged = upsert(current, batch, keys, batch_rows=n, check=False)
+            merged = batch if current is None else _newest(current.select(*keys, *order).unionByName(batch), keys, order)
             target.commit(merged, batch_id, replace_all=touched is None, parts=touched)
         finally:
             batch.unpersist()
 
-    _run_until_drained(top, sink, paths.checkpoint, output_mode="update")
+    _run_until_drained(stream, sink, paths.checkpoint)
     return target
 
 
@@ -382,9 +376,7 @@ def continuous_transaction_details(
     order = ["UpdateDttm"] + [c for c in order if c != "UpdateDttm"] + ["file_dt_tm"]
 
     def newest(rows: DataFrame) -> DataFrame:
-        keyed = rows.where(F.col("SKU").isNotNull() & F.col("TransactionHeaderId").isNotNull())
-        top = keyed.groupBy(*_FEED_KEYS).agg(F.max(_ordering(order)).alias("_top"))
-        return top.select(*[F.col(k) for k in _FEED_KEYS], *[F.col(f"_top.{c}").alias(c) for c in order])
+        return _newest(rows.where(F.col("SKU").isNotNull() & F.col("TransactionHeaderId").isNotNull()), _FEED_KEYS, order)
 
     columns = [name for name, _ in FEED_MAPPING] + ["file_dt_tm", _LINE]
 
@@ -420,5 +412,8 @@ def continuous_transaction_details(
 def transaction_details_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transaction details target maintained continuously from till line changes."""
     paths = StreamPaths(fresh_dir(spark, "transaction_details_stream"))
-    target = continuous_transaction_details(spark, Sources(spark, source_dir), paths)
-    return target.read().drop(_LINE)
+    sources = Sources(spark, source_dir)
+    rows = continuous_transaction_details(spark, sources, paths).read()
+    if rows is None:  # nothing was sold
+        rows = continuous_feed_rows(sources.till_lines.where(F.lit(False)), sources.products, sources.stores)
+    return rows.drop(_LINE)

@@ -36,6 +36,27 @@ def test_latest_till_stream_equals_batch(spark, parts):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected_latest_till(till)))
 
 
+def test_latest_till_stream_keeps_nothing_but_its_target(spark):
+    """A late, older version changes nothing, and Spark's state store is never used."""
+    till = Sources(spark, data_dir("odd")).till_lines.where("transaction_id is not null and product_id is not null and updated_at is not null")
+    folder = join_path(fresh_dir(spark, "test_late_src"), "rows")
+    paths = jobs.StreamPaths(fresh_dir(spark, "test_late"))
+    till.write.parquet(folder)
+    before = rows_of_spark(jobs.run_till_lines_latest(spark, folder, paths))
+    till.withColumn("updated_at", F.col("updated_at") - F.expr("interval 9 years")).withColumn("net_sales_amt", F.lit(0).cast("decimal(18,2)")).write.mode("append").parquet(folder)
+    assert_same_rows(rows_of_spark(jobs.run_till_lines_latest(spark, folder, paths)), before)
+    checkpoint = spark._jvm.org.apache.hadoop.fs.Path(join_path(paths.checkpoint, "state"))
+    assert not checkpoint.getFileSystem(spark._jsc.hadoopConfiguration()).exists(checkpoint)
+
+
+def test_transaction_details_stream_without_sales(spark, tmp_path):
+    source = Sources(spark, data_dir("odd"))
+    for name in ("till_lines", "products", "stores"):
+        source.table(name).where(F.lit(name != "till_lines")).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = jobs.transaction_details_stream(spark, str(tmp_path))
+    assert found.count() == 0 and found.columns == jobs.transaction_details_stream(spark, data_dir("odd")).columns
+
+
 def test_latest_till_stream_resumes(spark):
     till = Sources(spark, data_dir("odd")).till_lines
     first, second = till.randomSplit([0.5, 0.5], seed=3)
