@@ -16,31 +16,42 @@ of all tokens, less a discount, and what the discounts free is given out by the
 tree, letter by letter. Words that training never saw have no share, so their
 letters alone decide, and the probabilities of all possible words add up to one.
 New words resemble rare ones, so inside words the tree learns from each different
-word once. The longest states are the whole word before: what followed it in
-training counts beside ``PRIOR`` words that follow as they do anywhere.
-
-Plain counts of words also serve as the yardstick. Frequent words are few by
-definition (at most one in ``1 / share``), so their counts go to every task;
-all other words are looked up by a join on their hash. So are pairs of words,
-whose number grows with the texts.
+word once.
+
+The longest states are the whole word before. It is a state only if some token
+follows it so much more often than anywhere that a divergence test keeps it: what
+the texts gain by it must be more than half the logarithm of the number of tokens,
+the usual price of one more value in a model. These followers get their share of what follows the state, less the discount;
+the rest is given out as it is without the state. However many states the texts
+have, they stay in tables. Each task holds the most frequent words and followers,
+at most ``most`` of each, and a filter of fixed size that tells which other pairs
+of words may be kept. Only these pairs, and rare words, are looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from math import log10
+from dataclasses import dataclass
+from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.letters import LetterModel, WordCache, grouped, hashes, run_grid
 from feedwright.llm.tables import fold, table, written
 from feedwright.llm.textarrays import Words, by_slice, mixed, positions, words
 
-#: How many words' worth the chances of a word anywhere count against what followed the word before.
-PRIOR = 100.0
+#: What a state of letters must gain over the one above it, in nats over all that follows it.
+LEAST_GAIN = 10.0
+#: Bits of the filter that every task holds, as a power of two.
+FILTER_BITS = 27
+#: The number of a text's end. It also stands before a text's first word.
+END = 0
+#: Bytes of text whose pairs of words are counted at a time.
+PAIR_SLICE = 8 << 20
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -54,25 +65,107 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(by_slice(count), "word string, hash long, n long").groupBy("word", "hash").agg(F.sum("n").alias("n"))
 
 
-def word_pairs(found: Words, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word with the word before it, and of each text's end with its last word; and the text that each is in.
+def _level(n: str = "n") -> Column:
+    """A count's place on a scale with four steps for each doubling."""
+    return F.floor(F.log2(n) * 4).cast("int")
 
-    A text's start counts as the end of another.
-    """
+
+def most_frequent(counts: DataFrame, most: int) -> Column:
+    """True for the rows with the largest counts ``n``: all from some count up, and at most ``most`` rows."""
+    first = 0
+    for level, size in sorted(counts.groupBy(_level()).agg(F.count("*")).collect(), reverse=True):
+        most -= size
+        if most < 0:
+            first = level + 1
+            break
+    return _level() >= first
+
+
+def numbers(keys: np.ndarray, found: Words) -> np.ndarray:
+    """The number of each word: frequent words, whose sorted hashes are ``keys``, count from 1; all others have their hash."""
+    at = positions(keys, found.hashes)
+    return np.where(at >= 0, at + 1, found.hashes.view(np.int64))
+
+
+def in_turn(found: Words, token: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and every text's end: the token before, the token, the text, and whether it is a word."""
     of = np.concatenate([found.text, np.arange(texts)])
     order = np.argsort(of, kind="stable")
-    hashed = np.concatenate([found.hashes, np.zeros(texts, np.uint64)])[order]
-    return mixed(mixed(np.concatenate([np.zeros(1, np.uint64), hashed[:-1]]) + np.uint64(1)) + hashed), of[order]
+    token = np.concatenate([token, np.full(texts, END)])[order]
+    return np.concatenate([[END], token[:-1]]), token, of[order], order < len(found.text)
+
+
+def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before.view(np.uint64) + np.uint64(1)) + token.view(np.uint64))
 
 
-def pair_counts(documents: DataFrame) -> DataFrame:
-    """(pair, n): how often each word follows another, by their common hash."""
+def least_gain(total: int) -> float:
+    """What a token's share after a word must gain over its share anywhere, in nats, for a corpus of ``total`` tokens."""
+    return log(max(total, 1)) / 2
+
+
+def likely_pairs(documents: DataFrame, frequent: Broadcast, total: int) -> DataFrame:
+    """(before, token, n): how often each token follows each other one, without pairs of ``frequent`` ones that fail the divergence test."""
 
     def count(_: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        pairs, n = np.unique(word_pairs(words([t.lower() for t in texts]), len(texts))[0], return_counts=True)
-        return pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+        found = words([t.lower() for t in texts])
+        before, token, _, _ = in_turn(found, numbers(frequent.value[0], found), len(texts))
+        _, first, n = np.unique(pair_keys(before, token), return_index=True, return_counts=True)
+        return pa.record_batch([pa.array(before[first]), pa.array(token[first]), pa.array(n)], ["before", "token", "n"])
+
+    def tested(batches):
+        known = frequent.value[1]
+        for batch in batches:
+            before, token, n = (c.to_numpy() for c in batch.columns)
+            passed = ~((before >= 0) & (before < len(known)) & (token >= 0) & (token < len(known)))
+            at = np.flatnonzero(~passed)
+            passed[at] = n[at] * np.log(n[at] / known[before[at]] * total / known[token[at]]) >= least_gain(total)
+            yield batch.filter(pa.array(passed))
+
+    kind = "before long, token long, n long"
+    pairs = documents.select("text").mapInArrow(by_slice(count, most=PAIR_SLICE), kind)
+    return pairs.groupBy("before", "token").agg(F.sum("n").alias("n")).mapInArrow(tested, kind)
+
+
+def looked_up(rows: DataFrame, column: str, values: DataFrame, frequent: int, how: str = "inner") -> DataFrame:
+    """The rows with what ``values`` has for their ``column``; its rows for the ``frequent`` first numbers go to every task."""
+    often = F.col(column).between(0, frequent)
+    return rows.where(often).join(F.broadcast(values.where(often)), column, how).unionByName(rows.where(~often).join(values.where(~often), column, how))
 
-    return documents.select("text").mapInArrow(by_slice(count), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+def word_states(pairs: DataFrame, counts: DataFrame, frequent: int, total: int, discount: float) -> tuple[DataFrame, DataFrame]:
+    """The states among whole words, and their followers.
+
+    ``pairs`` has (before, token, n), ``counts`` (token, n). Returns (token, left) with the share of what follows a
+    state that isn't given to its own followers, and (before, token, n, weight) with a follower's share over ``left``.
+    """
+    before = counts.select(F.col("token").alias("before"), F.col("n").alias("n_before"))
+    both = looked_up(looked_up(pairs, "before", before, frequent), "token", counts.withColumnRenamed("n", "n_token"), frequent)
+    gain = F.col("n") * F.log(F.col("n") / F.col("n_before") * total / F.col("n_token"))
+    own = (F.col("n") - discount) / F.col("n_before")
+    kept = written(both.where(gain >= least_gain(total)).select("before", "token", "n", own.alias("own")), "followers")
+    left = written(kept.groupBy("before").agg((1 - F.sum("own")).alias("left")), "word-states")
+    followers = looked_up(kept, "before", left, frequent).select("before", "token", "n", (F.col("own") / F.col("left")).alias("weight"))
+    return left.withColumnRenamed("before", "token"), written(followers, "weights")
+
+
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two bits of the filter for each key."""
+    return keys >> np.uint64(64 - FILTER_BITS), keys & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A filter of fixed size that has the bits of all the pairs (before, token)."""
+
+    def bits(batches):
+        for batch in batches:
+            places = np.concatenate(_places(pair_keys(*(batch.column(c).to_numpy() for c in ("before", "token")))))
+            yield pa.record_batch([pa.array((places >> np.uint64(6)).view(np.int64)), pa.array((np.uint64(1) << (places & np.uint64(63))).view(np.int64))], ["at", "bits"])
+
+    found = pairs.select("before", "token").mapInArrow(bits, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return out
 
 
 class Joints:
@@ -162,7 +255,7 @@ def frequent_runs(runs: DataFrame, share: float) -> pa.Table:
 class SuffixTree(LetterModel):
     """The states whose divergence from the state above them, times their count, is at least ``least`` (in nats)."""
 
-    def __init__(self, found: pa.Table, depth: int, least: float = 10.0):
+    def __init__(self, found: pa.Table, depth: int, least: float = LEAST_GAIN):
         runs, n = found["run"].to_pylist(), found["n"].to_numpy()
         self.order, self.levels = depth + 1, []
         sizes = np.fromiter(map(len, runs), np.int64, len(runs))
@@ -187,25 +280,39 @@ class SuffixTree(LetterModel):
             ))
 
 
+@dataclass
 class WordModel:
-    """What scoring needs in every task: the states of joints and words, and the counts of frequent words and pairs by sorted hash."""
+    """What scoring needs in every task.
 
-    def __init__(self, joints: SuffixTree, tree: SuffixTree, words: pa.Table, pairs: pa.Table, ends: int, total: int, discount: float, freed: float):
-        self.joints, self.tree, self.ends, self.total, self.discount, self.freed = joints, tree, ends, total, discount, freed
-        (self.keys, self.n), (self.pairs, self.pair_n) = map(self._sorted, (words, pairs))
+    ``n`` and ``left`` have a value for a text's end and for each frequent word, by its number.
+    """
 
-    @staticmethod
-    def _sorted(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = counts[0].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], counts["n"].to_numpy()[order]
+    joints: SuffixTree
+    tree: SuffixTree
+    keys: np.ndarray
+    n: np.ndarray
+    left: np.ndarray
+    pairs: np.ndarray
+    weights: np.ndarray
+    others: np.ndarray
+    total: int
+    discount: float
+    freed: float
 
     def word_values(self, found: list[bytes]) -> np.ndarray:
         """log10 probability of each word from its third letter on, its end included."""
         return self.tree.scores([f" {w.decode('utf-8', 'replace')} " for w in found], given=3)[0][:, 0]
 
+    def followers(self, before: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weight of each pair of tokens, and whether it must be looked up."""
+        keys = pair_keys(before, token)
+        at = positions(self.pairs, keys)
+        a, b = (self.others[p >> np.uint64(6)] >> (p & np.uint64(63)) for p in _places(keys))
+        known = np.append(self.weights, 0.0)[at]  # the last for all that aren't there
+        return known, (at < 0) & ((a & b & np.uint64(1)) > 0)
 
-def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share: float = 1e-6) -> DataFrame:
+
+def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share: float = 1e-6, most: int = 1 << 20) -> DataFrame:
     """Scores every row of ``documents`` (doc_id, text) with what ``training`` (text) teaches.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. A
@@ -213,46 +320,59 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     ``base_score`` is the sum of log10((c + 1) / (train_tokens + kinds + 1)),
     where c is the token's count in training and kinds the number of different
     tokens there. ``score`` is the model's log10 probability of the text.
-    ``share`` is the least share of all words, or letters, that makes a word or
-    a context frequent. Null texts count as empty ones, which have their end
-    alone; repeated rows are scored each. With nothing to learn from, all
-    letters are as likely.
+    ``share`` is the least share of all letters that makes a context of letters
+    a candidate. ``most`` bounds what a task holds of words and of followers; the
+    others are joined, with the same result. Null texts count as empty ones,
+    which have their end alone; repeated rows are scored each. With nothing to
+    learn from, all letters are as likely.
     """
-    spark = documents.sparkSession
+    context = documents.sparkSession.sparkContext
     counts = written(word_counts(training), "word-counts")
-    pairs = written(pair_counts(training), "pair-counts")
     ends = training.count()
     total, kinds, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     total, kinds = total + ends, kinds + (ends > 0)
-    frequent = counts.where(F.col("n") >= share * total).select("hash", "n").toArrow()
     discount = (once + 1) / (once + 2 * twice + 2)  # what words seen once lack in new text, by those seen twice
     freed = discount * kinds / total if total else 1.0
-    model = WordModel(
-        SuffixTree(frequent_runs(joint_runs(training, depth), share), depth),
-        SuffixTree(frequent_runs(word_runs(counts, depth), share), depth),
-        frequent, pairs.where(F.col("n") >= share * total).toArrow(), ends, total, discount, freed,
-    )
-    shared = spark.sparkContext.broadcast(model)
+
+    often = most_frequent(counts, most)
+    held = counts.where(often).select("hash", "n").toArrow()
+    hashed = held["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashed)
+    keys, n = hashed[order], np.concatenate([[ends], held["n"].to_numpy()[order]])
+    rare = counts.where(~often).select(F.col("hash").alias("token"), "n")
+    numbered = written(documents.sparkSession.createDataFrame(pa.table({"token": np.arange(len(n)), "n": n})).unionByName(rare), "word-numbers")
+    pairs = written(likely_pairs(training, context.broadcast((keys, n)), total), "word-pairs")
+    left, followers = word_states(pairs, numbered, len(keys), total, discount)
+    first = most_frequent(followers, most)
+    top = followers.where(first).toArrow()
+    pair = pair_keys(top["before"].to_numpy(), top["token"].to_numpy())
+    by_key = np.argsort(pair)
+    lefts, some = np.ones(len(n)), left.where(F.col("token").between(0, len(keys))).toArrow()
+    lefts[some["token"].to_numpy()] = some["left"].to_numpy()
+    followers = followers.where(~first)
+    model = context.broadcast(WordModel(
+        SuffixTree(frequent_runs(joint_runs(training, depth), share), depth), SuffixTree(frequent_runs(word_runs(counts, depth), share), depth),
+        keys, n, lefts, pair[by_key], top["weight"].to_numpy()[by_key], pair_filter(followers), total, discount, freed,
+    ))
+
     kind = documents.schema["doc_id"].dataType.simpleString()
     parts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        lambda batches: _scored(batches, shared.value),
-        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, pair long, hash long, chance float",
+        lambda batches: _scored(batches, model.value),
+        f"row long, doc_id {kind}, n_tokens long, n_known long, base double, score double, before long, token long, chance float, known float",
     )
     parts = written(parts, "text-scores")
-    more = parts.where("pair is not null").select("row", "pair", "hash", "chance")
-    rare = more.where("hash is not null").join(counts.where(F.col("n") < share * total).select("hash", "n"), "hash", "left").select(
-        "row", "pair", F.coalesce("n", F.lit(0)).alias("seen"),
-        # A long unseen word's probability may be too small for a number, its logarithm never is.
-        F.when(F.col("n").isNull(), F.col("chance") + log10(freed))
-        .otherwise(F.log10((F.col("n") - discount) / float(max(total, 1)) + freed * F.pow(F.lit(10.0), "chance"))).alias("chance"),
+    more = parts.where("token is not null").select("row", "before", "token", "chance", "known")
+    is_often = F.col("token").between(0, len(keys))
+    # A long unseen word's probability may be too small for a number, its logarithm never is.
+    chance = F.when(F.col("n").isNull(), F.col("chance") + log10(freed)).otherwise(
+        F.log10((F.col("n") - discount) / float(max(total, 1)) + freed * F.pow(F.lit(10.0), "chance"))
     )
-    often = more.where("hash is null").select("row", "pair", F.lit(None).cast("long").alias("seen"), F.col("chance").cast("double"))
-    follows = F.when(F.col("n").isNull(), F.col("chance") + log10(PRIOR)).otherwise(F.log10(F.col("n") + PRIOR * F.pow(F.lit(10.0), "chance")))
-    more = rare.unionByName(often).join(pairs.where(F.col("n") < share * total), "pair", "left").groupBy("row").agg(
-        F.count_if(F.col("seen") > 0).alias("more_known"), F.sum(F.log10(F.col("seen") + 1)).alias("more_base"),
-        (F.sum(follows) - F.coalesce(F.sum(F.log10(F.col("seen") + PRIOR)), F.lit(0.0))).alias("more_score"),
-    )
-    scored = parts.where("pair is null").drop("pair", "hash", "chance").join(more, "row", "left")
+    looked = more.where(~is_often).join(rare.join(left, "token", "left"), "token", "left").withColumn("chance", chance)
+    more = looked.unionByName(more.where(is_often), allowMissingColumns=True).join(followers.drop("n"), ["before", "token"], "left")
+    weight = F.coalesce("weight", "known")
+    score = F.when(weight > 0, F.log10(weight + F.pow(F.lit(10.0), "chance"))).otherwise(F.col("chance")) + F.log10(F.coalesce("left", F.lit(1.0)))
+    more = more.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum(score).alias("more_score"))
+    scored = parts.where("token is null").select("row", "doc_id", "n_tokens", "n_known", "base", "score").join(more, "row", "left")
     return scored.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
@@ -262,42 +382,40 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
 
 
 def _scored(batches, model: WordModel):
-    """A row for each text, and one for each of its words and ends that don't make a frequent pair with the word before.
+    """A row for each text, and one for each of its tokens that is a rare word or may follow a state that isn't held here.
 
-    ``chance`` is the log10 probability of the word anywhere, or, for words with a hash, which aren't frequent, what the tree gives.
+    ``chance`` is the log10 probability of the token anywhere, or, for rare words, what the tree gives.
+    ``before`` is there only if the pair must be looked up; else ``known`` is its weight.
     """
     cache = WordCache(model.word_values)
     joints = Joints()
 
     def work(batch: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
         found = words([t.lower() for t in texts])
-        sizes = np.bincount(found.text, minlength=len(texts))
-        at = positions(model.keys, found.hashes)
-        often = at >= 0
-        known = np.bincount(found.text[often], minlength=len(texts)) + (model.ends > 0)
-        base = np.bincount(found.text[often], np.log10(model.n[at[often]] + 1.0), len(texts)) + np.log10(model.ends + 1)
-        joint, inner = joints(found, len(texts))
-        keys, back = np.unique(joint, return_inverse=True)
+        before, token, of, inner = in_turn(found, numbers(model.keys, found), len(texts))
+        keys, back = np.unique(joints(found, len(texts))[0], return_inverse=True)
         read = joints.read(keys)
-        joined = model.joints.scores(read, given=np.array([given(s) for s in read]))[0][:, 0]
-        tree = cache(found) + joined[back][inner]
-        chance, hashed, rare = np.zeros(len(joint)), np.zeros(len(joint), np.uint64), np.zeros(len(joint), bool)
-        tree[often] = np.log10((model.n[at[often]] - model.discount) / model.total + model.freed * 10 ** tree[often])
-        chance[inner], hashed[inner], rare[inner] = tree, found.hashes, ~often
-        chance[~inner] = np.log10(max(model.ends - model.discount, 0) / max(model.total, 1) + model.freed * 10 ** joined[back][~inner])
-        pairs, of = word_pairs(found, len(texts))
-        pair = positions(model.pairs, pairs)
-        done, rest = pair >= 0, np.flatnonzero(pair < 0)
-        score = np.bincount(of[done], np.log10(model.pair_n[pair[done]] + PRIOR * 10 ** chance[done]), len(texts)) - np.log10(model.ends + PRIOR)
-        score -= np.bincount(found.text[often], np.log10(model.n[at[often]] + PRIOR), len(texts))
-        row = batch.column("row").to_numpy(zero_copy_only=False)
-        none, empty = pa.nulls(len(rest)), pa.nulls(len(texts))
-        own = [batch.column("row"), batch.column("doc_id"), pa.array(sizes + 1), pa.array(known), pa.array(base), pa.array(score), *(empty.cast(x) for x in (pa.int64(), pa.int64(), pa.float32()))]
+        chance = model.joints.scores(read, given=np.array([given(s) for s in read]))[0][:, 0][back]
+        chance[inner] += cache(found)
+        often = (token >= 0) & (token < len(model.n))
+        n = model.n[token[often]]
+        chance[often] = np.log10(np.maximum(n - model.discount, 0) / max(model.total, 1) + model.freed * 10 ** chance[often])
+        weight, open_ = model.followers(before, token)
+        done, rest = often & ~open_, np.flatnonzero(~often | open_)
+        score = np.bincount(of[done], np.where(weight[done] > 0, np.log10(weight[done] + 10 ** chance[done]), chance[done]), len(texts))
+        # Each word leaves a share to what follows; so does the end before the text, for which the text's own end stands here.
+        score += np.bincount(of[often], np.log10(model.left[token[often]]), len(texts))
+        own = [
+            batch.column("row"), batch.column("doc_id"), pa.array(np.bincount(of, minlength=len(texts))),
+            pa.array(np.bincount(of[often][n > 0], minlength=len(texts))), pa.array(np.bincount(of[often], np.log10(n + 1.0), len(texts))), pa.array(score),
+            *(pa.nulls(len(texts), kind) for kind in (pa.int64(), pa.int64(), pa.float32(), pa.float32())),
+        ]
         more = [
-            pa.array(row[of[rest]]), *(none.cast(x.type) for x in own[1:6]),
-            pa.array(pairs[rest].view(np.int64)), pa.array(hashed[rest].view(np.int64), mask=~rare[rest]), pa.array(chance[rest].astype(np.float32)),
+            pa.array(batch.column("row").to_numpy(zero_copy_only=False)[of[rest]]), *(pa.nulls(len(rest), x.type) for x in own[1:6]),
+            pa.array(before[rest], mask=~open_[rest]), pa.array(token[rest]), pa.array(chance[rest].astype(np.float32)), pa.array(weight[rest].astype(np.float32)),
         ]
-        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, more, strict=True)], ["row", "doc_id", "n_tokens", "n_known", "base", "score", "pair", "hash", "chance"])
+        names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "before", "token", "chance", "known"]
+        return pa.record_batch([pa.concat_arrays(x) for x in zip(own, more, strict=True)], names)
 
     return by_slice(work)(batches)
 

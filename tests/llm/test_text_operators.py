@@ -5,7 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -106,6 +106,35 @@ def test_words_are_likelier_after_those_they_followed(spark):
         assert found["known"] > found["new"] + 0.3
 
 
+def test_scores_do_not_depend_on_what_tasks_hold(spark, odd):
+    docs = documents(spark, "sf0.001").select(F.col("doc_id").cast("string"), "text")
+    rows = docs.unionByName(odd.select(F.col("doc_id").cast("string"), "text"))
+    every = [
+        sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 3), round(r.score, 1)) for r in suffix_tree.score_texts(rows, docs, most=most).collect())
+        for most in (1 << 20, 300, 0)
+    ]
+    for other in every[1:]:
+        assert [x[:4] for x in other] == [x[:4] for x in every[0]]
+        assert [x[4] for x in other] == pytest.approx([x[4] for x in every[0]], rel=1e-4, abs=0.2)
+
+
+def test_word_states_equal_brute_force(spark):
+    r = random.Random(8)
+    tokens = [r.choice("aabbcdefgh") for _ in range(3000)]
+    tokens = [x for t in tokens for x in ((t, "z") if t == "a" and r.random() < 0.7 else (t,))]
+    code = {t: k for k, t in enumerate(sorted(set(tokens)))}
+    tokens = [code[t] for t in tokens]
+    n, pairs, discount = Counter(tokens), Counter(zip(tokens, tokens[1:], strict=False)), 0.6
+    kept = {p: (c - discount) / n[p[0]] for p, c in pairs.items() if c * log(c / n[p[0]] * len(tokens) / n[p[1]]) >= log(len(tokens)) / 2}
+    left = {a: 1 - sum(x for p, x in kept.items() if p[0] == a) for a, _ in kept}
+    counted = spark.createDataFrame([(*p, c) for p, c in pairs.items()], "before long, token long, n long")
+    for frequent in (3, 100):
+        lefts, followers = suffix_tree.word_states(counted, spark.createDataFrame(list(n.items()), "token long, n long"), frequent, len(tokens), discount)
+        assert {x.token: x.left for x in lefts.collect()} == pytest.approx(left)
+        assert {(x.before, x.token): x.weight for x in followers.collect()} == pytest.approx({p: x / left[p[0]] for p, x in kept.items()})
+    assert (code["a"], code["z"]) in kept and len(kept) < len(pairs)
+
+
 def test_letter_probabilities_add_up():
     import pyarrow as pa
 
