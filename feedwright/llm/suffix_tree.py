@@ -312,7 +312,7 @@ class WordModel:
         return known, (at < 0) & ((a & b & np.uint64(1)) > 0)
 
 
-def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share: float = 1e-6, most: int = 1 << 20) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share: float = 1e-6, most: int = 1 << 18) -> DataFrame:
     """Scores every row of ``documents`` (doc_id, text) with what ``training`` (text) teaches.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score. A
@@ -334,6 +334,8 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     discount = (once + 1) / (once + 2 * twice + 2)  # what words seen once lack in new text, by those seen twice
     freed = discount * kinds / total if total else 1.0
 
+    trees = [SuffixTree(frequent_runs(runs, share), depth) for runs in (joint_runs(training, depth), word_runs(counts, depth))]
+
     often = most_frequent(counts, most)
     held = counts.where(often).select("hash", "n").toArrow()
     hashed = held["hash"].to_numpy().view(np.uint64)
@@ -351,8 +353,7 @@ def score_texts(documents: DataFrame, training: DataFrame, depth: int = 6, share
     lefts[some["token"].to_numpy()] = some["left"].to_numpy()
     followers = followers.where(~first)
     model = context.broadcast(WordModel(
-        SuffixTree(frequent_runs(joint_runs(training, depth), share), depth), SuffixTree(frequent_runs(word_runs(counts, depth), share), depth),
-        keys, n, lefts, pair[by_key], top["weight"].to_numpy()[by_key], pair_filter(followers), total, discount, freed,
+        *trees, keys, n, lefts, pair[by_key], top["weight"].to_numpy()[by_key], pair_filter(followers), total, discount, freed,
     ))
 
     kind = documents.schema["doc_id"].dataType.simpleString()
