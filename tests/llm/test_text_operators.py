@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from math import log, log10
@@ -341,3 +342,47 @@ def test_pieces_that_polynomial_hashes_confuse_keep_their_own_ids():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     found = token_files.PieceEncoder(tokenizer)([one.encode(), other.encode()], 2)
     assert [x.tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in (one, other)]
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Between the passage and any part of the text, cell by cell."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(passage):
+        new = [i + 1]
+        for j, b in enumerate(text):
+            new.append(min(row[j] + (a != b), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_passages_within_the_edits_are_all_found():
+    """Made-up items, and texts that hold a passage of one of them with 0 to 7 letters changed, left out or put in."""
+    r = random.Random(3)
+    items = ["".join(r.choices("abcdefghij", k=r.choice([40, 64, 100, 400]))) for _ in range(160)]
+    texts, expected = [], set()
+    for k, item in enumerate(items):
+        size = min(contamination.PASSAGE, len(item))
+        start = r.randrange(len(item) - size + 1)
+        passage = list(item[start : start + size])
+        for spot in r.sample(range(size), k % 8):
+            passage[spot] = r.choice(["", "x", passage[spot] + "y"])
+        texts.append("".join([*r.choices("abcdefghij", k=90), *passage, *r.choices("abcdefghij", k=90)]))
+        near = range(max(0, start - 12), min(len(item) - size, start + 12) + 1)
+        if min(fewest_edits(item[o : o + size], texts[-1]) for o in near) <= min(size * contamination.EDITS // contamination.PASSAGE, size // contamination.Q - 1):
+            expected.add((k, k))
+    passages = contamination.Passages(list(range(len(items))), items)
+    assert {(k, i) for k, i, *_ in passages.find([t.encode() for t in texts])} == expected
+    assert {k % 8 for k, _ in expected} >= {0, 1, 2, 3, 4, 5}
+
+
+def test_common_phrases_take_bounded_memory():
+    """Made-up items that all begin alike, and a text that repeats this beginning and has one item in full."""
+    phrase = "which of the following statements is true about "
+    items = [phrase + made_up_words(k, 20) for k in range(1000)]
+    text = " ".join([*(phrase + made_up_words(k, 3) for k in range(2000, 2060)), items[7]])
+    passages = contamination.Passages(list(range(1000)), items)
+    tracemalloc.start()
+    found = [i for _, i, *_ in passages.find([text.encode()])]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [7] and peak < 400 << 20
