@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -64,6 +65,33 @@ def test_content_ends_an_open_head():
         assert html_text.page_text(f"<html><head>\n<meta charset=utf-8><title>x</title>\n<style>p {{}}</style>{content}") == "text"
 
 
+def test_cells_with_spans_keep_their_columns():
+    page = "<table><tr><td rowspan=2>A<td>one<td>1<tr><td>two<td>2<tr><td colspan=2>both columns<td>3<tr><td>B<td colspan='x'>four<td>4</table>"
+    assert html_text.page_text(page) == "A  one   1\n   two   2\nboth columns  3\nB  four  4"
+    assert html_text.page_text("<table><tr><td rowspan=0>A<td>x<tr><td>y<tr><td>z</table>") == "A  x\n   y\n   z"
+
+
+def test_lists_visibility_and_preformatted_text():
+    assert html_text.page_text("<ol start=5><li>x<li value=9>y<li>z</ol>") == "5. x\n9. y\n10. z"
+    assert html_text.page_text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+    assert html_text.page_text("a<pre>\n b\n  c</pre>") == "a\n\n b\n  c"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a ">" ', "<aaaa", "<a '>", "<div></b>", "<div><div></b></i>", "<tr><td rowspan=60000>x", "<tr><td colspan=1000>x<td>y"])
+def test_broken_pages_take_time_in_proportion(part):
+    """A megabyte of made-up markup; were the time quadratic, each would take many minutes."""
+    start = time.process_time()
+    html_text.page_text("<table>" + part * ((1 << 20) // len(part)))
+    assert time.process_time() - start < 30
+
+
+def test_page_table(spark):
+    rows = [(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, None), (2, "v", "")]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, html_text.visible_texts(pages).collect()), key=str) == sorted([(1, "u", "a"), (1, "u", "a"), (None, None, ""), (2, "v", "")], key=str)
+    assert html_text.visible_texts(pages.limit(0)).count() == 0
+
+
 def test_base_scores_equal_brute_force(spark, odd, none):
     rows = odd.unionByName(documents(spark, "sf0.001").limit(40), allowMissingColumns=True)
     texts = [re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "") for r in rows.select("text").collect()]
