@@ -26,7 +26,7 @@ scores those starting at or after it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.codes import channel_group, no_show_flag, walk_in_flag
 from feedwright.functions.times import epoch_seconds
-from feedwright.session import instant_lit
+from feedwright.session import fresh_dir, instant_lit
 from feedwright.sources.tables import Sources
 
 DEFAULT_CUTOFF = "2021-01-01 00:00:00"
@@ -109,13 +109,19 @@ def with_store_rates(rows: DataFrame, train: DataFrame, trained: bool = False) -
     return joined.withColumn("store_rate", F.coalesce(rate, F.lit(overall))).drop("_store", "_missed", "_n")
 
 
-def fit_no_show_model(train: DataFrame):
-    """A fitted pipeline: channel encoding, feature vector, logistic regression."""
+def fit_no_show_model(train: DataFrame) -> PipelineModel:
+    """A fitted pipeline: channel encoding, feature vector, logistic regression.
+
+    It is saved and read back: a model fresh from its training refers to the session, which
+    can't be sent to tasks once a job of that session has observed metrics.
+    """
     indexer = StringIndexer(inputCol="channel_group", outputCol="channel_idx", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["channel_idx"], outputCols=["channel_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=["channel_vec", *FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
+    path = fresh_dir(train.sparkSession, "no-show-model")
+    Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train).save(path)
+    return PipelineModel.load(path)
 
 
 def score_upcoming(sources: Sources, cutoff=DEFAULT_CUTOFF) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -169,6 +170,15 @@ def test_later_outcomes_change_no_score(spark):
     assert found[0] and found[0] == found[1]
 
 
+def test_no_show_model_scores_after_a_job_observed_metrics(spark):
+    rows = [("DIGITAL" if k % 3 else "IN-STORE", float(k % 2), *[float((k * j) % 7) for j in range(len(propensity.FEATURES))]) for k in range(40)]
+    train = spark.createDataFrame(rows, ["channel_group", "label", *propensity.FEATURES])
+    seen = Observation()
+    train.observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 40
+    assert propensity.fit_no_show_model(train).transform(train).where(vector_to_array("probability")[1].between(0, 1)).count() == 40
+
+
 def test_duplicate_clusters_are_components_of_the_pairs(spark):
     s = Sources(spark, data_dir("sf0.01"))
     pairs = [(r.customer_id, r.pet_id, r.matched_pet_id) for r in matching.near_duplicates(s.pet_owners, s.pets).collect()]
