@@ -356,6 +356,8 @@ def continuous_feed_rows(changes: DataFrame, products: DataFrame, stores: DataFr
 # and its corrections repeat that time. The target keeps it, results and exports leave it out.
 _LINE = "_line_loaded_at"
 _FEED_KEYS = ["SKU", "TransactionHeaderId", _LINE]
+# The first micro-batch holds all sales so far, too many for one file and one writer.
+EXPORT_RECORDS = 1_000_000
 
 
 def continuous_transaction_details(
@@ -366,8 +368,9 @@ def continuous_transaction_details(
     The target keeps the newest version of each sales line: a
     version arriving after a newer one never replaces it, whatever the
     arrival order. Rows with a NULL key part never match and are kept as
-    they arrive. Each non-empty micro-batch is exported as one file before the
-    target takes it, so a run that stops in between exports it again.
+    they arrive. Each non-empty micro-batch is exported before the target takes
+    it, so a run that stops in between exports it again. Export files hold up to
+    ``EXPORT_RECORDS`` rows each and are written side by side.
     """
     sources.verified("till_lines", "products", "stores")
     stream = table_stream(spark, sources.path("till_lines"), "till_lines", max_files_per_trigger)
@@ -385,9 +388,11 @@ def continuous_transaction_details(
             return
         rows = continuous_feed_rows(batch, sources.products, sources.stores).persist()
         try:
-            if rows.isEmpty():
+            n = rows.count()
+            if not n:
                 return
-            export_feed(rows.drop("file_dt_tm", _LINE), join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}"))
+            folder = join_path(paths.export("transaction_details"), f"batch_{batch_id:08d}")
+            export_feed(rows.drop("file_dt_tm", _LINE), folder, single_file=False, max_records=EXPORT_RECORDS, rows=n)
             unkeyed = rows.where(F.col("SKU").isNull() | F.col("TransactionHeaderId").isNull()).select(*columns)
             parts = target.partitions_of(rows)
             if target.current_version() is None:

@@ -9,6 +9,7 @@ from feedwright.operators.dedupe import latest_per_key
 from feedwright.plans.loyalty import latest_versions
 from feedwright.plans.reports import current_till_rows, daily_site_totals
 from feedwright.session import fresh_dir, join_path
+from feedwright.sources.sinks import export_file_report
 from feedwright.sources.tables import Sources
 from feedwright.streaming import jobs
 from helpers import assert_same_rows, rows_of_spark
@@ -138,3 +139,12 @@ def test_continuous_transaction_feed_keeps_each_line_of_a_product_sold_twice(spa
     source.path = lambda name, base=source.path: folder if name == "till_lines" else base(name)
     target = jobs.continuous_transaction_details(spark, source, jobs.StreamPaths(fresh_dir(spark, "test_tx_lines")), max_files_per_trigger=1)
     assert sorted(str(r["UpdateDttm"])[:10] for r in target.read().collect()) == ["2020-05-01", "2020-05-03"]
+
+
+def test_large_micro_batches_are_exported_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "EXPORT_RECORDS", 50)
+    paths = jobs.StreamPaths(fresh_dir(spark, "test_tx_exports"))
+    target = jobs.continuous_transaction_details(spark, Sources(spark, data_dir("odd")), paths)
+    files = export_file_report(spark, join_path(paths.export("transaction_details"), "batch_*")).collect()
+    assert len(files) > 1 and len({f.header for f in files}) == 1 and max(f.data_rows for f in files) <= 50
+    assert sum(f.data_rows for f in files) >= target.read().count()
