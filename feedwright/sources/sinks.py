@@ -18,10 +18,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.session import join_path
+from feedwright.session import fresh_dir, join_path
 
 # Writer settings of every export: '|' between fields, a header line, NULL and
 # '' both as an empty field, inner quotes left alone, UTC times with milliseconds.
@@ -237,19 +237,72 @@ def export_many(exports: list[tuple[DataFrame, str]], parallel: int = 8, **optio
 
 
 def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """An export read back: one row per data line, every column a string, '' for an empty field."""
+    """An export read back: one row per data line, every column a string, '' for an empty field.
+
+    Several tasks read a large file. Only if a field somewhere has a line break are lines first put together to records.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    df = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("sep", "|")
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    lines = _export_lines(spark, path)
+    if lines.where("opens").isEmpty():  # then each line is a record, from the first on
+        df = spark.read.schema(schema).options(header="true", sep="|", lineSep="\n", mode="FAILFAST").csv(path)
+    else:
+        df = _records(lines).select(F.from_csv("record", schema, {"sep": "|", "mode": "FAILFAST"}).alias("r")).select("r.*")
     return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
 
 
+# What follows the first quote of an enclosed field, and all fields up to the end of a line.
+_ENCLOSED = r'[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
+_FIELD = rf'(?:"{_ENCLOSED}|[^"|][^|]*+|)'
+_FIELDS = rf"(?:{_FIELD}\|)*+{_FIELD}\z"
+
+
+def _export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an export and their places: position ``pos`` in a ``block`` of a ``file``.
+
+    ``opens`` says that a line leaves an enclosed field open if none was before it, ``stays`` that it does if one was.
+    """
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        "value",
+        (F.col("value").contains('"') & ~F.col("value").rlike(rf"\A{_FIELDS}")).alias("opens"),
+        (~F.col("value").rlike(rf"\A{_ENCLOSED}(?:\|{_FIELDS}|\z)")).alias("stays"),
+    )
+
+
+def _with_open(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Adds whether a field is open before each row: ``if_closed`` and ``if_open``, by how it is before the group's first row."""
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("turned", F.count_if(F.col("opens") & ~F.col("stays")).over(before) % 2 == 1)
+    # After a row with one outcome, only the turns since then count.
+    rows = rows.withColumn("fixed", F.when(F.col("opens") == F.col("stays"), F.col("opens") != F.col("turned")))
+    rows = rows.withColumn("fixed", F.last("fixed", True).over(before))
+    both = {name: F.coalesce("fixed", F.lit(start)) != F.col("turned") for name, start in (("if_closed", False), ("if_open", True))}
+    return rows.withColumns(both).drop("turned", "fixed")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """(record) for each record after the header, its lines put together; each task has one block's lines."""
+    spark = lines.sparkSession
+    lines = stage_table(_with_open(lines, ["file", "block"], "pos"), fresh_dir(spark, "export-lines"))
+    ends = [F.when(F.col(c), F.col("stays")).otherwise(F.col("opens")).alias(n) for c, n in (("if_closed", "opens"), ("if_open", "stays"))]
+    blocks = lines.groupBy("file", "block").agg(F.max_by(F.struct(*ends), "pos").alias("end")).select("file", "block", "end.*")
+    begun = _with_open(blocks, ["file"], "block").select("file", "block", F.col("if_closed").alias("begun"))
+    lines = lines.join(begun, ["file", "block"])
+    first = F.when(~F.when(F.col("begun"), F.col("if_open")).otherwise(F.col("if_closed")), F.struct("block", "pos"))
+    lines = lines.select("file", "block", "pos", "value", first.alias("first"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last = lines.groupBy("file", "block").agg(F.max("first").alias("own"), F.min("pos").alias("top"))
+    last = last.select("file", "block", "top", F.last("own", True).over(earlier).alias("carried"))
+    so_far = Window.partitionBy("file", "block").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("first", F.last("first", True).over(so_far)).join(last, ["file", "block"])
+    lines = lines.where((F.col("block") > 0) | (F.col("pos") > F.col("top")))
+    parts = F.array_sort(F.collect_list(F.struct("block", "pos", "value")))
+    records = lines.groupBy("file", F.coalesce("first", "carried").alias("first")).agg(parts.alias("parts"))
+    return records.select(F.array_join("parts.value", "\n").alias("record"))
+
+
 def export_file_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file of an export: its first line (the header) and its data line count.
 

@@ -39,3 +39,22 @@ def test_fields_with_delimiters_and_quotes_come_back_whole(spark, tmp_path):
     export_feed(df, str(tmp_path / "export"))
     found = {r.id: r.text for r in read_export(spark, str(tmp_path / "export"), df.columns).collect()}
     assert found == {str(i): (t or "").strip(WHITE) for i, t in enumerate(texts)}
+
+
+def test_large_exports_are_read_by_several_tasks(spark, tmp_path):
+    """Texts made up for this test; with line breaks in fields, records go on from block to block."""
+    texts = ["plain", 'say "hi"', "a|b", "end\\\\", "cr\rx", "|", '"']
+    breaks = ["two\nlines | and more", '"q"\n"|"\n|', "x|\\\\\ny", "\r\n.\r\n\r\n|x", "1|2|3\n4|5|6\n" * 60 + "."]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, found in (("lines", texts), ("breaks", texts + breaks)):
+            rows = [(str(i), found[i * i % len(found)], found[i % len(found)]) for i in range(300)]
+            path = str(tmp_path / name)
+            export_feed(spark.createDataFrame(rows, "id string, a string, b string"), path)
+            back = read_export(spark, path, ["id", "a", "b"])
+            assert sorted(map(tuple, back.collect())) == sorted((i, a.strip(WHITE), b.strip(WHITE)) for i, a, b in rows)
+            if name == "lines":
+                assert back.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
