@@ -325,6 +325,20 @@ def test_variants_in_large_buckets_are_linked_through_others(spark):
     assert {k for x in found for k in x} == {*range(302), 302 + 200, len(lines) - 1}
 
 
+def test_lines_with_changed_words_are_found(spark):
+    # Made-up lines of 8 to 60 words, each with a copy in which up to a tenth of the words, one at least, has another letter.
+    r, rows = random.Random(8), []
+    for k in range(300):
+        words = made_up_words(1000 + k, r.randint(8, 60)).split()
+        changed = list(words)
+        for place in r.sample(range(len(words)), max(1, len(words) // 10)):
+            changed[place] = "z" + changed[place][1:]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(changed))]
+    found = {x.doc_id: x.n_removed for x in repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[2 * k] for k in range(300))
+    assert sum(found[2 * k + 1] for k in range(300)) >= 0.95 * 300
+
+
 def test_first_rows_of_each_label(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as lang").unionByName(spark.createDataFrame([(None, "few"), (7, "many")], "doc_id long, lang string"))
     found = language.first_rows(rows, "lang", 300).collect()
