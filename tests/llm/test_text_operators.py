@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from conftest import data_dir
-from feedwright.llm import contamination, html_text, language, mixing, near_copies, quality, repeated_lines, suffix_tree, token_files, toxicity
+from feedwright.llm import contamination, edits, html_text, language, mixing, near_copies, quality, repeated_lines, suffix_tree, token_files, toxicity
 from feedwright.llm.tables import fold, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -339,6 +339,32 @@ def test_lines_with_changed_words_are_found(spark):
     assert sum(found[2 * k + 1] for k in range(300)) >= 0.95 * 300
 
 
+def test_edit_distances_of_many_pairs():
+    # Made-up texts around the sizes of whole blocks, with few and with many edits.
+    r, pairs = random.Random(3), [("", ""), ("", "abc"), ("abc", "")]
+    for size in (1, 20, 63, 64, 65, 128, 150) * 6:
+        text = "".join(r.choices("abcdé 字", k=size))
+        at = r.randrange(size)
+        pairs += [(text, f"{text[:at]}x{text[at + 2 :]}"), (text, "".join(r.choices("abcdé 字", k=r.randint(1, 150))))]
+
+    def plainly(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    assert edits.edit_distances(*map(list, zip(*pairs, strict=True))).tolist() == [plainly(a, b) for a, b in pairs]
+    assert not len(edits.edit_distances([], []))
+
+
+def test_plain_lines():
+    assert repeated_lines.plain(" ..Ab 12٣-\n\n  - \nÉ’x,  字. \n") == "ab 0\n\n\né x 字\n"
+    runs, n = repeated_lines.word_runs([b"one", b"one two", b"a b a b a b", b"a b c d e f g h"])
+    assert n.tolist() == [1, 1, 2, repeated_lines.RUNS] and (runs[3] > 0).all()
+
+
 def test_first_rows_of_each_label(spark):
     rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 50 = 0, 'few', 'many') as lang").unionByName(spark.createDataFrame([(None, "few"), (7, "many")], "doc_id long, lang string"))
     found = language.first_rows(rows, "lang", 300).collect()
