@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.tables import settled, table, written
 from feedwright.llm.textarrays import by_slice, mixed, powers, words
-from feedwright.operators.components import connected_components
+from feedwright.operators.components import connected_components, forest
 from feedwright.operators.relational import bounded_broadcast
 
 SHINGLE = 5
@@ -123,20 +123,6 @@ def whole_groups(key: str, work: Callable[[pa.Table], pa.RecordBatch | None]) ->
     return run
 
 
-def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that the links a-b connect it to."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _links(rows: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
     linked = root != np.arange(len(root))
     return pa.record_batch([pa.array(rows[linked]), pa.array(rows[root[linked]])], ["row", "near"])

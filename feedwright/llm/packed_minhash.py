@@ -22,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.near_copies import forest, shingles, similar, whole_groups
+from feedwright.llm.near_copies import shingles, similar, whole_groups
 from feedwright.llm.tables import table, written
 from feedwright.llm.textarrays import by_slice, mixed, powers
-from feedwright.operators.components import connected_components
+from feedwright.operators.components import connected_components, forest
 from feedwright.operators.relational import bounded_broadcast
 
 SIMILAR = 0.85
@@ -268,7 +268,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILAR) -> DataFr
     groups = written(connected_components(links, "node", "near"), "linked-groups")
     further = written(_across_groups(shared, classes, groups), "possible-links")
     if not further.isEmpty():
-        links = links.unionByName(written(_compared(documents, classes, further, similarity), "links"))
+        links = groups.withColumnRenamed("label", "near").unionByName(written(_compared(documents, classes, further, similarity), "links"))
         groups = written(connected_components(links, "node", "near"), "linked-groups")
 
     labelled = classes.select("shingle_set", "doc_id").join(groups.withColumnRenamed("node", "shingle_set"), "shingle_set")

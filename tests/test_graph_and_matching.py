@@ -1,8 +1,10 @@
 """Households against a union-find; near-duplicate pets against all pairs; no-show model on held-out data."""
 
+import itertools
 import random
 from datetime import datetime, timezone
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +12,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from feedwright.operators import components
 from feedwright.plans import matching, propensity
 from feedwright.plans.households import households
 from feedwright.plans.pets import dedup_survivors, pet_match_columns
@@ -187,3 +190,21 @@ def test_duplicate_clusters_are_components_of_the_pairs(spark):
     got = {(r.customer_id, r.pet_id): ((r.customer_id, r.cluster_pet_id), r.cluster_size)
            for r in matching.duplicate_clusters(s.pet_owners, s.pets).collect()}
     assert got == expected
+
+
+def test_few_links_are_joined_without_rounds(spark, monkeypatch):
+    # Made-up chains whose ids follow no order.
+    ids = [f"id {i}" for i in range(400)]
+    random.Random(4).shuffle(ids)
+    links = [(a, b) for k in (0, 150, 153) for a, b in itertools.pairwise(ids[k : {0: 150, 150: 153, 153: 400}[k]])]
+    monkeypatch.setattr(components, "_large_star", None)  # the first step of a round
+    found = components.connected_components(spark.createDataFrame([*links, (None, "x"), ("y", "y")], "a string, b string").coalesce(1), "a", "b")
+    assert {tuple(r) for r in found.collect()} == {(i, min(part)) for part in (ids[:150], ids[150:153], ids[153:]) for i in part}
+
+
+def test_portions_of_links_keep_components_and_their_smallest_nodes(monkeypatch):
+    monkeypatch.setattr(components, "PORTION", 4)
+    links = [(b"\xff", b"b"), (b"b", b"a"), (b"d", b"c"), (b"d", b"a"), (b"z", b"\xff"), (b"z", b"y")]
+    batches = [pa.record_batch([pa.array([link[k] for link in links[i : i + 2]]) for k in (0, 1)], ["high", "low"]) for i in (0, 2, 4)]
+    found = [sorted((r["high"], r["low"]) for r in batch.to_pylist()) for batch in components._joined(batches)]
+    assert found == [[(b"b", b"a"), (b"c", b"a"), (b"d", b"a"), (b"\xff", b"a")], [(b"z", b"y"), (b"\xff", b"y")]]
