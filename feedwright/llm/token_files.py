@@ -16,6 +16,7 @@ import functools
 import itertools
 import os
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,8 @@ def pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 #: Pieces that the tokenizer encodes at once; what it returns takes far more memory than the ids.
 BATCH = 1 << 14
+#: Ids that are counted at once: many more than there are different ones, as each count goes through all of these.
+COUNTED = 1 << 20
 
 
 def piece_hashes(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -132,6 +135,7 @@ class PieceEncoder:
 
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> PieceEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own; more threads only take CPU time from the others
     return PieceEncoder(Tokenizer.from_str(tokenizer))
 
 
@@ -145,7 +149,7 @@ def encode(documents: DataFrame, tokenizer_path: str, end: int) -> DataFrame:
         found = _encoder(shared.value)(texts, end)
         return pa.record_batch([batch.column("doc_id"), pa.array([len(x) for x in found], pa.int64()), pa.array([_small(x) for x in found], pa.binary())], ["doc_id", "n_tokens", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(by_slice(work, most=1 << 20), f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(by_slice(work), f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def _small(ids: np.ndarray) -> bytes:
@@ -157,6 +161,23 @@ def _large(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
 
 
+def id_counts(packed: Iterable[bytes], most: int = COUNTED) -> np.ndarray:
+    """How often each id is in documents that ``_small`` packed; about ``most`` ids are counted at a time."""
+    total, held, size = np.zeros(0, np.int64), [], 0
+
+    def added() -> np.ndarray:
+        n = np.bincount(np.concatenate(held), minlength=len(total))
+        n[: len(total)] += total
+        return n
+
+    for data in packed:
+        held.append(_large(data))
+        size += len(held[-1])
+        if size >= most:
+            total, held, size = added(), [], 0
+    return added() if held else total
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end: int = 2) -> None:
     """Encodes every row of ``documents`` (doc_id, text) into a new folder.
 
@@ -172,12 +193,7 @@ def _write_ranked(documents: DataFrame, path: str, tokenizer_path: str, end: int
     encoded = written(encode(documents, tokenizer_path, end), "token-ids")
 
     def count(batches):
-        total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data in batch.column("ids").to_pylist():
-                n = np.bincount(_large(data), minlength=len(total))
-                n[: len(total)] += total
-                total = n
+        total = id_counts(data for batch in batches for data in batch.column("ids").to_pylist())
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 

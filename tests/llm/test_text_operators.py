@@ -1,5 +1,6 @@
 """Training-text operators against brute force, round trips and held-out accuracy, on small rows with odd ones among them."""
 
+import itertools
 import os
 import random
 import re
@@ -182,6 +183,26 @@ def test_packed_numbers_round_trip():
         assert (token_files.unpack(*token_files.pack(numbers), n) == numbers).all()
 
 
+def test_tasks_encode_in_one_thread(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = token_files._encoder.__wrapped__(f.read())
+    texts = [" ".join(f"w{i}x{k}" for k in range(20_000)).encode() for i in range(3)]
+    cpu, own = time.process_time(), time.thread_time()
+    encoder(texts, 2)
+    cpu, own = time.process_time() - cpu, time.thread_time() - own
+    assert cpu < 1.2 * own + 0.05
+
+
+@pytest.mark.parametrize("most", [1, 7, 1 << 20])
+def test_ids_are_counted_in_portions(most):
+    texts = [[2], [5, 5, 70_000, 2], [0, 5, 2], []]
+    packed = [token_files._small(np.array(ids, np.uint32)) for ids in texts]
+    counts = token_files.id_counts(iter(packed), most)
+    assert {int(i): int(counts[i]) for i in np.flatnonzero(counts)} == Counter(itertools.chain(*texts))
+    assert not len(token_files.id_counts(iter([]), most))
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, odd, none):
     rows = odd.unionByName(documents(spark, "sf0.001"), allowMissingColumns=True)
     tokenizer = Tokenizer.from_file(TOKENIZER)
