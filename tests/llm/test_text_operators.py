@@ -380,10 +380,26 @@ def test_edit_distances_of_many_pairs():
     assert not len(edits.edit_distances([], []))
 
 
-def test_plain_lines():
-    assert repeated_lines.plain(" ..Ab 12٣-\n\n  - \nÉ’x,  字. \n") == "ab 0\n\n\né x 字\n"
-    runs, n = repeated_lines.word_runs([b"one", b"one two", b"a b a b a b", b"a b c d e f g h"])
-    assert n.tolist() == [1, 1, 2, repeated_lines.RUNS] and (runs[3] > 0).all()
+def test_plain_lines(spark):
+    # Made-up lines.
+    text = spark.createDataFrame([(" ..Ab 12٣-\n\n  - \nÉ’x,  字. \n",)], "text string")
+    assert "\n".join(text.select(repeated_lines.plain(F.col("text"))).first()[0]) == "ab 0\n\n\né x 字\n"
+    lines = spark.createDataFrame([(k, x) for k, x in enumerate(("one", "one two", "a b a b a b", "a b c d e f g h"))], "k int, line string")
+    hashes = lines.withColumn("words", repeated_lines.word_hashes(F.col("line"))).withColumn("first", repeated_lines.first_words(F.col("words")))
+    runs = [r[0] for r in hashes.orderBy("k").select(repeated_lines.word_runs(F.col("words"), F.col("first"))).collect()]
+    assert [len(set(x)) for x in runs] == [1, 1, 2, repeated_lines.RUNS] and all(runs[3])
+
+
+def test_variants_of_a_line_are_linked_by_the_first(spark):
+    # Made-up variants with one hash, each like all others.
+    lines = [f"{k:03d} {made_up_words(70, 20)}" for k in range(200)]
+    links = repeated_lines.near_lines(spark.createDataFrame([(k, x, 0) for k, x in enumerate(lines)], "id long, line string, hash long"))
+    assert sorted(tuple(x) for x in links.collect()) == [(k, 0) for k in range(1, 200)]
+
+
+def test_lines_are_compared_without_python_in_tasks(spark):
+    rows = spark.createDataFrame([(1, made_up_words(71, 20)), (2, made_up_words(72, 20))], "doc_id long, text string").withColumn("version", F.lit(0).cast("long"))
+    assert "Arrow" not in repeated_lines.plain_lines(rows)._jdf.queryExecution().toString()
 
 
 def test_first_rows_of_each_label(spark):
